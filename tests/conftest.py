@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from pathlib import Path
@@ -62,6 +63,8 @@ def _normalise(pdf, key):
                 out[c] = s.astype("float64")
             else:
                 out[c] = s.astype("Float64").astype("Int64")
+        elif s.dtype == object and s.notna().any() and s.dropna().map(lambda v: isinstance(v, dt.date)).all():
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype == object:
             out[c] = s.map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)
     return out.sort_values(key).reset_index(drop=True)

@@ -6,18 +6,20 @@ self-join, so the SQL checks the bucketed join and the shifted per-second
 counts of ``scoring`` independently.
 """
 
-# Distinct runs, keyed readings (latest landing per key, greatest value on
-# ties, null lowest) and the readings of each run's hour window.
-WINDOW_READINGS_CTE = """
-runs AS (
-    SELECT DISTINCT device_id, start_ts, version_ts, slot, set_temp FROM heating_runs
-),
+DISTINCT_RUNS = "SELECT DISTINCT device_id, start_ts, version_ts, slot, set_temp FROM heating_runs"
+
+
+def window_readings_cte(runs: str = DISTINCT_RUNS, readings: str = "sensor_readings") -> str:
+    """Distinct runs, keyed readings (latest landing per key, greatest value on
+    ties, null lowest) and the readings of each run's hour window."""
+    return f"""
+runs AS ({runs}),
 keyed AS (
     SELECT device_id, sensor_id, ts, suffix, value, loaded_ts FROM (
         SELECT *, row_number() OVER (
             PARTITION BY device_id, sensor_id, ts, suffix
             ORDER BY loaded_ts DESC, value DESC NULLS LAST) AS rn
-        FROM sensor_readings)
+        FROM {readings})
     WHERE rn = 1
 ),
 win AS (
@@ -30,8 +32,12 @@ win AS (
     WHERE k.value IS NOT NULL AND k.sensor_id IN ('ti0A0001', 'bs0B0002')
 )"""
 
+
+WINDOW_READINGS_CTE = window_readings_cte()
+
+
 # Cost terms per run: self-join pairs for starts, plain aggregates for the rest.
-TERMS_CTE = WINDOW_READINGS_CTE + """,
+TERMS_BODY = """,
 pairs AS (
     SELECT a.device_id, a.start_ts, a.version_ts, a.slot,
            count(*) AS starts,
@@ -65,7 +71,14 @@ terms AS (
 )"""
 
 
-def _score_select(hit: str) -> str:
+def terms_cte(runs: str = DISTINCT_RUNS, readings: str = "sensor_readings") -> str:
+    return window_readings_cte(runs, readings) + TERMS_BODY
+
+
+TERMS_CTE = terms_cte()
+
+
+def score_select(hit: str) -> str:
     return f"""
 SELECT device_id, start_ts, version_ts, slot, starts, on_time, overflows, peak,
        coalesce({hit}, 4200)::BIGINT AS time_to_target,
@@ -76,9 +89,9 @@ SELECT device_id, start_ts, version_ts, slot, starts, on_time, overflows, peak,
 FROM terms"""
 
 
-RUN_SCORE_SQL = "WITH " + TERMS_CTE + _score_select("last_hit")
+RUN_SCORE_SQL = "WITH " + TERMS_CTE + score_select("last_hit")
 
-RUN_SCORE_FIRST_HIT_SQL = "WITH " + TERMS_CTE + _score_select("first_hit")
+RUN_SCORE_FIRST_HIT_SQL = "WITH " + TERMS_CTE + score_select("first_hit")
 
 RUN_WINDOW_JOIN_SQL = "WITH " + WINDOW_READINGS_CTE + """
 SELECT device_id, start_ts, version_ts, slot, sensor_id, ts, suffix, value, offset_s::BIGINT AS offset_s

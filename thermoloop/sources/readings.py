@@ -121,4 +121,10 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, sta
     merged = with_store_partitions(keyed_readings(merged))
     write_snapshot(merged, stage_path)
     staged = spark.read.parquet(stage_path)
-    staged.repartition(*STORE_PARTITIONS).write.mode("overwrite").partitionBy(*STORE_PARTITIONS).parquet(store_path)
+    (
+        staged.repartition(*STORE_PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*STORE_PARTITIONS)
+        .parquet(store_path)
+    )

@@ -27,7 +27,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     A snapshot is written once to a fresh path; rerunning a job writes the
     same rows again, so an overwrite of the same path is the retry.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

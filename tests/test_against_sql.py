@@ -9,6 +9,7 @@ from thermoloop.operators import catalog_sql, reports_sql, scoring_sql, work_que
 from thermoloop.plans import queries as Q
 from thermoloop.plans import scoring_jobs_sql
 from thermoloop.sources import cells_sql, readings_sql, weather_sql
+from thermoloop.streaming import incremental_scoring_sql
 
 RUN = ["device_id", "start_ts", "version_ts", "slot"]
 SCEN = ["device_id", "version_ts", "slot"]
@@ -58,6 +59,9 @@ CASES = {
     "import_catalog_cells": (cells_sql.IMPORT_CATALOG_CELLS_SQL, SCEN),
     "table_to_cells": (cells_sql.TABLE_TO_CELLS_SQL, ["row_key", "qualifier"]),
     "export_store_cells": (cells_sql.EXPORT_STORE_CELLS_SQL, ["table_name", "row_key", "qualifier"]),
+    "weather_stream": (weather_sql.WEATHER_LOAD_SQL, ["city_id", "ts"]),
+    "readings_stream": (readings_sql.READINGS_LOAD_SQL, READ),
+    "incremental_scoring": (incremental_scoring_sql.INCREMENTAL_SCORING_SQL, RUN),
 }
 
 

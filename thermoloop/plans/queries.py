@@ -352,3 +352,31 @@ def export_store_cells(spark: SparkSession, d: str) -> DataFrame:
     path = new_work_dir(spark, "exported_cells")
     write_snapshot(CE.export_store_cells(_runs(spark, d), _t(spark, d, "plan_catalog")), path)
     return spark.read.parquet(path)
+
+
+# --- streams ------------------------------------------------------------------
+
+
+def weather_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Weather documents streamed into the stored outside temperatures."""
+    from thermoloop.streaming.weather_stream import run_weather_stream
+
+    return run_weather_stream(
+        spark, f"{d.rstrip('/')}/weather_docs*.parquet", _t(spark, d, "outdoor_temps"), new_work_dir(spark, "weather_stream")
+    )
+
+
+def readings_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Landed readings streamed into the keyed reading store."""
+    from thermoloop.streaming.readings_stream import run_readings_stream
+
+    return run_readings_stream(spark, f"{d.rstrip('/')}/sensor_readings*.parquet", new_work_dir(spark, "readings_stream"))
+
+
+def incremental_scoring(spark: SparkSession, d: str) -> DataFrame:
+    """Uploaded runs streamed through the hourly scoring clock, stopped at AS_OF."""
+    from thermoloop.streaming.incremental_scoring import run_incremental_scoring
+
+    return run_incremental_scoring(
+        spark, f"{d.rstrip('/')}/heating_runs*.parquet", _readings(spark, d), new_work_dir(spark, "incremental_scoring"), AS_OF
+    )

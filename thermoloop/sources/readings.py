@@ -101,30 +101,15 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, stage_path: str) -> None:
-    """Merge a batch of landed readings into the store, rewriting only touched partitions.
-
-    The touched partitions are read, merged with the batch by the store's
-    rule and staged (materialised) before they are written back, so the job
-    never overwrites a folder it is still reading.
-    """
-    from thermoloop.streaming.store import partition_filter, store_exists
-
-    b = with_store_partitions(batch.select(*READING_KEY, "value", "loaded_ts"))
-    touched = b.select(*STORE_PARTITIONS).distinct()
-    parts = [tuple(r) for r in touched.collect()]
-    if not parts:
-        return
-    merged = b
-    if store_exists(spark, store_path):
-        current = spark.read.parquet(store_path).where(partition_filter(parts))
-        merged = current.unionByName(b)
-    merged = with_store_partitions(keyed_readings(merged))
-    write_snapshot(merged, stage_path)
-    staged = spark.read.parquet(stage_path)
-    (
-        staged.repartition(*STORE_PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*STORE_PARTITIONS)
-        .parquet(store_path)
+    """Merge a batch of landed readings into the store, rewriting only the touched day/shard folders."""
+    from thermoloop.streaming.store import merge_partitions
+
+    rows = with_store_partitions(batch.select(*READING_KEY, "value", "loaded_ts"))
+    merge_partitions(
+        spark,
+        rows,
+        store_path,
+        stage_path,
+        STORE_PARTITIONS,
+        lambda df: with_store_partitions(keyed_readings(df.select(*READING_KEY, "value", "loaded_ts"))),
     )

@@ -60,16 +60,20 @@ def weather_ingest(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejects
 
 
-def weather_upsert(stored: DataFrame, observations: DataFrame) -> DataFrame:
-    """One row per (city_id, ts) over both inputs: the row with the greatest ingest_seq wins."""
-    both = stored.select(*TEMP_COLUMNS).unionByName(observations.select(*TEMP_COLUMNS))
+def latest_observations(rows: DataFrame) -> DataFrame:
+    """One row per (city_id, ts), a null city counting as one city: the greatest ingest_seq wins."""
     return (
-        both.groupBy("city_id", "ts")
+        rows.groupBy("city_id", "ts")
         .agg(F.max_by("temp_centi", "ingest_seq").alias("temp_centi"), F.max("ingest_seq").alias("ingest_seq"))
         .select(*TEMP_COLUMNS)
     )
 
 
+def weather_upsert(stored: DataFrame, observations: DataFrame) -> DataFrame:
+    """Merge new observations into the stored table; a later landing replaces an earlier one."""
+    return latest_observations(stored.select(*TEMP_COLUMNS).unionByName(observations.select(*TEMP_COLUMNS)))
+
+
 def weather_load(spark: SparkSession, docs: DataFrame, stored: DataFrame, out_dir: str) -> DataFrame:
     """The hourly ingest job: parse, quarantine rejects, merge and write a new table snapshot.
 

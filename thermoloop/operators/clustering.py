@@ -27,9 +27,10 @@ from pyspark.sql import types as T
 from thermoloop.functions import round_half_up
 from thermoloop.operators.windows import distinct_runs
 from thermoloop.schemas import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, RUN_KEY
-from thermoloop.session import checkpoint_root
+from thermoloop.session import checkpoint, checkpoint_root
 
 X, Y = "out_temp_diff", "temp_diff"
+POINTS_PER_PARTITION = 200_000
 CENTER_SCHEMA = T.StructType(
     [
         T.StructField("cluster_id", T.IntegerType(), False),
@@ -67,10 +68,14 @@ def fit_centers(
     most k rows and is small enough to broadcast or inline.
     """
     points = weighted_points(training).select(F.col(X).cast("double"), F.col(Y).cast("double"), F.col("w").cast("double"))
-    data = VectorAssembler(inputCols=[X, Y], outputCol="features").transform(points).cache()
-    if data.isEmpty():
-        data.unpersist()
+    points = checkpoint(points)
+    n = points.count()
+    if n == 0:
         return spark.createDataFrame([], CENTER_SCHEMA)
+    # Each k-means iteration is one job over the points; size the partitions
+    # by the number of distinct points rather than by the shuffle setting.
+    parts = max(1, -(-n // POINTS_PER_PARTITION))
+    data = VectorAssembler(inputCols=[X, Y], outputCol="features").transform(points.coalesce(parts)).cache()
     model = KMeans(k=k, maxIter=max_iter, seed=seed, weightCol="w", featuresCol="features").fit(data)
     data.unpersist()
     centers = sorted({(float(c[0]), float(c[1])) for c in model.clusterCenters()})

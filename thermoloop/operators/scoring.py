@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoloop.functions import epoch_s
-from thermoloop.operators.windows import WINDOW_SENSORS, distinct_runs, run_hours, run_window_join
+from thermoloop.operators.windows import WINDOW_SENSORS, distinct_runs, join_run_hours, run_hours, run_window_join
 from thermoloop.sources.readings import latest_landing
 from thermoloop.schemas import (
     BOILER_ON,
@@ -75,13 +75,12 @@ def _tagged_readings(readings: DataFrame, bounds) -> DataFrame:
         r = r.where((F.col("ts") >= F.lit(bounds[0])) & (F.col("ts") < F.lit(bounds[1])))
     t = epoch_s("ts")
     hb = F.floor(t / F.lit(WINDOW_S))
-    last_second = (F.col("sensor_id") == BOILER_SENSOR) & (F.pmod(t, F.lit(WINDOW_S)) == WINDOW_S - 1)
+    last_second = (F.col("sensor_id") == BOILER_SENSOR) & (F.pmod(F.col("t"), F.lit(WINDOW_S)) == WINDOW_S - 1)
     return (
-        r.select("device_id", "sensor_id", "ts", "suffix", "value", "loaded_ts", t.alias("t"), hb.alias("own_hb"))
+        r.select("device_id", "sensor_id", "suffix", "value", "loaded_ts", t.alias("t"), hb.alias("own_hb"))
         .withColumn("hb", F.explode(F.when(last_second, F.array("own_hb", F.col("own_hb") + 1)).otherwise(F.array("own_hb"))))
         .withColumn("border", F.col("hb") != F.col("own_hb"))
         .drop("own_hb")
-        .repartition("device_id", "hb")
     )
 
 
@@ -95,35 +94,21 @@ def score_terms(
 
     Returns the run key plus starts, on_time, overflows, peak and
     first_hit_s / last_hit_s (null without a hit); ``with_terms`` fills in
-    runs without readings. With ``cutoff_col``, only landings with ``loaded_ts`` at or before
-    that run column count, as if the store were read at that moment.
-    ``bounds`` optionally prunes the reading scan to a time range that must
-    cover every window.
+    runs without readings. With ``cutoff_col``, only landings with
+    ``loaded_ts`` at or before that run column count, as if the store were
+    read at that moment. ``bounds`` optionally prunes the reading scan to a
+    time range that must cover every window.
     """
-    run_cols = RUN_KEY + ["target"] + ([cutoff_col] if cutoff_col else [])
-    u = run_hours(
-        runs.select(*RUN_KEY, (F.col("set_temp").cast("long") * SET_POINT_SCALE).alias("target"), *([cutoff_col] if cutoff_col else []))
-    ).alias("u")
-    r = _tagged_readings(readings, bounds).alias("r")
-    cond = (
-        (F.col("r.device_id") == F.col("u.device_id"))
-        & (F.col("r.hb") == F.col("u.hb"))
-        & (F.col("r.t") >= F.col("u.s"))
-        & (F.col("r.t") < F.col("u.s") + F.lit(WINDOW_S))
+    extra = [cutoff_col] if cutoff_col else []
+    hours = run_hours(
+        runs.select(*RUN_KEY, (F.col("set_temp").cast("long") * SET_POINT_SCALE).alias("target"), *extra)
     )
-    if cutoff_col:
-        cond = cond & (F.col("r.loaded_ts") <= F.col(f"u.{cutoff_col}"))
-    joined = r.join(u, cond, "inner").select(
-        F.col("u.device_id").alias("device_id"),
-        F.col("u.hb").alias("hb"),
-        *[F.col(f"u.{c}").alias(c) for c in run_cols if c != "device_id"],
-        F.col("u.s").alias("s"),
-        "r.sensor_id",
-        "r.t",
-        "r.suffix",
-        "r.border",
-        "r.value",
-        "r.loaded_ts",
+    joined = join_run_hours(
+        hours,
+        _tagged_readings(readings, bounds),
+        RUN_KEY + ["target"] + extra,
+        ["sensor_id", "t", "suffix", "border", "value", "loaded_ts"],
+        cutoff_col=cutoff_col,
     )
     group_run = ["device_id", "hb", "start_ts", "version_ts", "slot", "s", "target"]
 

@@ -8,6 +8,17 @@ an equi-join on ``(device_id, hb)`` followed by the exact range test. A
 reading lies in exactly one hour, so no (run, reading) pair is produced
 twice, and one device-hour holds a bounded number of readings however large
 the device is.
+
+The join output is always hash-partitioned by ``(device_id, hb)``, so the
+per-run de-duplication and aggregation that follow need no shuffle of their
+own. Two physical strategies give that layout:
+
+* few runs (an hourly batch): the run hours are counted, and when the count
+  is within ``BROADCAST_RUN_HOURS`` they are broadcast; readings are filtered
+  against them where they are scanned and only matching readings are
+  shuffled;
+* many runs (a backfill): readings are shuffled by ``(device_id, hb)`` and
+  the run hours are shuffled to the same partitioning.
 """
 
 from __future__ import annotations
@@ -17,10 +28,14 @@ from pyspark.sql import functions as F
 
 from thermoloop.functions import epoch_s
 from thermoloop.schemas import BOILER_SENSOR, RUN_KEY, TEMPERATURE_SENSOR, WINDOW_S
-from thermoloop.sources.readings import keyed_readings_by_hour
+from thermoloop.sources.readings import latest_landing
 
 WINDOW_SENSORS = [TEMPERATURE_SENSOR, BOILER_SENSOR]
 
+# Largest number of run-hour rows broadcast to every executor (a few tens of
+# bytes each, so at most a few tens of MB).
+BROADCAST_RUN_HOURS = 1_000_000
+
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
     """One row per run key (copies of a run are identical rows)."""
@@ -35,38 +50,71 @@ def run_hours(runs: DataFrame) -> DataFrame:
     return runs.withColumn("s", s).withColumn("hb", F.explode(F.sequence(first, last)))
 
 
+def tag_hours(readings: DataFrame) -> DataFrame:
+    """Readings with ``t`` (epoch seconds) and their UTC hour ``hb``."""
+    t = epoch_s("ts")
+    return readings.withColumn("t", t).withColumn("hb", F.floor(t / F.lit(WINDOW_S)))
+
+
+def join_run_hours(
+    hours: DataFrame, readings: DataFrame, run_cols: list[str], reading_cols: list[str], cutoff_col: str | None = None
+) -> DataFrame:
+    """Range-join run hours with hour-tagged readings, output hash-partitioned by (device_id, hb).
+
+    ``hours`` comes from ``run_hours``; ``readings`` from ``tag_hours``.
+    ``run_cols`` and ``reading_cols`` are carried to the output (``device_id``,
+    ``hb`` and ``s`` always are). With ``cutoff_col`` (a run column), only
+    readings with ``loaded_ts`` at or before it match.
+    """
+    u = hours.select("device_id", "hb", "s", *[c for c in run_cols if c not in ("device_id", "hb", "s")]).alias("u")
+    cond = (
+        (F.col("r.device_id") == F.col("u.device_id"))
+        & (F.col("r.hb") == F.col("u.hb"))
+        & (F.col("r.t") >= F.col("u.s"))
+        & (F.col("r.t") < F.col("u.s") + F.lit(WINDOW_S))
+    )
+    if cutoff_col:
+        cond = cond & (F.col("r.loaded_ts") <= F.col(f"u.{cutoff_col}"))
+    out = [F.col("u.device_id").alias("device_id"), F.col("u.hb").alias("hb"), F.col("u.s").alias("s")]
+    out += [F.col(f"u.{c}").alias(c) for c in run_cols if c not in ("device_id", "hb", "s")]
+    out += [F.col(f"r.{c}").alias(c) for c in reading_cols if c not in ("device_id", "hb")]
+    small = hours.count() <= BROADCAST_RUN_HOURS
+    if small:
+        return readings.alias("r").join(F.broadcast(u), cond, "inner").select(*out).repartition("device_id", "hb")
+    r = readings.repartition("device_id", "hb").alias("r")
+    return r.join(u, cond, "inner").select(*out)
+
+
 def run_window_join(runs: DataFrame, readings: DataFrame, sensors: list[str] | None = None) -> DataFrame:
     """Each run with the keyed readings of its device inside its hour window.
 
     ``runs`` must be distinct by run key; extra run columns are carried
-    along. Readings are keyed first (latest landing per key, non-null
-    value). A reading inside several overlapping runs appears once per run.
-    Adds ``offset_s`` (seconds from start) and keeps the reading's
-    ``loaded_ts`` as ``reading_loaded_ts``.
+    along. Readings are keyed per run (latest landing per key, non-null
+    value); every landing of a key has the same ``ts``, so this equals
+    keying the whole store first. A reading inside several overlapping runs
+    appears once per run. Adds ``offset_s`` (seconds from start) and the
+    kept landing time as ``reading_loaded_ts``.
     """
     sensors = sensors or WINDOW_SENSORS
-    keyed = keyed_readings_by_hour(readings, sensors).withColumn("t", epoch_s("ts"))
-    extra = [c for c in runs.columns if c not in RUN_KEY and c not in ("loaded_ts",)]
-    u = run_hours(runs.select(*RUN_KEY, *extra)).alias("u")
-    r = keyed.alias("r")
-    joined = r.join(
-        u,
-        (F.col("r.device_id") == F.col("u.device_id"))
-        & (F.col("r.hb") == F.col("u.hb"))
-        & (F.col("r.t") >= F.col("u.s"))
-        & (F.col("r.t") < F.col("u.s") + F.lit(WINDOW_S)),
-        "inner",
+    extra = [c for c in runs.columns if c not in RUN_KEY and c != "loaded_ts"]
+    r = tag_hours(readings.where(F.col("sensor_id").isin(sensors)).select("device_id", "sensor_id", "ts", "suffix", "value", "loaded_ts"))
+    joined = join_run_hours(
+        run_hours(runs.select(*RUN_KEY, *extra)),
+        r,
+        RUN_KEY + extra,
+        ["sensor_id", "ts", "t", "suffix", "value", "loaded_ts"],
     )
-    return joined.select(
-        F.col("u.device_id").alias("device_id"),
-        *[F.col(f"u.{c}").alias(c) for c in RUN_KEY[1:]],
-        *[F.col(f"u.{c}").alias(c) for c in extra],
-        F.col("r.sensor_id").alias("sensor_id"),
-        F.col("r.ts").alias("ts"),
-        F.col("r.suffix").alias("suffix"),
-        F.col("r.value").alias("value"),
-        (F.col("r.t") - F.col("u.s")).alias("offset_s"),
-        F.col("r.loaded_ts").alias("reading_loaded_ts"),
+    group = ["device_id", "hb", *RUN_KEY[1:], "s", *extra, "sensor_id", "ts", "t", "suffix"]
+    keyed = latest_landing(joined, group).where(F.col("value").isNotNull())
+    return keyed.select(
+        *RUN_KEY,
+        *extra,
+        "sensor_id",
+        "ts",
+        "suffix",
+        "value",
+        (F.col("t") - F.col("s")).alias("offset_s"),
+        F.col("loaded_ts").alias("reading_loaded_ts"),
     )
 
 

@@ -1,12 +1,13 @@
 """Retraining jobs and the catalog store they publish into.
 
-The catalog store is a Parquet folder partitioned by the UTC day of
-``version_ts``. Versions are created per device, so partitioning by the
-version time itself would make one folder per device and version; a day
-folder holds one retrain of every device. Publishing version ``as_of``
-rewrites only the folder of that day, with the rows of the published devices
-at ``as_of`` replaced, so a retry replaces exactly that version and every
-older version keeps every value.
+The catalog store is a Parquet folder partitioned by the UTC month of
+``version_ts``. Versions are created per device at different times, so
+partitioning by the version time itself would make one folder per device and
+version; a month folder holds about thirty daily retrains of every device.
+Publishing version ``as_of`` rewrites only the folder of its month, with the
+rows of the published devices at ``as_of`` replaced and every other row
+copied unchanged, so a retry replaces exactly that version and every older
+version keeps every value.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from thermoloop.schemas import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, PLAN_CATA
 from thermoloop.session import checkpoint
 from thermoloop.sources.tables import write_snapshot
 
-CATALOG_PARTITION = "version_day"
+CATALOG_PARTITION = "version_month"
 
 
 def _with_day(df: DataFrame) -> DataFrame:
-    return df.select(*C.CATALOG_COLUMNS).withColumn(CATALOG_PARTITION, utc_day("version_ts"))
+    return df.select(*C.CATALOG_COLUMNS).withColumn(CATALOG_PARTITION, F.trunc(utc_day("version_ts"), "MM"))
 
 
 def create_catalog_store(spark: SparkSession, catalog: DataFrame, store_path: str) -> DataFrame:
@@ -44,17 +45,17 @@ def read_catalog_store(spark: SparkSession, store_path: str) -> DataFrame:
 def publish_version(spark: SparkSession, version_rows: DataFrame, store_path: str, stage_path: str, as_of: dt.datetime) -> DataFrame:
     """Append ``version_rows`` (all with ``version_ts = as_of``) to the store.
 
-    The day folder of ``as_of`` is rebuilt from its current rows, minus the
+    The month folder of ``as_of`` is rebuilt from its current rows, minus the
     rows of the published devices at ``as_of``, plus the new rows. It is
     staged first, so the folder being replaced is never read while it is
     written. Returns the whole catalog afterwards.
     """
     as_of = as_utc(as_of)
-    day = utc_day(F.lit(as_of))
-    current_day = spark.read.parquet(store_path).where(F.col(CATALOG_PARTITION) == day).select(*C.CATALOG_COLUMNS)
+    month = dt.date(as_of.year, as_of.month, 1)
+    current_month = spark.read.parquet(store_path).where(F.col(CATALOG_PARTITION) == F.lit(month)).select(*C.CATALOG_COLUMNS)
     published = version_rows.select("device_id").distinct().withColumn("_pub", F.lit(True))
     kept = (
-        current_day.join(published, "device_id", "left")
+        current_month.join(published, "device_id", "left")
         .where(~(F.col("_pub").isNotNull() & (F.col("version_ts") == F.lit(as_of))))
         .select(*C.CATALOG_COLUMNS)
     )

@@ -15,13 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoloop.functions import epoch_s, hour_bucket, utc_day
+from thermoloop.functions import utc_day
 from thermoloop.schemas import READING_KEY
 from thermoloop.sources.tables import write_snapshot
 
 # Store layout: one folder per UTC day and device shard, so that a merge
-# rewrites only the folders its batch touches.
-STORE_SHARDS = 16
+# rewrites only the folders its batch touches. Size the shard count so that
+# one day/shard folder stays within a few GB: a fleet landing ~140 GB a day
+# wants 32 or more; the default suits small fleets.
+STORE_SHARDS = 4
 STORE_PARTITIONS = ["day", "shard"]
 
 
@@ -46,21 +48,6 @@ def keyed_readings(readings: DataFrame) -> DataFrame:
     return latest_landing(r, READING_KEY)
 
 
-def keyed_readings_by_hour(readings: DataFrame, sensors: list[str] | None = None) -> DataFrame:
-    """Keyed readings with non-null value, hash-partitioned by (device_id, hb).
-
-    ``hb`` is the UTC hour of the reading. The shuffle by (device_id, hb) is
-    the one the hour-window join needs, so the de-duplication runs inside it
-    without a shuffle of its own. One device may hold a large share of all
-    readings; its hours still spread over all partitions.
-    """
-    r = readings
-    if sensors is not None:
-        r = r.where(F.col("sensor_id").isin(sensors))
-    r = r.select(*READING_KEY, "value", "loaded_ts", hour_bucket("ts").alias("hb")).repartition("device_id", "hb")
-    return latest_landing(r, ["device_id", "hb", "sensor_id", "ts", "suffix"]).where(F.col("value").isNotNull())
-
-
 def sensor_range_scan(
     readings: DataFrame, device_id: str, sensor_id: str, start: dt.datetime, end: dt.datetime
 ) -> DataFrame:
@@ -78,20 +65,20 @@ def sensor_range_scan(
     return keyed_readings(r).select(*READING_KEY, "value")
 
 
-def with_store_partitions(df: DataFrame) -> DataFrame:
+def with_store_partitions(df: DataFrame, shards: int = STORE_SHARDS) -> DataFrame:
     return df.withColumn("day", utc_day("ts")).withColumn(
-        "shard", F.pmod(F.xxhash64("device_id"), F.lit(STORE_SHARDS)).cast("int")
+        "shard", F.pmod(F.xxhash64("device_id"), F.lit(shards)).cast("int")
     )
 
 
-def load_readings(spark: SparkSession, readings: DataFrame, store_path: str) -> DataFrame:
+def load_readings(spark: SparkSession, readings: DataFrame, store_path: str, shards: int = STORE_SHARDS) -> DataFrame:
     """Write the keyed reading store for ``readings`` at ``store_path`` and return it.
 
     The store is partitioned by UTC day and device shard. Writing the same
     input again writes the same rows (dynamic partition overwrite), so a
     reload is idempotent.
     """
-    keyed = with_store_partitions(keyed_readings(readings))
+    keyed = with_store_partitions(keyed_readings(readings), shards)
     write_snapshot(keyed.repartition(*STORE_PARTITIONS), store_path, STORE_PARTITIONS)
     return read_store(spark, store_path)
 

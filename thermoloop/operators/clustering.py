@@ -108,8 +108,8 @@ def kmeans_assign(training: DataFrame, centers: DataFrame) -> DataFrame:
     """
     cs = collect_centers(centers)
     if not cs:
-        return training.select(*RUN_KEY).withColumn("cluster_id", F.lit(None).cast("int")).withColumn(
-            "distance", F.lit(None).cast("double")
+        return training.select(
+            *RUN_KEY, X, Y, "score", F.lit(None).cast("int").alias("cluster_id"), F.lit(None).cast("double").alias("distance")
         ).where(F.lit(False))
     best = nearest(cs)
     return training.select(

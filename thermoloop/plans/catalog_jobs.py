@@ -119,15 +119,14 @@ def retrain_catalog(
 ) -> DataFrame:
     """The daily retrain job: compute the next version from the store and publish it.
 
-    Returns the rows of the new version. Devices without training runs get
-    no rows and keep their catalog.
+    Returns the rows of the new version, read from their staged copy so
+    that later publishes into the store do not change the result. Devices
+    without training runs get no rows and keep their catalog.
     """
     as_of = as_utc(as_of)
     catalog = read_catalog_store(spark, store_path)
     version = new_catalog_version(spark, runs, catalog, as_of, per_device=per_device, **fit)
     write_snapshot(version, f"{stage_path.rstrip('/')}/version")
     version = spark.read.schema(PLAN_CATALOG).parquet(f"{stage_path.rstrip('/')}/version")
-    publish_version(spark, version, store_path, f"{stage_path.rstrip('/')}/day", as_of)
-    return read_catalog_store(spark, store_path).where(F.col("version_ts") == F.lit(as_of)).join(
-        version.select("device_id").distinct(), "device_id", "left_semi"
-    )
+    publish_version(spark, version, store_path, f"{stage_path.rstrip('/')}/month", as_of)
+    return version

@@ -14,9 +14,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermoloop.functions import utc_day
-from thermoloop.schemas import READING_KEY
+from thermoloop.schemas import READING_KEY, SENSOR_READINGS
 from thermoloop.sources.tables import write_snapshot
 
 # Store layout: one folder per UTC day and device shard, so that a merge
@@ -83,8 +84,13 @@ def load_readings(spark: SparkSession, readings: DataFrame, store_path: str, sha
     return read_store(spark, store_path)
 
 
+STORE_SCHEMA = T.StructType(
+    [*SENSOR_READINGS.fields, T.StructField("day", T.DateType()), T.StructField("shard", T.IntegerType())]
+)
+
+
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*READING_KEY, "value", "loaded_ts")
+    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*READING_KEY, "value", "loaded_ts")
 
 
 def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, stage_path: str) -> None:

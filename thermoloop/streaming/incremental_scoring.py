@@ -35,6 +35,9 @@ from thermoloop.streaming.store import store_exists
 
 WAITING_COLUMNS = RUN_KEY + ["set_temp", "tick_ts"]
 RESULT_COLUMNS = RUN_KEY + ["scored_at", "score"]
+_KEY_SCHEMA = "device_id string, start_ts timestamp, version_ts timestamp, slot string"
+WAITING_SCHEMA = _KEY_SCHEMA + ", set_temp int, tick_ts timestamp, batch_id bigint"
+RESULT_SCHEMA = _KEY_SCHEMA + ", scored_at timestamp, score bigint, start_day date, batch_id bigint"
 
 
 def due_tick(start_ts: str = "start_ts", loaded_ts: str = "loaded_ts") -> F.Column:
@@ -45,7 +48,7 @@ def due_tick(start_ts: str = "start_ts", loaded_ts: str = "loaded_ts") -> F.Colu
 def _previous_waiting(spark: SparkSession, waiting_path: str, batch_id: int) -> DataFrame | None:
     if not store_exists(spark, waiting_path):
         return None
-    w = spark.read.parquet(waiting_path).where(F.col("batch_id") < batch_id)
+    w = spark.read.schema(WAITING_SCHEMA).parquet(waiting_path).where(F.col("batch_id") < batch_id)
     last = w.agg(F.max("batch_id")).first()[0]
     return None if last is None else w.where(F.col("batch_id") == last).select(*WAITING_COLUMNS)
 
@@ -66,7 +69,7 @@ def score_batch(
     candidates = candidates.groupBy(*RUN_KEY).agg(F.first("set_temp").alias("set_temp"), F.min("tick_ts").alias("tick_ts"))
     if store_exists(spark, results_path):
         bounds = window_bounds(candidates)
-        done = spark.read.parquet(results_path).where(F.col("batch_id") < batch_id)
+        done = spark.read.schema(RESULT_SCHEMA).parquet(results_path).where(F.col("batch_id") < batch_id)
         if bounds is not None:
             done = done.where(
                 (F.col("start_day") >= F.lit(bounds[0].date())) & (F.col("start_day") <= F.lit(bounds[1].date()))
@@ -125,9 +128,9 @@ def scoring_state(spark: SparkSession, out_dir: str) -> DataFrame:
     out = out_dir.rstrip("/")
     parts = []
     if store_exists(spark, f"{out}/results"):
-        parts.append(spark.read.parquet(f"{out}/results").select(*RESULT_COLUMNS))
+        parts.append(spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/results").select(*RESULT_COLUMNS))
     if store_exists(spark, f"{out}/waiting"):
-        w = spark.read.parquet(f"{out}/waiting")
+        w = spark.read.schema(WAITING_SCHEMA).parquet(f"{out}/waiting")
         last = w.agg(F.max("batch_id")).first()[0]
         parts.append(
             w.where(F.col("batch_id") == last).select(
@@ -135,7 +138,7 @@ def scoring_state(spark: SparkSession, out_dir: str) -> DataFrame:
             )
         )
     if not parts:
-        return spark.createDataFrame([], "device_id string, start_ts timestamp, version_ts timestamp, slot string, scored_at timestamp, score bigint")
+        return spark.createDataFrame([], _KEY_SCHEMA + ", scored_at timestamp, score bigint")
     out_df = parts[0]
     for p in parts[1:]:
         out_df = out_df.unionByName(p)

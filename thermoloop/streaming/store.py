@@ -52,10 +52,11 @@ def merge_partitions(
         return
     rows = batch
     if store_exists(spark, store_path):
-        current = spark.read.parquet(store_path).where(partition_filter(partition_cols, touched))
-        rows = current.unionByName(batch.select(*current.columns))
-    write_snapshot(merge(rows), stage_path)
-    staged = spark.read.parquet(stage_path)
+        current = spark.read.schema(batch.schema).parquet(store_path).where(partition_filter(partition_cols, touched))
+        rows = current.unionByName(batch)
+    merged = merge(rows)
+    write_snapshot(merged, stage_path)
+    staged = spark.read.schema(merged.schema).parquet(stage_path)
     (
         staged.repartition(*partition_cols)
         .write.mode("overwrite")

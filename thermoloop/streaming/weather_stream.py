@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoloop.functions import utc_day
@@ -37,8 +38,11 @@ def _merge(rows: DataFrame) -> DataFrame:
     return _with_month(latest_observations(rows))
 
 
+STORE_SCHEMA = T.StructType([*OUTDOOR_TEMPS.fields, T.StructField(MONTH, T.DateType())])
+
+
 def read_temperature_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*TEMP_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*TEMP_COLUMNS)
 
 
 def start_weather_stream(
@@ -87,4 +91,4 @@ def run_weather_stream(
         spark, source_path, f"{out}/outdoor_temps", f"{out}/rejects", f"{out}/checkpoint", max_files_per_trigger
     )
     q.awaitTermination()
-    return spark.read.schema(OUTDOOR_TEMPS).parquet(f"{out}/outdoor_temps").select(*TEMP_COLUMNS)
+    return read_temperature_store(spark, f"{out}/outdoor_temps")

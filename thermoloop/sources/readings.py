@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoloop.functions import utc_day
+from thermoloop.functions import hour_bucket, utc_day
 from thermoloop.schemas import READING_KEY, SENSOR_READINGS
 from thermoloop.sources.tables import write_snapshot
 
-# Store layout: one folder per UTC day and device shard, so that a merge
-# rewrites only the folders its batch touches. Size the shard count so that
-# one day/shard folder stays within a few GB: a fleet landing ~140 GB a day
-# wants 32 or more; the default suits small fleets.
+# Store layout: one folder per UTC day and shard, where the shard hashes
+# (device_id, hour). A merge rewrites only the folders its batch touches, and
+# a device with a large share of the readings still spreads over every
+# shard. Size the shard count so that one day/shard folder stays near 1 GB
+# (a fleet landing ~140 GB a day wants ~128); the default suits small fleets.
 STORE_SHARDS = 4
 STORE_PARTITIONS = ["day", "shard"]
 
@@ -67,11 +68,23 @@ def sensor_range_scan(
 
 
 def with_store_partitions(df: DataFrame, shards: int = STORE_SHARDS) -> DataFrame:
+    """Add the store's partition columns: UTC day, and a shard hashed from (device_id, hour)."""
     return df.withColumn("day", utc_day("ts")).withColumn(
-        "shard", F.pmod(F.xxhash64("device_id"), F.lit(shards)).cast("int")
+        "shard", F.pmod(F.xxhash64(F.col("device_id"), hour_bucket("ts")), F.lit(shards)).cast("int")
     )
 
 
+def keyed_store_rows(rows: DataFrame) -> DataFrame:
+    """Keyed readings of rows that carry the store partitions, computed inside that partitioning.
+
+    Every landing of a key falls in the same day and shard, so grouping by
+    (day, shard, key) is the store's rule; after one shuffle by (day, shard)
+    neither aggregate moves data again, and each folder is written by one task.
+    """
+    r = rows.select(*STORE_PARTITIONS, *READING_KEY, "value", "loaded_ts").repartition(*STORE_PARTITIONS)
+    return latest_landing(r, STORE_PARTITIONS + READING_KEY).select(*READING_KEY, "value", "loaded_ts", *STORE_PARTITIONS)
+
+
 def load_readings(spark: SparkSession, readings: DataFrame, store_path: str, shards: int = STORE_SHARDS) -> DataFrame:
     """Write the keyed reading store for ``readings`` at ``store_path`` and return it.
 
@@ -79,8 +92,8 @@ def load_readings(spark: SparkSession, readings: DataFrame, store_path: str, sha
     input again writes the same rows (dynamic partition overwrite), so a
     reload is idempotent.
     """
-    keyed = with_store_partitions(keyed_readings(readings), shards)
-    write_snapshot(keyed.repartition(*STORE_PARTITIONS), store_path, STORE_PARTITIONS)
+    keyed = keyed_store_rows(with_store_partitions(readings, shards))
+    write_snapshot(keyed, store_path, STORE_PARTITIONS)
     return read_store(spark, store_path)
 
 
@@ -98,11 +111,4 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, sta
     from thermoloop.streaming.store import merge_partitions
 
     rows = with_store_partitions(batch.select(*READING_KEY, "value", "loaded_ts"))
-    merge_partitions(
-        spark,
-        rows,
-        store_path,
-        stage_path,
-        STORE_PARTITIONS,
-        lambda df: with_store_partitions(keyed_readings(df.select(*READING_KEY, "value", "loaded_ts"))),
-    )
+    merge_partitions(spark, rows, store_path, stage_path, STORE_PARTITIONS, keyed_store_rows)

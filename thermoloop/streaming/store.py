@@ -59,6 +59,7 @@ def merge_partitions(
     staged = spark.read.schema(merged.schema).parquet(stage_path)
     (
         staged.repartition(*partition_cols)
+        .sortWithinPartitions(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -59,6 +59,8 @@ CASES = {
     "import_catalog_cells": (cells_sql.IMPORT_CATALOG_CELLS_SQL, SCEN),
     "table_to_cells": (cells_sql.TABLE_TO_CELLS_SQL, ["row_key", "qualifier"]),
     "export_store_cells": (cells_sql.EXPORT_STORE_CELLS_SQL, ["table_name", "row_key", "qualifier"]),
+    "import_rejects": (cells_sql.IMPORT_REJECTS_SQL, ["table_name", "row_key", "qualifier"]),
+    "scenario_usage": (catalog_sql.SCENARIO_USAGE_SQL, SCEN),
     "weather_stream": (weather_sql.WEATHER_LOAD_SQL, ["city_id", "ts"]),
     "readings_stream": (readings_sql.READINGS_LOAD_SQL, READ),
     "incremental_scoring": (incremental_scoring_sql.INCREMENTAL_SCORING_SQL, RUN),

@@ -186,3 +186,20 @@ def test_incremental_scoring_survives_restart(spark, scratch):
     key = ["device_id", "start_ts", "version_ts", "slot"]
     assert final.count() == final.select(*key).distinct().count()
     assert_same_rows(final, duck_query(d, incremental_scoring_sql.INCREMENTAL_SCORING_SQL), key)
+
+
+def test_in_store_scoring_matches_snapshot_job(spark, scratch):
+    d = data_dir("odd")
+    q, runs, rd = (read_table(spark, d, n) for n in ("score_queue", "heating_runs", "sensor_readings"))
+    snap = SJ.score_pending_runs(spark, q, runs, rd, AS_OF, f"{scratch}/snap")
+    store, queue_path = f"{scratch}/runs_store", f"{scratch}/queue"
+    SJ.create_runs_store(spark, runs, store)
+    q.write.parquet(queue_path)
+    res = SJ.score_pending_runs_in_store(spark, queue_path, store, rd, AS_OF, f"{scratch}/stage")
+    assert sorted(map(tuple, res.collect()), key=str) == sorted(map(tuple, snap.collect()), key=str)
+    got_runs = sorted(map(tuple, SJ.read_runs_store(spark, store).collect()), key=str)
+    exp_runs = sorted(map(tuple, spark.read.parquet(f"{scratch}/snap/heating_runs").collect()), key=str)
+    assert got_runs == exp_runs
+    got_q = sorted(map(tuple, spark.read.parquet(queue_path).collect()), key=str)
+    exp_q = sorted(map(tuple, spark.read.parquet(f"{scratch}/snap/score_queue").collect()), key=str)
+    assert got_q == exp_q

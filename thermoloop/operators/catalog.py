@@ -192,3 +192,24 @@ def scenario_score_check(scores: DataFrame, catalog: DataFrame) -> DataFrame:
         F.expr("total div runs").cast("long").alias("mean_score"),
         (F.expr("total div runs") - F.col("expected")).cast("long").alias("diff"),
     )
+
+
+def scenario_usage(runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How often each catalog scenario was run: runs, scored runs, first and last start (0 and null when unused)."""
+    used = (
+        runs.dropDuplicates(RUN_KEY)
+        .groupBy(*SCENARIO_KEY)
+        .agg(
+            F.count("*").alias("runs"),
+            F.count("score").alias("scored_runs"),
+            F.min("start_ts").alias("first_start_ts"),
+            F.max("start_ts").alias("last_start_ts"),
+        )
+    )
+    return catalog.select(*SCENARIO_KEY).join(used, SCENARIO_KEY, "left").select(
+        *SCENARIO_KEY,
+        F.coalesce("runs", F.lit(0)).cast("long").alias("runs"),
+        F.coalesce("scored_runs", F.lit(0)).cast("long").alias("scored_runs"),
+        "first_start_ts",
+        "last_start_ts",
+    )

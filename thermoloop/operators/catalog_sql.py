@@ -61,3 +61,14 @@ FROM plan_catalog c JOIN scores s
   ON s.device_id = c.device_id AND s.version_ts = c.version_ts AND s.slot = c.slot
 WHERE s.score IS NOT NULL
 GROUP BY c.device_id, c.version_ts, c.slot, c.score"""
+
+SCENARIO_USAGE_SQL = """
+WITH r AS (SELECT DISTINCT device_id, start_ts, version_ts, slot, score FROM heating_runs),
+u AS (
+    SELECT device_id, version_ts, slot, count(*) AS runs, count(score) AS scored_runs,
+           min(start_ts) AS first_start_ts, max(start_ts) AS last_start_ts
+    FROM r GROUP BY ALL
+)
+SELECT c.device_id, c.version_ts, c.slot, coalesce(u.runs, 0)::BIGINT AS runs,
+       coalesce(u.scored_runs, 0)::BIGINT AS scored_runs, u.first_start_ts, u.last_start_ts
+FROM plan_catalog c LEFT JOIN u USING (device_id, version_ts, slot)"""

@@ -54,9 +54,6 @@ from thermoloop.schemas import (
     WINDOW_S,
 )
 
-TERM_COLUMNS = ["starts", "on_time", "overflows", "peak", "first_hit_s", "last_hit_s"]
-
-
 def window_bounds(runs: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
     """Smallest start and largest window end of a batch of runs, for pruning the reading scan.
 
@@ -84,20 +81,21 @@ def _tagged_readings(readings: DataFrame, bounds) -> DataFrame:
     )
 
 
-def score_terms(
+GROUP_RUN = ["device_id", "hb", "start_ts", "version_ts", "slot", "s", "target"]
+
+
+def keyed_window_rows(
     runs: DataFrame,
     readings: DataFrame,
     cutoff_col: str | None = None,
     bounds: tuple[dt.datetime, dt.datetime] | None = None,
 ) -> DataFrame:
-    """Cost terms of the runs in ``runs`` (distinct by run key, with ``set_temp``) that have readings.
+    """Keyed window readings of every run, hash-partitioned by (device_id, hour).
 
-    Returns the run key plus starts, on_time, overflows, peak and
-    first_hit_s / last_hit_s (null without a hit); ``with_terms`` fills in
-    runs without readings. With ``cutoff_col``, only landings with
-    ``loaded_ts`` at or before that run column count, as if the store were
-    read at that moment. ``bounds`` optionally prunes the reading scan to a
-    time range that must cover every window.
+    ``runs`` is distinct by run key and has ``set_temp``. Boiler readings in
+    the last second of an hour appear a second time as ``border`` rows of the
+    next hour. Keys are de-duplicated per run (latest landing, optionally
+    only landings up to ``cutoff_col``) and null values dropped.
     """
     extra = [cutoff_col] if cutoff_col else []
     hours = run_hours(
@@ -110,15 +108,31 @@ def score_terms(
         ["sensor_id", "t", "suffix", "border", "value", "loaded_ts"],
         cutoff_col=cutoff_col,
     )
-    group_run = ["device_id", "hb", "start_ts", "version_ts", "slot", "s", "target"]
-
-    # Latest landing per reading key within each run.
-    keyed = (
-        latest_landing(joined, group_run + ["sensor_id", "t", "suffix", "border"])
+    return (
+        latest_landing(joined, GROUP_RUN + ["sensor_id", "t", "suffix", "border"])
         .where(F.col("value").isNotNull())
-        .select(*group_run, "sensor_id", "t", "border", F.col("value").alias("v"))
+        .select(*GROUP_RUN, "sensor_id", "t", "suffix", "border", F.col("value").alias("v"))
     )
 
+
+def score_terms(
+    runs: DataFrame,
+    readings: DataFrame,
+    cutoff_col: str | None = None,
+    bounds: tuple[dt.datetime, dt.datetime] | None = None,
+) -> DataFrame:
+    """Cost terms of the runs in ``runs`` (distinct by run key, with ``set_temp``) that have readings.
+
+    Returns the run key plus starts, on_time, overflows, peak and
+    first_hit_s / last_hit_s (null without a hit); ``with_terms`` fills in
+    runs without readings. With ``cutoff_col``, only landings with
+    ``loaded_ts`` at or before that run column count, as if the store were
+    read at that moment. ``bounds`` optionally prunes the reading scan to a
+    time range that must cover every window.
+    """
+    group_run = GROUP_RUN
+    keyed = keyed_window_rows(runs, readings, cutoff_col, bounds)
+
     # Each reading speaks for its own second; a boiler reading also tells the
     # next second whether the boiler was off (or overflowing) one second before.
     is_boiler = F.col("sensor_id") == BOILER_SENSOR
@@ -286,15 +300,39 @@ def boiler_transitions(runs: DataFrame, readings: DataFrame) -> DataFrame:
 
     Both readings come from the run's window, so an on reading at offset 0
     has no partner. Same-second readings under different suffixes multiply.
+    Inside the window join's partitioning, each run and second collects its
+    on readings and the off readings of the second before (a handful at
+    most), and the pairs are their product; no second shuffle is needed.
     """
-    w = run_window_join(distinct_runs(runs).select(*RUN_KEY), readings, [BOILER_SENSOR])
-    on = w.where(F.col("value") == BOILER_ON).select(
-        *RUN_KEY, F.col("ts").alias("on_ts"), F.col("suffix").alias("on_suffix"), (F.col("offset_s") - 1).alias("k")
+    d = distinct_runs(runs).select(*RUN_KEY, "set_temp")
+    boiler = keyed_window_rows(d, readings.where(F.col("sensor_id") == BOILER_SENSOR))
+    own_on = F.struct(
+        F.col("t").alias("sec"),
+        F.when(~F.col("border") & (F.col("v") == BOILER_ON), F.col("suffix")).alias("on_suffix"),
+        F.lit(None).cast("struct<off_suffix:string,off_value:int>").alias("off"),
     )
-    off = w.where(F.col("value") != BOILER_ON).select(
-        *RUN_KEY, F.col("suffix").alias("off_suffix"), F.col("value").alias("off_value"), F.col("offset_s").alias("k")
+    shifted_off = F.struct(
+        (F.col("t") + 1).alias("sec"),
+        F.lit(None).cast("string").alias("on_suffix"),
+        F.when(F.col("v") != BOILER_ON, F.struct(F.col("suffix").alias("off_suffix"), F.col("v").alias("off_value"))).alias("off"),
+    )
+    parts = boiler.select(*GROUP_RUN, F.explode(F.array(own_on, shifted_off)).alias("p")).select(*GROUP_RUN, "p.*")
+    per_second = (
+        parts.groupBy(*GROUP_RUN, "sec")
+        .agg(F.collect_list("on_suffix").alias("ons"), F.collect_list("off").alias("offs"))
+        .where((F.size("ons") > 0) & (F.size("offs") > 0))
+    )
+    return (
+        per_second.select(*RUN_KEY, "sec", F.explode("ons").alias("on_suffix"), "offs")
+        .select(*RUN_KEY, "sec", "on_suffix", F.explode("offs").alias("off"))
+        .select(
+            *RUN_KEY,
+            F.timestamp_seconds("sec").alias("on_ts"),
+            "on_suffix",
+            F.col("off.off_suffix").alias("off_suffix"),
+            F.col("off.off_value").alias("off_value"),
+        )
     )
-    return on.join(off, RUN_KEY + ["k"], "inner").select(*RUN_KEY, "on_ts", "on_suffix", "off_suffix", "off_value")
 
 
 def boiler_gaps(runs: DataFrame, readings: DataFrame) -> DataFrame:

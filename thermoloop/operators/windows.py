@@ -32,9 +32,10 @@ from thermoloop.sources.readings import latest_landing
 
 WINDOW_SENSORS = [TEMPERATURE_SENSOR, BOILER_SENSOR]
 
-# Largest number of run-hour rows broadcast to every executor (a few tens of
-# bytes each, so at most a few tens of MB).
-BROADCAST_RUN_HOURS = 1_000_000
+# Largest number of run-hour rows broadcast to every executor: about 80 bytes
+# each, so at most ~16 MB. An hourly batch of a large fleet fits; a backfill
+# of all runs takes the shuffle join.
+BROADCAST_RUN_HOURS = 200_000
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:

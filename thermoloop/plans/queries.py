@@ -348,6 +348,16 @@ def table_to_cells(spark: SparkSession, d: str) -> DataFrame:
     return CE.table_to_cells(C.catalog_latest(_t(spark, d, "plan_catalog")))
 
 
+def import_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Legacy cells the imports reject, with the reason, for the data-quality report."""
+    return CE.import_rejects(_t(spark, d, "kv_cells"))
+
+
+def scenario_usage(spark: SparkSession, d: str) -> DataFrame:
+    """How often each catalog scenario was run, scored, first and last used."""
+    return C.scenario_usage(_runs(spark, d), _t(spark, d, "plan_catalog"))
+
+
 def export_store_cells(spark: SparkSession, d: str) -> DataFrame:
     path = new_work_dir(spark, "exported_cells")
     write_snapshot(CE.export_store_cells(_runs(spark, d), _t(spark, d, "plan_catalog")), path)

@@ -11,11 +11,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from thermoloop.functions import utc_day
 from thermoloop.operators.scoring import scored, window_bounds
 from thermoloop.operators.windows import distinct_runs
 from thermoloop.operators.work_queue import QUEUE_COLUMNS, RUNNING, claim_runs, due_runs
-from thermoloop.schemas import HEATING_RUNS, RUN_KEY
+from thermoloop.schemas import HEATING_RUNS, RUN_KEY, SCORE_QUEUE
 from thermoloop.sources.tables import write_snapshot
 
 RUN_COLUMNS = [f.name for f in HEATING_RUNS.fields]
@@ -116,3 +118,64 @@ def write_runs_snapshot(spark: SparkSession, runs: DataFrame, path: str) -> Data
     """Write a runs snapshot and return it as read back from storage."""
     write_snapshot(runs, path)
     return spark.read.schema(HEATING_RUNS).parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# The same job against long-lived stores: heating_runs partitioned by the UTC
+# day of start_ts, so storing an hour's scores rewrites only the few day
+# folders that hold scored runs instead of the whole run history.
+
+RUNS_PARTITION = "start_day"
+RUNS_STORE_SCHEMA = T.StructType([*HEATING_RUNS.fields, T.StructField(RUNS_PARTITION, T.DateType())])
+
+
+def create_runs_store(spark: SparkSession, runs: DataFrame, store_path: str) -> None:
+    """Write runs into a new store partitioned by start day."""
+    write_snapshot(runs.withColumn(RUNS_PARTITION, utc_day("start_ts")).repartition(RUNS_PARTITION), store_path, [RUNS_PARTITION])
+
+
+def read_runs_store(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.schema(RUNS_STORE_SCHEMA).parquet(store_path).select(*RUN_COLUMNS)
+
+
+def store_scores_in_place(spark: SparkSession, scores: DataFrame, store_path: str, stage_path: str) -> None:
+    """Store non-null scores on the runs store, rewriting only the day folders they fall in."""
+    new = scores.where(F.col("score").isNotNull()).select(*RUN_KEY, "score")
+    days = [r[0] for r in new.select(utc_day("start_ts")).distinct().collect()]
+    if not days:
+        return
+    current = spark.read.schema(RUNS_STORE_SCHEMA).parquet(store_path).where(F.col(RUNS_PARTITION).isin(days))
+    write_snapshot(store_scores(current.select(*RUN_COLUMNS), new).withColumn(RUNS_PARTITION, utc_day("start_ts")), stage_path)
+    (
+        spark.read.schema(RUNS_STORE_SCHEMA).parquet(stage_path)
+        .repartition(RUNS_PARTITION)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(RUNS_PARTITION)
+        .parquet(store_path)
+    )
+
+
+def score_pending_runs_in_store(
+    spark: SparkSession, queue_path: str, runs_store: str, readings: DataFrame, as_of: dt.datetime, stage_dir: str
+) -> DataFrame:
+    """The hourly scoring job against a queue table and a day-partitioned runs store.
+
+    Same steps and results as ``score_pending_runs``: claim, score, store
+    scores (rewriting only touched day folders), then write the queue
+    without the scored rows. Every intermediate is staged under
+    ``stage_dir`` first, so no step overwrites a path it is reading.
+    """
+    as_of = as_utc(as_of)
+    st = stage_dir.rstrip("/")
+    queue = spark.read.schema(SCORE_QUEUE).parquet(queue_path)
+    runs = read_runs_store(spark, runs_store)
+    write_snapshot(claim_runs(queue, as_of), f"{st}/queue_claimed")
+    write_snapshot(score_due_runs(queue, runs, readings, as_of), f"{st}/results")
+    results = spark.read.parquet(f"{st}/results")
+    store_scores_in_place(spark, results, runs_store, f"{st}/runs_days")
+    claimed = spark.read.schema(SCORE_QUEUE).parquet(f"{st}/queue_claimed")
+    done = results.where(F.col("status_after") == SCORED).select(*RUN_KEY)
+    write_snapshot(claimed.join(done, RUN_KEY, "left_anti").select(*QUEUE_COLUMNS), f"{st}/queue_next")
+    write_snapshot(spark.read.schema(SCORE_QUEUE).parquet(f"{st}/queue_next"), queue_path)
+    return results

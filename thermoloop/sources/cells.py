@@ -158,3 +158,16 @@ def export_store_cells(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     return run_cells(runs).withColumn("table_name", F.lit("runs")).unionByName(
         catalog_cells(catalog).withColumn("table_name", F.lit("scenarios"))
     ).select("table_name", "row_key", "qualifier", "value")
+
+
+def import_rejects(cells: DataFrame) -> DataFrame:
+    """Rejected cells of the run, reading and catalog imports, with the legacy table they came from."""
+    parts = [
+        (name, fn(cells)[1])
+        for name, fn in (("runs", cells_to_table), ("readings", decode_row_keys), ("scenarios", import_catalog_cells))
+    ]
+    out = None
+    for name, rejects in parts:
+        tagged = rejects.select(F.lit(name).alias("table_name"), "row_key", "qualifier", "value", "reason")
+        out = tagged if out is None else out.unionByName(tagged)
+    return out

@@ -105,3 +105,26 @@ def _run_cells() -> str:
 EXPORT_STORE_CELLS_SQL = _run_cells() + " UNION ALL SELECT 'scenarios' AS table_name, * FROM (" + _catalog_cells(
     "SELECT * FROM plan_catalog"
 ) + ")"
+
+
+def _rejects(table: str, key_pattern: str, numeric: list[str], extra: str = "") -> str:
+    bad_number = " OR ".join(
+        f"(qualifier = '{q}' AND NOT coalesce(regexp_full_match(value, '-?[0-9]+') AND TRY_CAST(value AS {t}) IS NOT NULL, false))"
+        for q, t in numeric
+    ) or "false"
+    return f"""
+    SELECT '{table}' AS table_name, row_key, qualifier, value,
+           CASE WHEN NOT regexp_full_match(row_key, '{key_pattern}') THEN 'invalid_row_key' ELSE 'not_a_number' END AS reason
+    FROM ({_latest(table, extra)})
+    WHERE NOT regexp_full_match(row_key, '{key_pattern}') OR {bad_number}"""
+
+
+IMPORT_REJECTS_SQL = " UNION ALL ".join(
+    [
+        _rejects("runs", "[0-9a-f]{8}_[0-9]{10}_[0-9a-f]{8}_[0-9]{10}_[0-9]{7}",
+                 [("settemp", "INTEGER"), ("outtempdif", "INTEGER"), ("tempdif", "INTEGER"), ("score", "BIGINT")]),
+        _rejects("readings", "[0-9a-f]{8}_[^_]{8}_[0-9]{10}_[0-9]{7}", [("cd", "INTEGER")], "AND qualifier = 'cd'"),
+        _rejects("scenarios", "[0-9a-f]{8}_[0-9]{10}_[0-9]{7}",
+                 [("group", "INTEGER"), ("score", "BIGINT"), ("outtempdif", "INTEGER"), ("tempdif", "INTEGER"), ("iepoch", "BIGINT")]),
+    ]
+)

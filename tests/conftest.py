@@ -34,7 +34,7 @@ def scratch():
 
 
 def duck_query(sf_dir: str, sql: str):
-    """Run reference SQL in DuckDB over the project tables of ``sf_dir``; returns pandas."""
+    """Run expected-result SQL in DuckDB over the project tables of ``sf_dir``; returns pandas."""
     import duckdb
 
     con = duckdb.connect()
@@ -71,7 +71,7 @@ def _normalise(pdf, key):
 
 
 def assert_same_rows(spark_df, expected_pdf, key):
-    """Compare a Spark result with reference rows, ignoring row order."""
+    """Compare a Spark result with expected rows, ignoring row order."""
     import pandas as pd
 
     got = _normalise(spark_df.toPandas(), key)

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB does from that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB does from that SQL."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_expected_sql(spark, name, folder):
     sql, key = CASES[name]
     d = data_dir(folder)
     assert_same_rows(getattr(Q, name)(spark, d), duck_query(d, sql), key)

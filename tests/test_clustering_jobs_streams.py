@@ -25,7 +25,7 @@ UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 3, 25, tzinfo=UTC)
 
 
-def lloyd_reference(points: list[tuple[int, int]], k: int = 10, max_iter: int = 200):
+def lloyd_brute_force(points: list[tuple[int, int]], k: int = 10, max_iter: int = 200):
     """Plain Lloyd iterations from the sorted-distinct start, ties to the lower centre."""
     pts = np.array(points, dtype=float)
     distinct = sorted(set(points))
@@ -46,7 +46,7 @@ def lloyd_reference(points: list[tuple[int, int]], k: int = 10, max_iter: int =
     return centers, np.bincount(new, minlength=kd)
 
 
-def test_kmeans_per_device_matches_reference(spark):
+def test_kmeans_per_device_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     rows, per_device = [], {}
     for d in range(4):
@@ -63,7 +63,7 @@ def test_kmeans_per_device_matches_reference(spark):
     )
     got = K.kmeans_per_device(spark, training).collect()
     for dev, pts in per_device.items():
-        centers, members = lloyd_reference(pts)
+        centers, members = lloyd_brute_force(pts)
         mine = sorted((r["cluster_id"], r["out_temp_diff"], r["temp_diff"], r["members"]) for r in got if r["device_id"] == dev)
         assert len(mine) == len(centers)
         for (cid, x, y, n), (ex, ey), en in zip(mine, centers, members):

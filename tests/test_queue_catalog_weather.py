@@ -130,6 +130,7 @@ def test_weather_parsing(spark):
     def doc(seq, body):
         return (seq, V1, body)
 
+    # Weather-service documents made up for the test.
     docs = spark.createDataFrame(
         [
             doc(1, '{"dt": 100, "id": 7, "main": {"temp": 293.15}}'),

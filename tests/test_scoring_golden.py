@@ -1,4 +1,7 @@
-"""Worked scoring cases, on both physical strategies of the hour-window join."""
+"""Worked scoring cases, on both physical strategies of the hour-window join.
+
+Devices, runs and readings here are made up for the test.
+"""
 
 from __future__ import annotations
 

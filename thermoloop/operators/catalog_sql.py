@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog and training-input queries."""
+"""Expected results as SQL (DuckDB dialect) for the catalog and training-input queries."""
 
 from thermoloop.operators.scoring_sql import score_select, terms_cte
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fleet reports."""
+"""Expected results as SQL (DuckDB dialect) for the fleet reports."""
 
 from thermoloop.operators.scoring_sql import score_select, terms_cte
 

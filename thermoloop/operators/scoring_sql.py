@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scoring queries, written the naive way.
+"""Expected results as SQL (DuckDB dialect) for the scoring queries, written the naive way.
 
 Each statement runs over the project tables registered as views under their
 own names. The window join is a plain range join and the boiler starts are a

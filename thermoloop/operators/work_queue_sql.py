@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queue queries at as_of 2026-03-25 00:00:00 UTC."""
+"""Expected results as SQL (DuckDB dialect) for the queue queries at as_of 2026-03-25 00:00:00 UTC."""
 
 AS_OF = "TIMESTAMPTZ '2026-03-25 00:00:00+00'"
 

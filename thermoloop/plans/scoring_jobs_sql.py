@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scoring jobs at as_of 2026-03-25 00:00:00 UTC."""
+"""Expected results as SQL (DuckDB dialect) for the scoring jobs at as_of 2026-03-25 00:00:00 UTC."""
 
 from thermoloop.operators.scoring_sql import score_select, terms_cte
 from thermoloop.operators.work_queue_sql import AS_OF, DUE_PREDICATE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the legacy key-value cell import and export."""
+"""Expected results as SQL (DuckDB dialect) for the legacy key-value cell import and export."""
 
 
 def _latest(table: str, extra: str = "") -> str:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the keyed reading store."""
+"""Expected results as SQL (DuckDB dialect) for the keyed reading store."""
 
 READINGS_LOAD_SQL = """
 SELECT device_id, sensor_id, ts, suffix, value, loaded_ts FROM (

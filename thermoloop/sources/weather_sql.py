@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weather ingest."""
+"""Expected results as SQL (DuckDB dialect) for the weather ingest."""
 
 # Accepted documents: a JSON object with an integer dt and a numeric main.temp.
 WEATHER_INGEST_SQL = """

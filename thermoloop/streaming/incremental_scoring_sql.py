@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for incremental scoring with the clock stopped at 2026-03-25 00:00:00 UTC.
+"""Expected results as SQL (DuckDB dialect) for incremental scoring with the clock stopped at 2026-03-25 00:00:00 UTC.
 
 Each unscored run gets its tick (first hh:05 strictly after both its window
 end and its upload); runs due by the clock are scored from the readings

@@ -300,38 +300,31 @@ def boiler_transitions(runs: DataFrame, readings: DataFrame) -> DataFrame:
 
     Both readings come from the run's window, so an on reading at offset 0
     has no partner. Same-second readings under different suffixes multiply.
-    Inside the window join's partitioning, each run and second collects its
-    on readings and the off readings of the second before (a handful at
-    most), and the pairs are their product; no second shuffle is needed.
+    Inside the window join's partitioning, a window over each run-hour
+    ordered by second gathers the off readings of the previous second for
+    every on reading; the frame covers one second, and the border rows give
+    an hour's first second its predecessor, so no second shuffle is needed.
     """
+    from pyspark.sql import Window
+
     d = distinct_runs(runs).select(*RUN_KEY, "set_temp")
     boiler = keyed_window_rows(d, readings.where(F.col("sensor_id") == BOILER_SENSOR))
-    own_on = F.struct(
-        F.col("t").alias("sec"),
-        F.when(~F.col("border") & (F.col("v") == BOILER_ON), F.col("suffix")).alias("on_suffix"),
-        F.lit(None).cast("struct<off_suffix:string,off_value:int>").alias("off"),
-    )
-    shifted_off = F.struct(
-        (F.col("t") + 1).alias("sec"),
-        F.lit(None).cast("string").alias("on_suffix"),
-        F.when(F.col("v") != BOILER_ON, F.struct(F.col("suffix").alias("off_suffix"), F.col("v").alias("off_value"))).alias("off"),
-    )
-    parts = boiler.select(*GROUP_RUN, F.explode(F.array(own_on, shifted_off)).alias("p")).select(*GROUP_RUN, "p.*")
-    per_second = (
-        parts.groupBy(*GROUP_RUN, "sec")
-        .agg(F.collect_list("on_suffix").alias("ons"), F.collect_list("off").alias("offs"))
-        .where((F.size("ons") > 0) & (F.size("offs") > 0))
+    second_before = (
+        Window.partitionBy("device_id", "hb", "start_ts", "version_ts", "slot")
+        .orderBy("t")
+        .rangeBetween(-1, -1)
     )
+    off = F.when(F.col("v") != BOILER_ON, F.struct(F.col("suffix").alias("off_suffix"), F.col("v").alias("off_value")))
     return (
-        per_second.select(*RUN_KEY, "sec", F.explode("ons").alias("on_suffix"), "offs")
-        .select(*RUN_KEY, "sec", "on_suffix", F.explode("offs").alias("off"))
+        boiler.withColumn("offs", F.collect_list(off).over(second_before))
+        .where(~F.col("border") & (F.col("v") == BOILER_ON) & (F.size("offs") > 0))
         .select(
             *RUN_KEY,
-            F.timestamp_seconds("sec").alias("on_ts"),
-            "on_suffix",
-            F.col("off.off_suffix").alias("off_suffix"),
-            F.col("off.off_value").alias("off_value"),
+            F.timestamp_seconds("t").alias("on_ts"),
+            F.col("suffix").alias("on_suffix"),
+            F.explode("offs").alias("off"),
         )
+        .select(*RUN_KEY, "on_ts", "on_suffix", "off.off_suffix", "off.off_value")
     )
 
 

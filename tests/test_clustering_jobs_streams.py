@@ -200,6 +200,6 @@ def test_in_store_scoring_matches_snapshot_job(spark, scratch):
     got_runs = sorted(map(tuple, SJ.read_runs_store(spark, store).collect()), key=str)
     exp_runs = sorted(map(tuple, spark.read.parquet(f"{scratch}/snap/heating_runs").collect()), key=str)
     assert got_runs == exp_runs
-    got_q = sorted(map(tuple, spark.read.parquet(queue_path).collect()), key=str)
+    got_q = sorted(map(tuple, spark.read.parquet(f"{scratch}/stage/score_queue").collect()), key=str)
     exp_q = sorted(map(tuple, spark.read.parquet(f"{scratch}/snap/score_queue").collect()), key=str)
     assert got_q == exp_q

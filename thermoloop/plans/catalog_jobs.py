@@ -23,7 +23,7 @@ from thermoloop.operators import clustering as K
 from thermoloop.plans.scoring_jobs import as_utc
 from thermoloop.schemas import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, PLAN_CATALOG
 from thermoloop.session import checkpoint
-from thermoloop.sources.tables import write_snapshot
+from thermoloop.sources.tables import fresh_path, replace_partitions, write_snapshot
 
 CATALOG_PARTITION = "version_month"
 
@@ -59,11 +59,9 @@ def publish_version(spark: SparkSession, version_rows: DataFrame, store_path: st
         .where(~(F.col("_pub").isNotNull() & (F.col("version_ts") == F.lit(as_of))))
         .select(*C.CATALOG_COLUMNS)
     )
-    write_snapshot(_with_day(kept.unionByName(version_rows.select(*C.CATALOG_COLUMNS))), stage_path)
-    staged = spark.read.parquet(stage_path)
-    staged.repartition(CATALOG_PARTITION).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(CATALOG_PARTITION).parquet(store_path)
+    stage = fresh_path(stage_path)
+    write_snapshot(_with_day(kept.unionByName(version_rows.select(*C.CATALOG_COLUMNS))), stage)
+    replace_partitions(spark.read.parquet(stage), store_path, [CATALOG_PARTITION])
     return read_catalog_store(spark, store_path)
 
 
@@ -126,7 +124,8 @@ def retrain_catalog(
     as_of = as_utc(as_of)
     catalog = read_catalog_store(spark, store_path)
     version = new_catalog_version(spark, runs, catalog, as_of, per_device=per_device, **fit)
-    write_snapshot(version, f"{stage_path.rstrip('/')}/version")
-    version = spark.read.schema(PLAN_CATALOG).parquet(f"{stage_path.rstrip('/')}/version")
+    version_path = fresh_path(f"{stage_path.rstrip('/')}/version")
+    write_snapshot(version, version_path)
+    version = spark.read.schema(PLAN_CATALOG).parquet(version_path)
     publish_version(spark, version, store_path, f"{stage_path.rstrip('/')}/month", as_of)
     return version

@@ -18,7 +18,7 @@ from thermoloop.operators.scoring import scored, window_bounds
 from thermoloop.operators.windows import distinct_runs
 from thermoloop.operators.work_queue import QUEUE_COLUMNS, RUNNING, claim_runs, due_runs
 from thermoloop.schemas import HEATING_RUNS, RUN_KEY, SCORE_QUEUE
-from thermoloop.sources.tables import write_snapshot
+from thermoloop.sources.tables import fresh_path, replace_partitions, write_snapshot
 
 RUN_COLUMNS = [f.name for f in HEATING_RUNS.fields]
 SCORED = "scored"
@@ -145,25 +145,20 @@ def store_scores_in_place(spark: SparkSession, scores: DataFrame, store_path: st
     if not days:
         return
     current = spark.read.schema(RUNS_STORE_SCHEMA).parquet(store_path).where(F.col(RUNS_PARTITION).isin(days))
-    write_snapshot(store_scores(current.select(*RUN_COLUMNS), new).withColumn(RUNS_PARTITION, utc_day("start_ts")), stage_path)
-    (
-        spark.read.schema(RUNS_STORE_SCHEMA).parquet(stage_path)
-        .repartition(RUNS_PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUNS_PARTITION)
-        .parquet(store_path)
-    )
+    stage = fresh_path(stage_path)
+    write_snapshot(store_scores(current.select(*RUN_COLUMNS), new).withColumn(RUNS_PARTITION, utc_day("start_ts")), stage)
+    replace_partitions(spark.read.schema(RUNS_STORE_SCHEMA).parquet(stage), store_path, [RUNS_PARTITION])
 
 
 def score_pending_runs_in_store(
     spark: SparkSession, queue_path: str, runs_store: str, readings: DataFrame, as_of: dt.datetime, stage_dir: str
 ) -> DataFrame:
-    """The hourly scoring job against a queue table and a day-partitioned runs store.
+    """The hourly scoring job against a queue snapshot and a day-partitioned runs store.
 
     Same steps and results as ``score_pending_runs``: claim, score, store
-    scores (rewriting only touched day folders), then write the queue
-    without the scored rows. Every intermediate is staged under
+    scores in the runs store (rewriting only touched day folders), and write
+    the next queue snapshot, without the scored rows, to
+    ``stage_dir/score_queue``. Every intermediate is staged under
     ``stage_dir`` first, so no step overwrites a path it is reading.
     """
     as_of = as_utc(as_of)
@@ -176,6 +171,5 @@ def score_pending_runs_in_store(
     store_scores_in_place(spark, results, runs_store, f"{st}/runs_days")
     claimed = spark.read.schema(SCORE_QUEUE).parquet(f"{st}/queue_claimed")
     done = results.where(F.col("status_after") == SCORED).select(*RUN_KEY)
-    write_snapshot(claimed.join(done, RUN_KEY, "left_anti").select(*QUEUE_COLUMNS), f"{st}/queue_next")
-    write_snapshot(spark.read.schema(SCORE_QUEUE).parquet(f"{st}/queue_next"), queue_path)
+    write_snapshot(claimed.join(done, RUN_KEY, "left_anti").select(*QUEUE_COLUMNS), f"{st}/score_queue")
     return results

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoloop.schemas import TABLES
@@ -21,13 +23,35 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def fresh_path(base: str) -> str:
+    """A new, unique path next to ``base`` (for staging a single attempt)."""
+    return f"{base.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a new snapshot at ``path``.
+    """Write ``df`` as a new snapshot at ``path``, which must not exist yet.
 
-    A snapshot is written once to a fresh path; rerunning a job writes the
-    same rows again, so an overwrite of the same path is the retry.
+    Snapshots are immutable: a job writes each one once, to a path of its
+    own, and never replaces data it did not write in the same run.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions present in ``df`` in a partitioned store; other partitions stay.
+
+    This is how the library's own stores (catalog, reading store, runs
+    store, stream outputs) take an update. ``df`` must be staged
+    (materialised) first, never a lazy plan over the partitions it replaces.
+    """
+    (
+        df.repartition(*partition_by)
+        .sortWithinPartitions(*partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )

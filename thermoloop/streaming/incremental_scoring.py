@@ -31,7 +31,8 @@ from thermoloop.operators.scoring import scored, window_bounds
 from thermoloop.plans.scoring_jobs import as_utc
 from thermoloop.schemas import HEATING_RUNS, RUN_KEY, WINDOW_S
 from thermoloop.session import checkpoint
-from thermoloop.streaming.store import store_exists
+from thermoloop.sources.tables import replace_partitions
+from thermoloop.streaming.store import store_exists, write_batch_output
 
 WAITING_COLUMNS = RUN_KEY + ["set_temp", "tick_ts"]
 RESULT_COLUMNS = RUN_KEY + ["scored_at", "score"]
@@ -81,22 +82,12 @@ def score_batch(
     results = scored(due, readings, cutoff_col="tick_ts", bounds=window_bounds(due)).select(
         *RUN_KEY, F.col("tick_ts").alias("scored_at"), F.col("computed_score").alias("score")
     )
-    (
-        results.withColumn("start_day", utc_day("start_ts"))
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_day", "batch_id")
-        .parquet(results_path)
-    )
-    (
-        candidates.where(F.col("tick_ts") > F.lit(now))
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(waiting_path)
+    replace_partitions(
+        results.withColumn("start_day", utc_day("start_ts")).withColumn("batch_id", F.lit(batch_id).cast("long")),
+        results_path,
+        ["start_day", "batch_id"],
     )
+    write_batch_output(candidates.where(F.col("tick_ts") > F.lit(now)), waiting_path, batch_id)
 
 
 def start_incremental_scoring(

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoloop.sources.tables import write_snapshot
+from thermoloop.sources.tables import fresh_path, replace_partitions, write_snapshot
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
@@ -55,24 +55,11 @@ def merge_partitions(
         current = spark.read.schema(batch.schema).parquet(store_path).where(partition_filter(partition_cols, touched))
         rows = current.unionByName(batch)
     merged = merge(rows)
-    write_snapshot(merged, stage_path)
-    staged = spark.read.schema(merged.schema).parquet(stage_path)
-    (
-        staged.repartition(*partition_cols)
-        .sortWithinPartitions(*partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(store_path)
-    )
+    stage = fresh_path(stage_path)
+    write_snapshot(merged, stage)
+    replace_partitions(spark.read.schema(merged.schema).parquet(stage), store_path, partition_cols)
 
 
 def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's output under ``batch_id=<id>``; a replay replaces it."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])

@@ -211,3 +211,12 @@ def test_version_diff(spark):
     ]
     diff = {r["slot"]: r["change"] for r in C.catalog_version_diff(spark.createDataFrame(rows, PLAN_CATALOG)).collect()}
     assert diff == {"0000001": "same", "0000002": "removed", "0000003": "added"}
+
+
+def test_catalog_retrain_per_device_worked_case(spark):
+    rows = CJ.new_catalog_version(spark, _runs(spark), _catalog(spark), AS_OF, k=2, per_device=True).collect()
+    v = {(r["device_id"], r["slot"]): r for r in rows}
+    s1, s2, s3 = (v[(DEV, f"000000{i}")] for i in (1, 2, 3))
+    assert (s1["group_id"], s1["score"], s1["out_temp_diff"], s1["temp_diff"]) == (0, 1000, -2, 11)
+    assert (s2["group_id"], s2["score"], s2["out_temp_diff"], s2["temp_diff"]) == (1, 2000, 101, 51)
+    assert (s3["group_id"], s3["score"], s3["out_temp_diff"], s3["temp_diff"]) == (9, 2010, 5, 6)

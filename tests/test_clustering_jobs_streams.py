@@ -203,3 +203,22 @@ def test_in_store_scoring_matches_snapshot_job(spark, scratch):
     got_q = sorted(map(tuple, spark.read.parquet(f"{scratch}/stage/score_queue").collect()), key=str)
     exp_q = sorted(map(tuple, spark.read.parquet(f"{scratch}/snap/score_queue").collect()), key=str)
     assert got_q == exp_q
+
+
+def test_score_then_retrain_laws(spark):
+    from thermoloop.plans import queries as Q
+
+    d = data_dir("odd")
+    version = Q.score_then_retrain(spark, d).cache()
+    rows = version.collect()
+    assert rows, "a new version is published"
+    assert len({(r["device_id"], r["slot"]) for r in rows}) == len(rows)
+    assert {r["version_ts"] for r in rows} == {AS_OF.replace(tzinfo=None)}
+    trained = {r["device_id"] for r in K.scored_runs(read_table(spark, d, "heating_runs")).collect()}
+    scored_now = {
+        r["device_id"]
+        for r in SJ.score_due_runs(read_table(spark, d, "score_queue"), read_table(spark, d, "heating_runs"),
+                                   read_table(spark, d, "sensor_readings"), AS_OF).where(F.col("score").isNotNull()).collect()
+    }
+    catalog_devices = {r["device_id"] for r in read_table(spark, d, "plan_catalog").collect()}
+    assert {r["device_id"] for r in rows} <= (trained | scored_now) & catalog_devices

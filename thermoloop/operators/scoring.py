@@ -72,9 +72,17 @@ def _tagged_readings(readings: DataFrame, bounds) -> DataFrame:
         r = r.where((F.col("ts") >= F.lit(bounds[0])) & (F.col("ts") < F.lit(bounds[1])))
     t = epoch_s("ts")
     hb = F.floor(t / F.lit(WINDOW_S))
-    last_second = (F.col("sensor_id") == BOILER_SENSOR) & (F.pmod(F.col("t"), F.lit(WINDOW_S)) == WINDOW_S - 1)
+    last_second = F.col("is_boiler") & (F.pmod(F.col("t"), F.lit(WINDOW_S)) == WINDOW_S - 1)
     return (
-        r.select("device_id", "sensor_id", "suffix", "value", "loaded_ts", t.alias("t"), hb.alias("own_hb"))
+        r.select(
+            "device_id",
+            (F.col("sensor_id") == BOILER_SENSOR).alias("is_boiler"),
+            "suffix",
+            "value",
+            "loaded_ts",
+            t.alias("t"),
+            hb.alias("own_hb"),
+        )
         .withColumn("hb", F.explode(F.when(last_second, F.array("own_hb", F.col("own_hb") + 1)).otherwise(F.array("own_hb"))))
         .withColumn("border", F.col("hb") != F.col("own_hb"))
         .drop("own_hb")
@@ -105,13 +113,13 @@ def keyed_window_rows(
         hours,
         _tagged_readings(readings, bounds),
         RUN_KEY + ["target"] + extra,
-        ["sensor_id", "t", "suffix", "border", "value", "loaded_ts"],
+        ["is_boiler", "t", "suffix", "border", "value", "loaded_ts"],
         cutoff_col=cutoff_col,
     )
     return (
-        latest_landing(joined, GROUP_RUN + ["sensor_id", "t", "suffix", "border"])
+        latest_landing(joined, GROUP_RUN + ["is_boiler", "t", "suffix", "border"])
         .where(F.col("value").isNotNull())
-        .select(*GROUP_RUN, "sensor_id", "t", "suffix", "border", F.col("value").alias("v"))
+        .select(*GROUP_RUN, "is_boiler", "t", "suffix", "border", F.col("value").alias("v"))
     )
 
 
@@ -135,12 +143,12 @@ def score_terms(
 
     # Each reading speaks for its own second; a boiler reading also tells the
     # next second whether the boiler was off (or overflowing) one second before.
-    is_boiler = F.col("sensor_id") == BOILER_SENSOR
+    is_boiler = F.col("is_boiler")
     own = ~F.col("border")
     own_part = F.struct(
         F.col("t").alias("sec"),
         (own & is_boiler & (F.col("v") == BOILER_ON)).cast("long").alias("on"),
-        F.when(own & (F.col("sensor_id") == TEMPERATURE_SENSOR), F.col("v")).alias("temp"),
+        F.when(own & ~is_boiler, F.col("v")).alias("temp"),
         F.lit(0).cast("long").alias("prev_off"),
         F.lit(0).cast("long").alias("prev_ovf"),
     )

@@ -195,7 +195,11 @@ def test_in_store_scoring_matches_snapshot_job(spark, scratch):
     store, queue_path = f"{scratch}/runs_store", f"{scratch}/queue"
     SJ.create_runs_store(spark, runs, store)
     q.write.parquet(queue_path)
-    res = SJ.score_pending_runs_in_store(spark, queue_path, store, rd, AS_OF, f"{scratch}/stage")
+    from thermoloop.sources.readings import load_readings, read_store
+
+    load_readings(spark, rd.where(F.col("loaded_ts") <= F.lit(AS_OF)), f"{scratch}/readings_store")
+    keyed = read_store(spark, f"{scratch}/readings_store", keep_partitions=True)
+    res = SJ.score_pending_runs_in_store(spark, queue_path, store, keyed, AS_OF, f"{scratch}/stage")
     assert sorted(map(tuple, res.collect()), key=str) == sorted(map(tuple, snap.collect()), key=str)
     got_runs = sorted(map(tuple, SJ.read_runs_store(spark, store).collect()), key=str)
     exp_runs = sorted(map(tuple, spark.read.parquet(f"{scratch}/snap/heating_runs").collect()), key=str)

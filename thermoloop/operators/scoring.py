@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from thermoloop.functions import epoch_s
 from thermoloop.operators.windows import WINDOW_SENSORS, distinct_runs, join_run_hours, run_hours, run_window_join
-from thermoloop.sources.readings import latest_landing
+from thermoloop.sources.readings import latest_landing, prune_to_range
 from thermoloop.schemas import (
     BOILER_ON,
     BOILER_OVERFLOW,
@@ -69,7 +69,7 @@ def window_bounds(runs: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
 def _tagged_readings(readings: DataFrame, bounds) -> DataFrame:
     r = readings.where(F.col("sensor_id").isin(WINDOW_SENSORS))
     if bounds is not None:
-        r = r.where((F.col("ts") >= F.lit(bounds[0])) & (F.col("ts") < F.lit(bounds[1])))
+        r = prune_to_range(r, bounds[0], bounds[1])
     t = epoch_s("ts")
     hb = F.floor(t / F.lit(WINDOW_S))
     last_second = F.col("is_boiler") & (F.pmod(F.col("t"), F.lit(WINDOW_S)) == WINDOW_S - 1)

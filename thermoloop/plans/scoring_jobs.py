@@ -155,6 +155,11 @@ def score_pending_runs_in_store(
 ) -> DataFrame:
     """The hourly scoring job against a queue snapshot and a day-partitioned runs store.
 
+    ``readings`` is best the keyed reading store read with its partition
+    columns (``read_store(..., keep_partitions=True)``): the scan is then
+    pruned to the day folders of the due runs' windows. Raw landings work as
+    well; both give the same scores for landings up to ``as_of``.
+
     Same steps and results as ``score_pending_runs``: claim, score, store
     scores in the runs store (rewriting only touched day folders), and write
     the next queue snapshot, without the scored rows, to

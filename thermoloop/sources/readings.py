@@ -102,8 +102,22 @@ STORE_SCHEMA = T.StructType(
 )
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*READING_KEY, "value", "loaded_ts")
+def read_store(spark: SparkSession, store_path: str, keep_partitions: bool = False) -> DataFrame:
+    """The keyed reading store; with ``keep_partitions`` the day/shard columns stay for pruning."""
+    store = spark.read.schema(STORE_SCHEMA).parquet(store_path)
+    return store if keep_partitions else store.select(*READING_KEY, "value", "loaded_ts")
+
+
+def prune_to_range(readings: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Readings with ``start <= ts < end``.
+
+    On the keyed store read with its partition columns, the matching day
+    folders are selected before any file is opened.
+    """
+    r = readings.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    if "day" in readings.columns:
+        r = r.where((F.col("day") >= F.lit(start.date())) & (F.col("day") <= F.lit(end.date())))
+    return r
 
 
 def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, stage_path: str) -> None:

@@ -54,16 +54,17 @@ from thermoloop.schemas import (
     WINDOW_S,
 )
 
-def window_bounds(runs: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
-    """Smallest start and largest window end of a batch of runs, for pruning the reading scan.
+def window_bounds(runs: DataFrame) -> tuple[int, int] | None:
+    """Smallest start and largest window end (epoch seconds) of a batch of runs.
 
     One tiny aggregate; the result becomes a literal filter that Parquet
-    can push down to skip row groups outside the batch.
+    can push down to skip row groups outside the batch. Epoch seconds keep
+    the bounds exact whatever the driver's local time zone.
     """
-    row = runs.agg(F.min("start_ts").alias("lo"), F.max("start_ts").alias("hi")).first()
+    row = runs.agg(F.min(epoch_s("start_ts")).alias("lo"), F.max(epoch_s("start_ts")).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
-    return row["lo"], row["hi"] + dt.timedelta(seconds=WINDOW_S)
+    return int(row["lo"]), int(row["hi"]) + WINDOW_S
 
 
 def _tagged_readings(readings: DataFrame, bounds) -> DataFrame:
@@ -96,7 +97,7 @@ def keyed_window_rows(
     runs: DataFrame,
     readings: DataFrame,
     cutoff_col: str | None = None,
-    bounds: tuple[dt.datetime, dt.datetime] | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Keyed window readings of every run, hash-partitioned by (device_id, hour).
 
@@ -127,7 +128,7 @@ def score_terms(
     runs: DataFrame,
     readings: DataFrame,
     cutoff_col: str | None = None,
-    bounds: tuple[dt.datetime, dt.datetime] | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Cost terms of the runs in ``runs`` (distinct by run key, with ``set_temp``) that have readings.
 

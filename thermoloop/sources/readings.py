@@ -108,15 +108,20 @@ def read_store(spark: SparkSession, store_path: str, keep_partitions: bool = Fal
     return store if keep_partitions else store.select(*READING_KEY, "value", "loaded_ts")
 
 
-def prune_to_range(readings: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Readings with ``start <= ts < end``.
+def prune_to_range(readings: DataFrame, start_s: int, end_s: int) -> DataFrame:
+    """Readings with ``start_s <= epoch(ts) < end_s`` (epoch seconds).
 
-    On the keyed store read with its partition columns, the matching day
-    folders are selected before any file is opened.
+    The bounds become timestamp and date literals, so the filter is pushed
+    to the Parquet scan; on the keyed store read with its partition columns
+    the matching day folders are selected before any file is opened.
     """
-    r = readings.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    lo, hi = F.timestamp_seconds(F.lit(start_s)), F.timestamp_seconds(F.lit(end_s))
+    r = readings.where((F.col("ts") >= lo) & (F.col("ts") < hi))
     if "day" in readings.columns:
-        r = r.where((F.col("day") >= F.lit(start.date())) & (F.col("day") <= F.lit(end.date())))
+        r = r.where(
+            (F.col("day") >= F.date_from_unix_date(F.lit(start_s // 86400)))
+            & (F.col("day") <= F.date_from_unix_date(F.lit(end_s // 86400)))
+        )
     return r
 
 

@@ -73,7 +73,8 @@ def score_batch(
         done = spark.read.schema(RESULT_SCHEMA).parquet(results_path).where(F.col("batch_id") < batch_id)
         if bounds is not None:
             done = done.where(
-                (F.col("start_day") >= F.lit(bounds[0].date())) & (F.col("start_day") <= F.lit(bounds[1].date()))
+                (F.col("start_day") >= F.date_from_unix_date(F.lit(bounds[0] // 86400)))
+                & (F.col("start_day") <= F.date_from_unix_date(F.lit(bounds[1] // 86400)))
             )
         candidates = candidates.join(done.select(*RUN_KEY), RUN_KEY, "left_anti")
     candidates = checkpoint(candidates)

@@ -73,3 +73,15 @@ def test_query_matches_expected_sql(spark, name, folder):
     sql, key = CASES[name]
     d = data_dir(folder)
     assert_same_rows(getattr(Q, name)(spark, d), duck_query(d, sql), key)
+
+
+@pytest.mark.parametrize("name", ["run_score", "daily_device_cost", "late_readings", "queue_backlog", "outside_temp_gaps", "table_to_cells"])
+def test_results_do_not_depend_on_session_time_zone(spark, scratch, name):
+    sql, key = CASES[name]
+    d = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        getattr(Q, name)(spark, d).write.parquet(f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(spark.read.parquet(f"{scratch}/out"), duck_query(d, sql), key)

@@ -226,3 +226,16 @@ def test_score_then_retrain_laws(spark):
     }
     catalog_devices = {r["device_id"] for r in read_table(spark, d, "plan_catalog").collect()}
     assert {r["device_id"] for r in rows} <= (trained | scored_now) & catalog_devices
+
+
+def test_load_then_merge_equals_one_load(spark, scratch):
+    from thermoloop.sources.readings import load_readings, merge_into_store, read_store, store_shard_count
+
+    d = data_dir("odd")
+    rd = read_table(spark, d, "sensor_readings")
+    cut = F.lit(dt.datetime(2026, 1, 15, tzinfo=UTC))
+    store = f"{scratch}/store"
+    load_readings(spark, rd.where(F.col("loaded_ts") < cut), store, shards=3)
+    merge_into_store(spark, rd.where(F.col("loaded_ts") >= cut), store, f"{scratch}/stage")
+    assert store_shard_count(spark, store) == 3
+    assert_same_rows(read_store(spark, store), duck_query(d, readings_sql.READINGS_LOAD_SQL), ["device_id", "sensor_id", "ts", "suffix"])

@@ -11,21 +11,26 @@ gives the same store.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoloop.functions import hour_bucket, utc_day
+from thermoloop.functions import epoch_s, hour_bucket, utc_day
 from thermoloop.schemas import READING_KEY, SENSOR_READINGS
 from thermoloop.sources.tables import write_snapshot
 
 # Store layout: one folder per UTC day and shard, where the shard hashes
 # (device_id, hour). A merge rewrites only the folders its batch touches, and
 # a device with a large share of the readings still spreads over every
-# shard. Size the shard count so that one day/shard folder stays near 1 GB
-# (a fleet landing ~140 GB a day wants ~128); the default suits small fleets.
-STORE_SHARDS = 4
+# shard. The shard count is chosen when the store is created, so that one
+# day/shard folder holds about ROWS_PER_FOLDER readings (a few hundred MB of
+# Parquet), and is recorded in the store for later merges.
+ROWS_PER_FOLDER = 20_000_000
+MAX_SHARDS = 4096
+STORE_SHARDS = 4  # for a store created by a stream, whose size is unknown up front
+SHARDS_META = "_shards"
 STORE_PARTITIONS = ["day", "shard"]
 
 
@@ -67,6 +72,37 @@ def sensor_range_scan(
     return keyed_readings(r).select(*READING_KEY, "value")
 
 
+def choose_shards(readings: DataFrame, rows_per_folder: int = ROWS_PER_FOLDER) -> int:
+    """Shard count so that a day/shard folder holds about ``rows_per_folder`` readings.
+
+    One aggregate over the timestamps (count, first and last day); the
+    result is a single number.
+    """
+    row = readings.agg(
+        F.count("*").alias("n"), F.min(epoch_s("ts")).alias("lo"), F.max(epoch_s("ts")).alias("hi")
+    ).first()
+    if row is None or not row["n"]:
+        return 1
+    days = max(1, row["hi"] // 86400 - row["lo"] // 86400 + 1)
+    return int(min(MAX_SHARDS, max(1, math.ceil(row["n"] / days / rows_per_folder))))
+
+
+def store_shard_count(spark: SparkSession, store_path: str) -> int | None:
+    """The shard count recorded in a store, or None when the store has none yet."""
+    from thermoloop.streaming.store import store_exists
+
+    meta = f"{store_path.rstrip('/')}/{SHARDS_META}"
+    if not store_exists(spark, meta):
+        return None
+    return int(spark.read.parquet(meta).first()["shards"])
+
+
+def record_shard_count(spark: SparkSession, store_path: str, shards: int) -> None:
+    spark.createDataFrame([(shards,)], "shards int").coalesce(1).write.mode("errorifexists").parquet(
+        f"{store_path.rstrip('/')}/{SHARDS_META}"
+    )
+
+
 def with_store_partitions(df: DataFrame, shards: int = STORE_SHARDS) -> DataFrame:
     """Add the store's partition columns: UTC day, and a shard hashed from (device_id, hour)."""
     return df.withColumn("day", utc_day("ts")).withColumn(
@@ -85,15 +121,18 @@ def keyed_store_rows(rows: DataFrame) -> DataFrame:
     return latest_landing(r, STORE_PARTITIONS + READING_KEY).select(*READING_KEY, "value", "loaded_ts", *STORE_PARTITIONS)
 
 
-def load_readings(spark: SparkSession, readings: DataFrame, store_path: str, shards: int = STORE_SHARDS) -> DataFrame:
-    """Write the keyed reading store for ``readings`` at ``store_path`` and return it.
+def load_readings(spark: SparkSession, readings: DataFrame, store_path: str, shards: int | None = None) -> DataFrame:
+    """Write the keyed reading store for ``readings`` at a new ``store_path`` and return it.
 
-    The store is partitioned by UTC day and device shard. Writing the same
-    input again writes the same rows (dynamic partition overwrite), so a
-    reload is idempotent.
+    The store is partitioned by UTC day and shard; the shard count is sized
+    from the input unless given, and recorded in the store. Loading the same
+    input again gives the same rows, and merging batches into the store
+    (``merge_into_store``) gives the same store as loading them at once.
     """
-    keyed = keyed_store_rows(with_store_partitions(readings, shards))
+    n = shards or choose_shards(readings)
+    keyed = keyed_store_rows(with_store_partitions(readings, n))
     write_snapshot(keyed, store_path, STORE_PARTITIONS)
+    record_shard_count(spark, store_path, n)
     return read_store(spark, store_path)
 
 
@@ -125,9 +164,19 @@ def prune_to_range(readings: DataFrame, start_s: int, end_s: int) -> DataFrame:
     return r
 
 
-def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, stage_path: str) -> None:
-    """Merge a batch of landed readings into the store, rewriting only the touched day/shard folders."""
+def merge_into_store(
+    spark: SparkSession, batch: DataFrame, store_path: str, stage_path: str, shards: int = STORE_SHARDS
+) -> None:
+    """Merge a batch of landed readings into the store, rewriting only the touched day/shard folders.
+
+    An existing store keeps its recorded shard count; a store created by
+    this merge uses ``shards`` and records it.
+    """
     from thermoloop.streaming.store import merge_partitions
 
-    rows = with_store_partitions(batch.select(*READING_KEY, "value", "loaded_ts"))
+    recorded = store_shard_count(spark, store_path)
+    n = recorded or shards
+    rows = with_store_partitions(batch.select(*READING_KEY, "value", "loaded_ts"), n)
     merge_partitions(spark, rows, store_path, stage_path, STORE_PARTITIONS, keyed_store_rows)
+    if recorded is None:
+        record_shard_count(spark, store_path, n)

@@ -31,7 +31,6 @@ single large shuffle on ``(device_id, hour)``:
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

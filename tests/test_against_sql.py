@@ -33,6 +33,7 @@ CASES = {
     "sensor_range_scan": (readings_sql.SENSOR_RANGE_SCAN_SQL, READ),
     "readings_quality": (reports_sql.READINGS_QUALITY_SQL, ["device_id", "sensor_id"]),
     "daily_device_cost": (reports_sql.DAILY_DEVICE_COST_SQL, ["device_id", "day"]),
+    "boiler_duty_cycle": (reports_sql.BOILER_DUTY_CYCLE_SQL, ["device_id", "day"]),
     "due_runs": (work_queue_sql.DUE_RUNS_SQL, RUN),
     "claim_runs": (work_queue_sql.CLAIM_RUNS_SQL, RUN),
     "dequeue_scored": (work_queue_sql.DEQUEUE_SCORED_SQL, RUN),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoloop.functions import utc_day
-from thermoloop.schemas import READING_KEY, WINDOW_S
+from thermoloop.schemas import BOILER_ON, BOILER_SENSOR, READING_KEY, WINDOW_S
+from thermoloop.sources.readings import latest_landing
 
 # Relative rank error of the percentile sketch is 1 / accuracy.
 PERCENTILE_ACCURACY = 10000
@@ -82,3 +83,31 @@ def readings_quality(readings: DataFrame) -> DataFrame:
         F.sum("late").cast("long").alias("late_rows"),
         F.count_if(F.col("keys") > 1).cast("long").alias("crowded_seconds"),
     )
+
+
+def boiler_duty_cycle(readings: DataFrame) -> DataFrame:
+    """Per device and UTC day: seconds with a boiler reading, seconds with the boiler on, and their share of the day.
+
+    A second counts as on when any keyed boiler reading in it is on. The
+    readings are hash-partitioned by (device_id, ts) once: the latest-landing
+    aggregates and the per-second aggregate run inside that partitioning,
+    and only small per-day partials move to the final aggregate.
+    """
+    b = (
+        readings.where(F.col("sensor_id") == BOILER_SENSOR)
+        .select(*READING_KEY, "value", "loaded_ts")
+        .repartition("device_id", "ts")
+    )
+    keyed = latest_landing(b, ["device_id", "ts", "sensor_id", "suffix"]).where(F.col("value").isNotNull())
+    seconds = keyed.groupBy("device_id", "ts").agg(F.max((F.col("value") == BOILER_ON).cast("int")).alias("on"))
+    return (
+        seconds.groupBy("device_id", utc_day("ts").alias("day"))
+        .agg(F.count("*").alias("boiler_seconds"), F.sum("on").alias("on_seconds"))
+        .select(
+            "device_id",
+            "day",
+            F.col("boiler_seconds").cast("long"),
+            F.col("on_seconds").cast("long"),
+            (F.col("on_seconds") / F.lit(86400.0)).alias("duty_cycle"),
+        )
+    )

@@ -34,3 +34,17 @@ SELECT b.device_id, b.sensor_id, b.row_count::BIGINT AS row_count,
        coalesce(c.n, 0)::BIGINT AS crowded_seconds
 FROM base b JOIN rows_ r USING (device_id, sensor_id) JOIN keys_ k USING (device_id, sensor_id)
 LEFT JOIN crowded c USING (device_id, sensor_id)"""
+
+BOILER_DUTY_CYCLE_SQL = """
+WITH keyed AS (
+    SELECT device_id, ts, value FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY device_id, sensor_id, ts, suffix
+            ORDER BY loaded_ts DESC, value DESC NULLS LAST) AS rn
+        FROM sensor_readings WHERE sensor_id = 'bs0B0002')
+    WHERE rn = 1 AND value IS NOT NULL
+),
+secs AS (SELECT device_id, ts, max(CASE WHEN value = 1 THEN 1 ELSE 0 END) AS on_ FROM keyed GROUP BY ALL)
+SELECT device_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS boiler_seconds,
+       sum(on_)::BIGINT AS on_seconds, sum(on_) / 86400.0 AS duty_cycle
+FROM secs GROUP BY ALL"""

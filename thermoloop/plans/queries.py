@@ -124,6 +124,11 @@ def score_percentiles(spark: SparkSession, d: str) -> DataFrame:
     return R.score_percentiles(S.run_score(_runs(spark, d), _readings(spark, d)))
 
 
+def boiler_duty_cycle(spark: SparkSession, d: str) -> DataFrame:
+    """Share of each UTC day a device's boiler was on, from the keyed boiler readings."""
+    return R.boiler_duty_cycle(_readings(spark, d))
+
+
 def daily_device_cost(spark: SparkSession, d: str) -> DataFrame:
     return R.daily_device_cost(S.run_score(_runs(spark, d), _readings(spark, d)))
 

@@ -304,7 +304,7 @@ def publish_version(spark: SparkSession, d: str) -> DataFrame:
     version = CJ.new_catalog_version(spark, _runs(spark, d), CJ.read_catalog_store(spark, store), AS_OF)
     stage = new_work_dir(spark, "catalog_stage")
     write_snapshot(version, f"{stage}/version")
-    return CJ.publish_version(spark, spark.read.parquet(f"{stage}/version"), store, f"{stage}/day", AS_OF)
+    return CJ.publish_version(spark, spark.read.parquet(f"{stage}/version"), store, f"{stage}/month", AS_OF)
 
 
 def retrain_catalog(spark: SparkSession, d: str) -> DataFrame:

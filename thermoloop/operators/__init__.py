@@ -1,0 +1 @@
+"""DataFrame operators: the hour-window join, run scoring, the queue, clustering, the catalog and reports."""

@@ -73,3 +73,30 @@ def test_stuck_claims(spark):
     readings = spark.createDataFrame([], SENSOR_READINGS)
     got = {r["slot"]: (r["has_run"], r["has_temperature"]) for r in Q.stuck_runs(queue, runs, readings, as_of).collect()}
     assert got == {"0000002": (False, False), "0000003": (False, False)}
+
+
+def test_latest_catalog_is_not_filled_from_older_versions(spark):
+    from thermoloop.operators import catalog as C
+    from thermoloop.schemas import PLAN_CATALOG
+
+    v0, v1 = T0 - dt.timedelta(days=2), T0 - dt.timedelta(days=1)
+    rows = [(DEV, v0, f"{i:07d}", 1, 10, 0, 0, ["s"] * 6) for i in range(12)]
+    rows += [(DEV, v1, f"{i:07d}", 2, 20, 0, 0, ["t"] * 6) for i in range(5)]  # a cut-short write
+    latest = C.catalog_latest(spark.createDataFrame(rows, PLAN_CATALOG)).collect()
+    assert len(latest) == 5 and {r["version_ts"] for r in latest} == {v1.replace(tzinfo=None)}
+
+
+def test_cells_tie_on_write_time_goes_to_greatest_value(spark):
+    from thermoloop.schemas import KV_CELLS
+    from thermoloop.sources import cells as CE
+
+    # Made-up legacy reading cells written twice in the same instant.
+    key = "0000000c_bs0B0002_8232000000_0000001"
+    cells = spark.createDataFrame(
+        [(key, "readings", "cd", "5", T0), (key, "readings", "cd", "7", T0), (key, "readings", "cd", "9", T0 - dt.timedelta(seconds=1))],
+        KV_CELLS,
+    )
+    rows, rejects = CE.decode_row_keys(cells)
+    r = rows.collect()
+    assert [(x["sensor_id"], x["suffix"], x["value"]) for x in r] == [("bs0B0002", "0000001", 7)]
+    assert rejects.count() == 0

@@ -100,3 +100,44 @@ def test_cells_tie_on_write_time_goes_to_greatest_value(spark):
     r = rows.collect()
     assert [(x["sensor_id"], x["suffix"], x["value"]) for x in r] == [("bs0B0002", "0000001", 7)]
     assert rejects.count() == 0
+
+
+def test_weather_merge_rules(spark):
+    from thermoloop.schemas import OUTDOOR_TEMPS
+    from thermoloop.sources import weather as WE
+
+    t = T0.replace(tzinfo=None)
+    stored = spark.createDataFrame([(7, T0, 100, 50), (None, T0, 300, 5)], OUTDOOR_TEMPS)
+    new = spark.createDataFrame([(7, T0, 200, 40), (None, T0, 400, 6), (None, T0, 500, 4)], OUTDOOR_TEMPS)
+    got = {(r["city_id"], r["ts"]): (r["temp_centi"], r["ingest_seq"]) for r in WE.weather_upsert(stored, new).collect()}
+    # The stored row with the greater sequence survives; a null city is one city.
+    assert got == {(7, t): (100, 50), (None, t): (400, 6)}
+
+
+def test_outside_temp_gaps_worked_case(spark):
+    from thermoloop.schemas import OUTDOOR_TEMPS
+    from thermoloop.sources import weather as WE
+
+    hours = [0, 1, 4, 5, 9]
+    rows = [(7, T0 + dt.timedelta(hours=h, minutes=10), 0, h) for h in hours] + [(None, T0 + dt.timedelta(hours=20), 0, 99)]
+    gaps = sorted((r["gap_start"], r["missing_hours"]) for r in WE.outside_temp_gaps(spark.createDataFrame(rows, OUTDOOR_TEMPS)).collect())
+    t = T0.replace(tzinfo=None)
+    assert gaps == [(t + dt.timedelta(hours=2), 2), (t + dt.timedelta(hours=6), 3)]
+
+
+def test_runs_missing_scenario_worked_case(spark):
+    from thermoloop.operators import catalog as C
+    from thermoloop.schemas import PLAN_CATALOG
+
+    v = T0 - dt.timedelta(days=1)
+    catalog = spark.createDataFrame([(DEV, v, "0000001", 1, 1, 0, 0, ["a"] * 6)], PLAN_CATALOG)
+    runs = spark.createDataFrame(
+        [
+            (DEV, T0, v, "0000001", 200, 1, 1, None, T0),
+            (DEV, T0, v, "0000002", 200, 1, 1, None, T0),
+            (DEV, T0, v - dt.timedelta(days=1), "0000001", 200, 1, 1, None, T0),
+        ],
+        HEATING_RUNS,
+    )
+    got = sorted((r["slot"], r["version_exists"]) for r in C.runs_missing_scenario(runs, catalog).collect())
+    assert got == [("0000001", False), ("0000002", True)]

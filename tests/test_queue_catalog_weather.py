@@ -220,3 +220,22 @@ def test_catalog_retrain_per_device_worked_case(spark):
     assert (s1["group_id"], s1["score"], s1["out_temp_diff"], s1["temp_diff"]) == (0, 1000, -2, 11)
     assert (s2["group_id"], s2["score"], s2["out_temp_diff"], s2["temp_diff"]) == (1, 2000, 101, 51)
     assert (s3["group_id"], s3["score"], s3["out_temp_diff"], s3["temp_diff"]) == (9, 2010, 5, 6)
+
+
+def test_publish_replaces_only_published_devices_at_as_of(spark, scratch):
+    other = "0000000b"
+    extra = [
+        (DEV, AS_OF, "0000009", 3, 30, 0, 0, ["old"] * 6),  # an earlier attempt of this version
+        (other, AS_OF, "0000001", 4, 40, 0, 0, ["keep"] * 6),  # another device, same time, not retrained
+    ]
+    catalog = _catalog(spark, extra)
+    store = f"{scratch}/store"
+    CJ.create_catalog_store(spark, catalog, store)
+    CJ.retrain_catalog(spark, _runs(spark), store, f"{scratch}/stage", AS_OF, k=2)
+    after = CJ.read_catalog_store(spark, store)
+    at_as_of = {(r["device_id"], r["slot"]): r for r in after.where(F.col("version_ts") == F.lit(AS_OF)).collect()}
+    # The other device's row at the same time is kept exactly.
+    assert (at_as_of[(other, "0000001")]["score"], list(at_as_of[(other, "0000001")]["steps"])) == (40, ["keep"] * 6)
+    # The earlier attempt's row is replaced by the new version's row for that slot (fallback score).
+    assert at_as_of[(DEV, "0000009")]["score"] == 2010
+    assert sum(1 for k in at_as_of if k[0] == DEV) == 4

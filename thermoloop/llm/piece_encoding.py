@@ -1,11 +1,16 @@
 """Encoding texts as SentencePiece ids, and back, with a Viterbi search over whole batches of words.
 
-The best segmentation has the highest sum of piece scores; of equal ones, the
-one with longer pieces. No piece has a space after its beginning, so a text
-can be cut before each run of spaces, and each distinct word is searched once.
-Words of equal length advance together: hashes of all their substrings are
-looked up in the sorted hashes of the pieces, and one maximum for each
-position gives the best way there for every word.
+No piece has a space after its beginning, so a text can be cut before each run
+of spaces, and each distinct word is searched once. Words of equal length
+advance together: hashes of all their substrings are looked up in the sorted
+hashes of the pieces, and for each position the best last piece is stored for
+every word, from which the segmentation is read backwards.
+
+What is best depends on the model. Unigram models take the highest sum of
+scores. Models built from merges (BPE) have one valid last piece at each
+position: the one that merging would leave next to the piece before it. This
+can be told from the two pieces alone, so the search gives the same ids as
+merging does.
 
 Text is taken as it is, with a leading space added as these models expect.
 Characters without a piece become the pieces of their UTF-8 bytes, and so does
@@ -27,6 +32,9 @@ SPACE = "▁"  # stands for a space in pieces
 UNKNOWN_PENALTY = 10.0  # below the lowest score of any piece
 BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))  # odd multipliers of two rolling hashes
 STRETCH = 4096  # positions whose substrings are looked up at once
+REMEMBERED = 1 << 21  # pairs of pieces
+NEVER = 1 << 40  # a rank below all others
+NOTHING = np.iinfo(np.int32).min  # before the beginning of a word
 KEPT_WORDS = 400_000  # words whose ids a task remembers before it starts anew
 
 
@@ -47,7 +55,7 @@ def codes_of(words: list[str]) -> np.ndarray:
 class PieceTable:
     """The pieces of a model file: their hashes by length, scores, and bytes for decoding."""
 
-    def __init__(self, model_file: str):
+    def __init__(self, model_file: str, merged: bool = True):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -64,55 +72,138 @@ class PieceTable:
             self.raw.append(b"" if special else text.encode())
             if not special:
                 usable[len(text)].append((text, i, model.get_score(i)))
-        self.unknown_score = min(x[2] for found in usable.values() for x in found) - UNKNOWN_PENALTY
-        self.longest, self.by_length = max(usable), {}
+        self.merged, self.longest, self.by_length = merged, max(usable), {}
+        self.score = np.full(len(self.raw), -np.inf)
+        self.hashes, self.powers = np.zeros((2, len(self.raw)), np.uint64), np.ones((2, len(self.raw)), np.uint64)
         for length, found in usable.items():
-            codes = codes_of([x[0] for x in found])
-            first, second = (rolling(codes, b)[:, -1] for b in BASES)
-            order = np.argsort(first)
-            self.by_length[length] = (first[order], second[order], np.array([x[1] for x in found])[order], np.array([x[2] for x in found])[order])
+            ids = np.array([x[1] for x in found])
+            self.score[ids] = [x[2] for x in found]
+            for k, base in enumerate(BASES):
+                self.hashes[k, ids] = rolling(codes_of([x[0] for x in found]), base)[:, -1]
+                self.powers[k, ids] = np.power(base, np.uint64(length), dtype=np.uint64)
+            ids = ids[np.argsort(self.hashes[0, ids])]
+            self.by_length[length] = (self.hashes[0, ids], self.hashes[1, ids], ids)
+        self.unknown_score = self.score[np.isfinite(self.score)].min() - UNKNOWN_PENALTY
+        self.met = self.apart = None  # made where they are used
+        if merged:
+            self.by_hash = np.argsort(self.hashes[0])
+            self.sorted_hashes = self.hashes[0, self.by_hash]
+            self.rank = np.empty(len(self.raw), np.int64)
+            self.rank[np.argsort(-self.score, kind="stable")] = np.arange(len(self.raw))
+            self.learn_merges({text: i for found in usable.values() for text, i, _ in found})
+
+    def ranks_of_unions(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the piece that each pair of pieces would merge into, or ``NEVER``."""
+        first, second = (h[left] * power[right] + h[right] for h, power in zip(self.hashes, self.powers))
+        place = np.minimum(np.searchsorted(self.sorted_hashes, first), len(self.by_hash) - 1)
+        found = self.by_hash[place]
+        return np.where((self.sorted_hashes[place] == first) & (self.hashes[1][found] == second), self.rank[found], NEVER)
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the text of each pair of pieces ends with just these two.
+
+        Takes the merges inside both pieces back, latest first. Had the parts
+        that then touch each other merged before the merge just taken back,
+        the pair would never have come about. Of equal ranks, the left merges first.
+        """
+        good, rows = np.ones(len(left), bool), np.arange(len(left))
+        limit = np.full(len(left), 2 * NEVER)
+        while len(rows):
+            fine = 2 * self.ranks_of_unions(left, right) >= limit
+            good[rows[~fine]] = False
+            rank_left, rank_right = self.inner_rank[left], self.inner_rank[right]
+            on = fine & ((rank_left >= 0) | (rank_right >= 0))
+            rows, left, right, rank_left, rank_right = (x[on] for x in (rows, left, right, rank_left, rank_right))
+            undo_left = rank_left > rank_right
+            limit = np.where(undo_left, 2 * rank_left, 2 * rank_right + 1)
+            left, right = np.where(undo_left, self.tail[left], left), np.where(undo_left, right, self.head[right])
+        return good
+
+    def stable(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``stay_apart``, remembering the pairs met last: each has one place, which a later pair may take."""
+        if self.met is None:
+            self.met, self.apart = np.full(REMEMBERED, -1, np.int64), np.zeros(REMEMBERED, bool)
+        pair = left.astype(np.int64) * len(self.raw) + right
+        place = (pair * 0x9E3779B1 >> 15) & (REMEMBERED - 1)
+        new = np.flatnonzero(self.met[place] != pair)
+        out = self.apart[place]
+        if len(new):
+            some, back = np.unique(pair[new], return_inverse=True)
+            out[new] = self.stay_apart(some // len(self.raw), some % len(self.raw))[back]
+            self.met[place[new]], self.apart[place[new]] = pair[new], out[new]
+        return out
+
+    def learn_merges(self, pieces: dict[str, int]) -> None:
+        """For each piece, the two parts that merge into it last."""
+        self.head, self.tail = np.arange(len(self.raw)), np.arange(len(self.raw))
+        self.inner_rank = np.full(len(self.raw), -1)
+        for text, i in pieces.items():
+            parts = list(text)
+            while len(parts) > 2:
+                ranks = [self.rank[pieces[x + y]] if x + y in pieces else NEVER for x, y in zip(parts, parts[1:])]
+                k = ranks.index(min(ranks))
+                parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            if len(parts) == 2 and parts[0] in pieces and parts[1] in pieces:
+                self.head[i], self.tail[i], self.inner_rank[i] = pieces[parts[0]], pieces[parts[1]], self.rank[i]
 
     def search(self, words: list[str]) -> list[list[int]]:
         """Ids of the best segmentation of each word; all words have the same length."""
         codes, n, size, top = codes_of(words), len(words), len(words[0]), self.longest
-        hashes = [rolling(codes, b) for b in BASES]
+        hashes, every = [rolling(codes, b) for b in BASES], np.arange(n)
         best = np.full((n, size + 1 + top), -np.inf)  # shifted by ``top``, so that every position has as many before it
         best[:, top] = 0
-        steps, chosen = np.zeros((n, size + 1), np.int32), np.zeros((n, size + 1), np.int32)
+        steps, chosen = np.ones((n, size + 1), np.int32), np.full((n, size + 1), -1, np.int32)
         for begin in range(1, size + 1, STRETCH):
             end = min(size + 1, begin + STRETCH)
             # Column k is for pieces of length top - k, so that the longest comes first among equals.
-            scores = np.full((n, end - begin, top), -np.inf)
-            ids = np.full((n, end - begin, top), -1, np.int32)
-            scores[:, :, top - 1] = self.unknown_score
-            for length, (first, second, piece_ids, piece_scores) in self.by_length.items():
+            ids = np.full((end - begin, top, n), -1, np.int32)
+            for length, (first, second, piece_ids) in self.by_length.items():
                 at = max(begin, length)
                 if at >= end:
                     continue
-                part, check = (h[:, at:end] - h[:, at - length : end - length] * np.power(b, np.uint64(length), dtype=np.uint64) for h, b in zip(hashes, BASES))
+                part, check = ((h[:, at:end] - h[:, at - length : end - length] * np.power(b, np.uint64(length), dtype=np.uint64)).T for h, b in zip(hashes, BASES))
                 place = np.minimum(np.searchsorted(first, part), len(first) - 1)
-                rows, columns = np.nonzero((first[place] == part) & (second[place] == check))
-                hit = place[rows, columns]
-                scores[rows, columns + at - begin, top - length] = piece_scores[hit]
-                ids[rows, columns + at - begin, top - length] = piece_ids[hit]
-            every = np.arange(n)
+                ids[at - begin :, top - length] = np.where((first[place] == part) & (second[place] == check), piece_ids[place], -1)
+            lengths = [np.flatnonzero(x) for x in (ids >= 0).any(axis=2)]
             for i in range(begin, end):
-                ways = best[:, i : i + top] + scores[:, i - begin]
-                k = ways.argmax(axis=1)
-                best[:, i + top] = ways[every, k]
-                steps[:, i], chosen[:, i] = top - k, ids[every, i - begin, k]
-        return [self.walk(word, steps[r], chosen[r]) for r, word in enumerate(words)]
-
-    def walk(self, word: str, steps: np.ndarray, chosen: np.ndarray) -> list[int]:
-        """Follow the stored steps back from the end of a word."""
-        out, i = [], len(word)
-        while i > 0:
-            if chosen[i] >= 0:
-                out.append(int(chosen[i]))
-            else:
-                out += [self.byte_ids[b] for b in reversed(word[i - 1].replace(HELD, SPACE).encode("utf-8", "replace"))]
-            i -= int(steps[i])
-        return out[::-1]
+                if self.merged:
+                    open_rows = every
+                    for k in lengths[i - begin]:
+                        rows = open_rows[ids[i - begin, k, open_rows] >= 0]
+                        if not len(rows):
+                            continue
+                        piece, before = ids[i - begin, k, rows], chosen[rows, i - top + k]
+                        alone = before < 0  # at the beginning, or after a character without a piece
+                        if k == top - 1:  # one last piece is valid, so here it is the single character
+                            alone[:] = True
+                        else:
+                            alone[~alone] = self.stable(before[~alone], piece[~alone])
+                        chosen[rows[alone], i], steps[rows[alone], i] = piece[alone], top - k
+                        open_rows = open_rows[chosen[open_rows, i] < 0]
+                else:
+                    here = ids[i - begin].T
+                    ways = best[:, i : i + top] + np.where(here >= 0, self.score[here], -np.inf)
+                    ways[:, -1] = np.where(here[:, -1] >= 0, ways[:, -1], best[:, i + top - 1] + self.unknown_score)
+                    k = ways.argmax(axis=1)
+                    best[:, i + top], steps[:, i], chosen[:, i] = ways[every, k], top - k, here[every, k]
+        return self.walk(words, steps, chosen)
+
+    def walk(self, words: list[str], steps: np.ndarray, chosen: np.ndarray) -> list[list[int]]:
+        """Follow the stored steps back from the end of every word."""
+        at, every, path = np.full(len(words), len(words[0])), np.arange(len(words)), []
+        while at.any():
+            path.append(np.where(at > 0, chosen[every, at], NOTHING))
+            missing = np.flatnonzero((path[-1] == -1) & (at > 0))
+            for r in missing:  # stands for the character, to be written as bytes
+                path[-1][r] = -2 - ord(words[r][at[r] - 1])
+            at = np.maximum(0, at - steps[every, at])
+        table = np.stack(path[::-1], axis=1)
+        flat, counts = table[table != NOTHING].tolist(), (table != NOTHING).sum(axis=1)
+        ends = np.cumsum(counts)
+        out = [flat[a:b] for a, b in zip((ends - counts).tolist(), ends.tolist())]
+        for r in np.flatnonzero(((table < 0) & (table != NOTHING)).any(axis=1)):
+            out[r] = [x for i in out[r] for x in ([i] if i >= 0 else [self.byte_ids[b] for b in chr(-2 - i).replace(HELD, SPACE).encode("utf-8", "replace")])]
+        return out
 
     def encode(self, texts: Iterator[str | None], known: dict[str, list[int]]) -> list[np.ndarray]:
         """Ids of each text; ``known`` keeps the ids of words from call to call."""
@@ -142,13 +233,14 @@ class PieceTable:
 HELD = "\U0010ffff"  # holds the place of SPACE in a text; no piece has this character
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, merged: bool = True) -> DataFrame:
     """``doc_id``, the ``ids`` of the whole text, ``n_ids``, and whether decoding them gives back the text (``exact``).
 
-    ``model_file`` is read once, by the driver. Null and empty texts have no
+    ``model_file`` is read once, by the driver; ``merged`` tells a BPE model
+    from a unigram model. Null and empty texts have no
     ids. Rows and ids may repeat; other columns are ignored.
     """
-    table = PieceTable(model_file)
+    table = PieceTable(model_file, merged)
 
     @F.pandas_udf("struct<ids:array<int>,exact:boolean>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -16,6 +16,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates derive from. Set it per project: equal keys give equal surrogates."""
+    return spark.conf.get("spark.thermoloop.surrogateKey", "thermoloop")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document, with its fingerprint in hex."""
     found = near_duplicates.near_duplicate_components(read_corpus(spark, tables_dir, "documents"))
@@ -28,9 +33,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with surrogates for personal data, keyed by the setting ``spark.thermoloop.surrogateKey``."""
-    key = spark.conf.get("spark.thermoloop.surrogateKey", "thermoloop")
-    return surrogates.replace_personal_data(read_corpus(spark, tables_dir, "documents"), key)
+    """All documents with surrogates for personal data."""
+    return surrogates.replace_personal_data(read_corpus(spark, tables_dir, "documents"), surrogate_key(spark))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

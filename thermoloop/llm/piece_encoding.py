@@ -35,7 +35,7 @@ STRETCH = 4096  # positions whose substrings are looked up at once
 REMEMBERED = 1 << 21  # pairs of pieces
 NEVER = 1 << 40  # a rank below all others
 NOTHING = np.iinfo(np.int32).min  # before the beginning of a word
-KEPT_WORDS = 400_000  # words whose ids a task remembers before it starts anew
+KEPT_WORDS = 800_000  # words whose ids a task remembers before it starts anew
 
 
 def rolling(codes: np.ndarray, base: np.uint64) -> np.ndarray:
@@ -146,8 +146,8 @@ class PieceTable:
             if len(parts) == 2 and parts[0] in pieces and parts[1] in pieces:
                 self.head[i], self.tail[i], self.inner_rank[i] = pieces[parts[0]], pieces[parts[1]], self.rank[i]
 
-    def search(self, words: list[str]) -> list[list[int]]:
-        """Ids of the best segmentation of each word; all words have the same length."""
+    def search(self, words: list[str]) -> list[bytes]:
+        """Ids (32 bits each) of the best segmentation of each word; all words have the same length."""
         codes, n, size, top = codes_of(words), len(words), len(words[0]), self.longest
         hashes, every = [rolling(codes, b) for b in BASES], np.arange(n)
         best = np.full((n, size + 1 + top), -np.inf)  # shifted by ``top``, so that every position has as many before it
@@ -188,7 +188,7 @@ class PieceTable:
                     best[:, i + top], steps[:, i], chosen[:, i] = ways[every, k], top - k, here[every, k]
         return self.walk(words, steps, chosen)
 
-    def walk(self, words: list[str], steps: np.ndarray, chosen: np.ndarray) -> list[list[int]]:
+    def walk(self, words: list[str], steps: np.ndarray, chosen: np.ndarray) -> list[bytes]:
         """Follow the stored steps back from the end of every word."""
         at, every, path = np.full(len(words), len(words[0])), np.arange(len(words)), []
         while at.any():
@@ -198,14 +198,15 @@ class PieceTable:
                 path[-1][r] = -2 - ord(words[r][at[r] - 1])
             at = np.maximum(0, at - steps[every, at])
         table = np.stack(path[::-1], axis=1)
-        flat, counts = table[table != NOTHING].tolist(), (table != NOTHING).sum(axis=1)
-        ends = np.cumsum(counts)
-        out = [flat[a:b] for a, b in zip((ends - counts).tolist(), ends.tolist())]
+        flat, counts = table[table != NOTHING].astype("<i4").tobytes(), (table != NOTHING).sum(axis=1)
+        ends = 4 * np.cumsum(counts)
+        out = [flat[a:b] for a, b in zip((ends - 4 * counts).tolist(), ends.tolist())]
         for r in np.flatnonzero(((table < 0) & (table != NOTHING)).any(axis=1)):
-            out[r] = [x for i in out[r] for x in ([i] if i >= 0 else [self.byte_ids[b] for b in chr(-2 - i).replace(HELD, SPACE).encode("utf-8", "replace")])]
+            ids = [[i] if i >= 0 else [self.byte_ids[b] for b in chr(-2 - i).replace(HELD, SPACE).encode("utf-8", "replace")] for i in table[r].tolist() if i != NOTHING]
+            out[r] = np.array([x for some in ids for x in some], "<i4").tobytes()
         return out
 
-    def encode(self, texts: Iterator[str | None], known: dict[str, list[int]]) -> list[np.ndarray]:
+    def encode(self, texts: Iterator[str | None], known: dict[str, bytes]) -> list[np.ndarray]:
         """Ids of each text; ``known`` keeps the ids of words from call to call."""
         split = [re.findall(" +[^ ]*", " " + t.replace(SPACE, HELD)) if t else [] for t in texts]
         if len(known) > KEPT_WORDS:
@@ -217,13 +218,7 @@ class PieceTable:
             block = max(1, 200_000 // (min(size, STRETCH) * self.longest))
             for k in range(0, len(words), block):
                 known.update(zip(words[k : k + block], self.search(words[k : k + block])))
-        out = []
-        for words in split:
-            ids: list[int] = []
-            for w in words:
-                ids += known[w]
-            out.append(np.array(ids, np.int32))
-        return out
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, ids) -> str:
         """The text that ``encode`` turned into ``ids``."""
@@ -244,7 +239,7 @@ def encode_pieces(docs: DataFrame, model_file: str, merged: bool = True) -> Data
 
     @F.pandas_udf("struct<ids:array<int>,exact:boolean>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         for texts in batches:
             ids = table.encode(texts, known)
             exact = [table.decode(x.tolist()) == (t or "") for x, t in zip(ids, texts)]

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoloop.llm import near_duplicates, piece_encoding, quality_classifier, source_mix, surrogates
+from thermoloop.llm import near_duplicates, piece_encoding, quality_classifier, quality_rules, source_mix, surrogates, token_files
 from thermoloop.llm.common import read_corpus
+from thermoloop.session import new_work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -45,3 +46,16 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, with the 32k model in the folder that TOKENIZER_DIR names."""
     return piece_encoding.encode_pieces(read_corpus(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the byte-level BPE ids of all documents to compact files and read each document back."""
+    path = new_work_dir(spark, "token-files")
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as vocabulary:
+        token_files.write_token_files(read_corpus(spark, tables_dir, "documents"), vocabulary.read(), path, end_id=2)
+    return token_files.read_token_files(spark, path)
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it, with cutoffs safe for each language."""
+    return quality_rules.apply_rules(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "labels"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoloop.llm import near_duplicates, piece_encoding, quality_classifier, quality_rules, source_mix, surrogates, token_files
+from thermoloop.llm import near_duplicates, piece_encoding, quality_classifier, quality_rules, source_mix, surrogates, text_search, token_files
 from thermoloop.llm.common import read_corpus
 from thermoloop.session import new_work_dir
 
@@ -59,3 +59,9 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it, with cutoffs safe for each language."""
     return quality_rules.apply_rules(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents by BM25 for every hundredth document, which itself is among them."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    return text_search.search(docs, docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"))

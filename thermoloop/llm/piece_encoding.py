@@ -35,7 +35,7 @@ STRETCH = 4096  # positions whose substrings are looked up at once
 REMEMBERED = 1 << 21  # pairs of pieces
 NEVER = 1 << 40  # a rank below all others
 NOTHING = np.iinfo(np.int32).min  # before the beginning of a word
-KEPT_WORDS = 800_000  # words whose ids a task remembers before it starts anew
+KEPT_WORDS = 500_000  # words whose ids a task remembers before it starts anew
 
 
 def rolling(codes: np.ndarray, base: np.uint64) -> np.ndarray:
@@ -240,7 +240,7 @@ def encode_pieces(docs: DataFrame, model_file: str, merged: bool = True) -> Data
     @F.pandas_udf("struct<ids:array<int>,exact:boolean>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}
-        for texts in batches:
+        for texts in (batch.iloc[k : k + 500] for batch in batches for k in range(0, len(batch), 500)):
             ids = table.encode(texts, known)
             exact = [table.decode(x.tolist()) == (t or "") for x, t in zip(ids, texts)]
             yield pd.DataFrame({"ids": ids, "exact": exact})

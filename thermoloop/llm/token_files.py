@@ -30,7 +30,7 @@ PACKINGS = [(1, 64), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7
 COUNTS = np.array([n for n, _ in PACKINGS])
 BLOCK = 8192  # ids
 SEGMENT = 1 << 21  # ids after which a segment is closed
-KEPT_WORDS = 800_000  # words whose ids a task remembers before it starts anew
+KEPT_WORDS = 500_000  # words whose ids a task remembers before it starts anew
 
 SEGMENT_COLUMNS = "part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, words binary, offsets array<int>"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermoloop.schemas import REV_BASE, SCORE_TICK_OFFSET_S, WINDOW_S
 
 # Text that is a whole number: an optional minus sign and ASCII digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

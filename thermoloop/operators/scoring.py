@@ -234,19 +234,21 @@ def run_score(runs: DataFrame, readings: DataFrame, pick: str = "last") -> DataF
     return scored(d, readings, pick=pick).select(*SCORE_COLUMNS[:-1], F.col("computed_score").alias("score"))
 
 
-def _terms(runs: DataFrame, readings: DataFrame) -> DataFrame:
+def _terms(runs: DataFrame, readings: DataFrame, sensor: str) -> DataFrame:
+    """Score terms that depend on one sensor only; readings of others are not read."""
+    readings = readings.where(F.col("sensor_id") == sensor)
     d = distinct_runs(runs).select(*RUN_KEY, "set_temp")
     return with_terms(d, score_terms(d, readings))
 
 
 def boiler_starts(runs: DataFrame, readings: DataFrame) -> DataFrame:
     """Number of off-to-on transitions in each run's window, 0 when none."""
-    return _terms(runs, readings).select(*RUN_KEY, "starts")
+    return _terms(runs, readings, BOILER_SENSOR).select(*RUN_KEY, "starts")
 
 
 def boiler_overflow(runs: DataFrame, readings: DataFrame) -> DataFrame:
     """Transitions straight out of overflow into on, and the flat overflow cost."""
-    return _terms(runs, readings).select(
+    return _terms(runs, readings, BOILER_SENSOR).select(
         *RUN_KEY,
         "overflows",
         F.when(F.col("overflows") > 0, F.lit(OVERFLOW_COST)).otherwise(F.lit(0)).cast("long").alias("overflow_cost"),
@@ -255,17 +257,17 @@ def boiler_overflow(runs: DataFrame, readings: DataFrame) -> DataFrame:
 
 def boiler_on_time(runs: DataFrame, readings: DataFrame) -> DataFrame:
     """Seconds the boiler was on: the number of on readings in the window."""
-    return _terms(runs, readings).select(*RUN_KEY, "on_time")
+    return _terms(runs, readings, BOILER_SENSOR).select(*RUN_KEY, "on_time")
 
 
 def peak_temperature(runs: DataFrame, readings: DataFrame) -> DataFrame:
     """Highest temperature in each run's window, null when there is none."""
-    return _terms(runs, readings).select(*RUN_KEY, "peak")
+    return _terms(runs, readings, TEMPERATURE_SENSOR).select(*RUN_KEY, "peak")
 
 
 def time_to_target(runs: DataFrame, readings: DataFrame, pick: str = "last") -> DataFrame:
     """Offset of the last (or first) reading at or above target, 4200 when never reached."""
-    return _terms(runs, readings).select(*RUN_KEY, time_to_target_col(pick).alias("time_to_target"))
+    return _terms(runs, readings, TEMPERATURE_SENSOR).select(*RUN_KEY, time_to_target_col(pick).alias("time_to_target"))
 
 
 def target_hits(runs: DataFrame, readings: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from thermoloop.operators import clustering as K
 from thermoloop.plans.scoring_jobs import as_utc
 from thermoloop.schemas import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, PLAN_CATALOG
 from thermoloop.session import checkpoint
-from thermoloop.sources.tables import fresh_path, replace_partitions, write_snapshot
+from thermoloop.sources.tables import balanced, fresh_path, replace_partitions, write_snapshot
 
 CATALOG_PARTITION = "version_month"
 
@@ -34,7 +34,7 @@ def _with_day(df: DataFrame) -> DataFrame:
 
 def create_catalog_store(spark: SparkSession, catalog: DataFrame, store_path: str) -> DataFrame:
     """Write an existing catalog (all versions) into a new store at ``store_path``."""
-    write_snapshot(_with_day(catalog).repartition(CATALOG_PARTITION), store_path, [CATALOG_PARTITION])
+    write_snapshot(balanced(_with_day(catalog), [CATALOG_PARTITION]), store_path, [CATALOG_PARTITION])
     return read_catalog_store(spark, store_path)
 
 

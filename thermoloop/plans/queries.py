@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoloop.operators import condition_checks
 from thermoloop.operators import catalog as C
 from thermoloop.operators import clustering as K
 from thermoloop.operators import reports as R
@@ -451,3 +452,13 @@ def incremental_scoring(spark: SparkSession, d: str) -> DataFrame:
     return run_incremental_scoring(
         spark, f"{d.rstrip('/')}/heating_runs*.parquet", _readings(spark, d), new_work_dir(spark, "incremental_scoring"), AS_OF
     )
+
+
+def cluster_drift(spark: SparkSession, d: str) -> DataFrame:
+    """How far each cluster centre moved between a device's catalog versions."""
+    return condition_checks.cluster_drift(_t(spark, d, "plan_catalog"))
+
+
+def run_outside_temp(spark: SparkSession, d: str) -> DataFrame:
+    """Stored outside temperature at the start of each run, against the run's own condition."""
+    return condition_checks.run_outside_temp(_t(spark, d, "heating_runs"), _t(spark, d, "devices"), _t(spark, d, "outdoor_temps"))

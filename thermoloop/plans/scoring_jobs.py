@@ -18,7 +18,7 @@ from thermoloop.operators.scoring import scored, window_bounds
 from thermoloop.operators.windows import distinct_runs
 from thermoloop.operators.work_queue import QUEUE_COLUMNS, RUNNING, claim_runs, due_runs
 from thermoloop.schemas import HEATING_RUNS, RUN_KEY, SCORE_QUEUE
-from thermoloop.sources.tables import fresh_path, replace_partitions, write_snapshot
+from thermoloop.sources.tables import balanced, fresh_path, replace_partitions, write_snapshot
 
 RUN_COLUMNS = [f.name for f in HEATING_RUNS.fields]
 SCORED = "scored"
@@ -131,7 +131,7 @@ RUNS_STORE_SCHEMA = T.StructType([*HEATING_RUNS.fields, T.StructField(RUNS_PARTI
 
 def create_runs_store(spark: SparkSession, runs: DataFrame, store_path: str) -> None:
     """Write runs into a new store partitioned by start day."""
-    write_snapshot(runs.withColumn(RUNS_PARTITION, utc_day("start_ts")).repartition(RUNS_PARTITION), store_path, [RUNS_PARTITION])
+    write_snapshot(balanced(runs.withColumn(RUNS_PARTITION, utc_day("start_ts")), [RUNS_PARTITION]), store_path, [RUNS_PARTITION])
 
 
 def read_runs_store(spark: SparkSession, store_path: str) -> DataFrame:

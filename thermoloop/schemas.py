@@ -114,6 +114,8 @@ KV_CELLS = T.StructType(
     ]
 )
 
+DEVICES = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("city_id", T.LongType())])
+
 TABLES = {
     "sensor_readings": SENSOR_READINGS,
     "heating_runs": HEATING_RUNS,
@@ -122,4 +124,5 @@ TABLES = {
     "weather_docs": WEATHER_DOCS,
     "outdoor_temps": OUTDOOR_TEMPS,
     "kv_cells": KV_CELLS,
+    "devices": DEVICES,
 }

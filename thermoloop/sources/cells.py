@@ -24,9 +24,11 @@ from thermoloop.functions import epoch_s, from_rev, rev_text, strict_int
 from thermoloop.schemas import RUN_KEY
 
 # Row key shapes of the legacy tables.
-RUN_ROW_KEY = r"^[0-9a-f]{8}_[0-9]{10}_[0-9a-f]{8}_[0-9]{10}_[0-9]{7}$"
-READING_ROW_KEY = r"^[0-9a-f]{8}_[^_]{8}_[0-9]{10}_[0-9]{7}$"
-SCENARIO_ROW_KEY = r"^[0-9a-f]{8}_[0-9]{10}_[0-9]{7}$"
+RUN_ROW_KEY = r"^[0-9a-f]{8}_[0-9]{10}_[0-9a-f]{8}_[0-9]{10}_[0-9]{7}\z"
+READING_ROW_KEY = r"^[0-9a-f]{8}_[^_]{8}_[0-9]{10}_[0-9]{7}\z"
+SCENARIO_ROW_KEY = r"^[0-9a-f]{8}_[0-9]{10}_[0-9]{7}\z"
+
+MAX_EPOCH = 253402300799  # the last second of the year 9999
 
 # Qualifiers of the legacy tables, with the typed column each one fills.
 RUN_QUALIFIERS = {"settemp": ("set_temp", "int"), "outtempdif": ("out_temp_diff", "int"), "tempdif": ("temp_diff", "int"), "score": ("score", "long")}
@@ -54,11 +56,18 @@ def _pivot(latest: DataFrame, text_qualifiers: list[str]) -> DataFrame:
     )
 
 
+def typed_value(text: str, qualifier: str, type_name: str) -> F.Column:
+    """The whole number in ``text``, null if it is none or, for creation times, no time up to the year 9999."""
+    number = strict_int(text, type_name)
+    return F.when(number.between(0, MAX_EPOCH), number) if qualifier == "iepoch" else number
+
+
 def _rejects(latest: DataFrame, key_pattern: str, numeric: dict[str, tuple[str, str]]) -> DataFrame:
     bad_key = ~F.col("row_key").rlike(key_pattern)
     bad_number = F.lit(False)
     for q, (_, type_name) in numeric.items():
-        bad_number = bad_number | ((F.col("qualifier") == q) & strict_int("value", type_name).isNull())
+        number = typed_value("value", q, type_name)
+        bad_number = bad_number | ((F.col("qualifier") == q) & number.isNull())
     return latest.where(bad_key | bad_number).select(
         "row_key", "qualifier", "value", F.when(bad_key, F.lit("invalid_row_key")).otherwise(F.lit("not_a_number")).alias("reason")
     )
@@ -106,7 +115,7 @@ def import_catalog_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
         strict_int("score", "long").alias("score"),
         strict_int("outtempdif", "int").alias("out_temp_diff"),
         strict_int("tempdif", "int").alias("temp_diff"),
-        F.timestamp_seconds(strict_int("iepoch", "long")).alias("created_ts"),
+        F.timestamp_seconds(typed_value("iepoch", "iepoch", "long")).alias("created_ts"),
         F.array(*[F.col(q) for q in STEP_QUALIFIERS]).alias("steps"),
     )
     return typed, _rejects(latest, SCENARIO_ROW_KEY, SCENARIO_QUALIFIERS)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoloop.functions import epoch_s, hour_bucket, utc_day
+from thermoloop.functions import hour_bucket, utc_day
 from thermoloop.schemas import READING_KEY, SENSOR_READINGS
 from thermoloop.sources.tables import write_snapshot
 
@@ -28,7 +28,6 @@ from thermoloop.sources.tables import write_snapshot
 # day/shard folder holds about ROWS_PER_FOLDER readings (a few hundred MB of
 # Parquet), and is recorded in the store for later merges.
 ROWS_PER_FOLDER = 20_000_000
-MAX_SHARDS = 4096
 STORE_SHARDS = 4  # for a store created by a stream, whose size is unknown up front
 SHARDS_META = "_shards"
 STORE_PARTITIONS = ["day", "shard"]
@@ -75,16 +74,11 @@ def sensor_range_scan(
 def choose_shards(readings: DataFrame, rows_per_folder: int = ROWS_PER_FOLDER) -> int:
     """Shard count so that a day/shard folder holds about ``rows_per_folder`` readings.
 
-    One aggregate over the timestamps (count, first and last day); the
-    result is a single number.
+    Sized from the day with most readings, so stray timestamps and quiet days
+    change nothing; the result is a single number.
     """
-    row = readings.agg(
-        F.count("*").alias("n"), F.min(epoch_s("ts")).alias("lo"), F.max(epoch_s("ts")).alias("hi")
-    ).first()
-    if row is None or not row["n"]:
-        return 1
-    days = max(1, row["hi"] // 86400 - row["lo"] // 86400 + 1)
-    return int(min(MAX_SHARDS, max(1, math.ceil(row["n"] / days / rows_per_folder))))
+    fullest = readings.groupBy(utc_day("ts").alias("day")).count().agg(F.max("count")).first()[0]
+    return max(1, math.ceil((fullest or 0) / rows_per_folder))
 
 
 def store_shard_count(spark: SparkSession, store_path: str) -> int | None:
@@ -175,7 +169,7 @@ def merge_into_store(
     from thermoloop.streaming.store import merge_partitions
 
     recorded = store_shard_count(spark, store_path)
-    n = recorded or shards
+    n = recorded or max(shards, choose_shards(batch))
     rows = with_store_partitions(batch.select(*READING_KEY, "value", "loaded_ts"), n)
     merge_partitions(spark, rows, store_path, stage_path, STORE_PARTITIONS, keyed_store_rows)
     if recorded is None:

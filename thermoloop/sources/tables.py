@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermoloop.schemas import TABLES
 
@@ -40,6 +41,11 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
+def balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` dealt for a partitioned write: few files a partition, but large partitions over several tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions present in ``df`` in a partitioned store; other partitions stay.
 
@@ -48,8 +54,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     (materialised) first, never a lazy plan over the partitions it replaces.
     """
     (
-        df.repartition(*partition_by)
-        .sortWithinPartitions(*partition_by)
+        balanced(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

@@ -20,18 +20,24 @@ from thermoloop.sources.tables import write_snapshot
 # Fields read from a weather document; other fields are ignored.
 DOC_SCHEMA = "dt bigint, id bigint, main struct<temp double>"
 KELVIN_OFFSET = 273.15
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+TIME_RANGE = (-62135596800, 253402300799)  # epoch seconds of the years 1 to 9999
+MAX_KELVIN = 1e7  # fits the stored integer; anything near it is no temperature
 TEMP_COLUMNS = [f.name for f in OUTDOOR_TEMPS.fields]
 
 
 def parse_weather_docs(docs: DataFrame) -> DataFrame:
     """Every document with its parsed fields and a reject ``reason`` (null when accepted)."""
     body = F.trim(F.col("body"))
-    parsed = F.from_json(body, DOC_SCHEMA)
+    parsed = F.from_json(body, DOC_SCHEMA, STRICT_JSON)
+    # As the only element of an array, so that nothing may follow the object.
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    dt, kelvin = F.col("_j.dt"), F.col("_j.main.temp")
     reason = (
         F.when(F.col("body").isNull() | (body == ""), F.lit("empty"))
-        .when(F.json_object_keys(body).isNull(), F.lit("not_a_json_object"))
-        .when(F.col("_j.dt").isNull(), F.lit("missing_or_bad_dt"))
-        .when(F.col("_j.main.temp").isNull(), F.lit("missing_or_bad_temp"))
+        .when((F.size(alone) != 1) | F.get(alone, F.lit(0)).isNull() | alone.isNull(), F.lit("not_a_json_object"))
+        .when(dt.isNull() | ~dt.between(*TIME_RANGE), F.lit("missing_or_bad_dt"))
+        .when(kelvin.isNull() | F.isnan(kelvin) | (F.abs(kelvin) > MAX_KELVIN), F.lit("missing_or_bad_temp"))
     )
     return docs.select("ingest_seq", parsed.alias("_j"), "body").select(
         "ingest_seq",

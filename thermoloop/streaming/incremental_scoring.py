@@ -46,12 +46,47 @@ def due_tick(start_ts: str = "start_ts", loaded_ts: str = "loaded_ts") -> F.Colu
     return F.timestamp_seconds(next_score_tick(F.greatest(epoch_s(start_ts) + WINDOW_S, epoch_s(loaded_ts))))
 
 
-def _previous_waiting(spark: SparkSession, waiting_path: str, batch_id: int) -> DataFrame | None:
-    if not store_exists(spark, waiting_path):
+def _last_waiting(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The waiting runs left by the last batch (before batch ``before``), none if it left none.
+
+    Every batch is recorded in ``batches``, since one that leaves no run
+    waiting writes no rows to ``waiting``.
+    """
+    if not store_exists(spark, f"{out}/batches"):
+        return None
+    batches = spark.read.schema("done boolean, batch_id bigint").parquet(f"{out}/batches")
+    last = batches.where(F.lit(True) if before is None else F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    if last is None or not store_exists(spark, f"{out}/waiting"):
         return None
-    w = spark.read.schema(WAITING_SCHEMA).parquet(waiting_path).where(F.col("batch_id") < batch_id)
-    last = w.agg(F.max("batch_id")).first()[0]
-    return None if last is None else w.where(F.col("batch_id") == last).select(*WAITING_COLUMNS)
+    waiting = spark.read.schema(WAITING_SCHEMA).parquet(f"{out}/waiting")
+    return waiting.where(F.col("batch_id") == last).select(*WAITING_COLUMNS)
+
+
+def _store_results(due: DataFrame, readings: DataFrame, results_path: str, batch_id: int) -> None:
+    """Score ``due`` runs, each from the readings landed by its tick, as the results of one batch."""
+    results = scored(due, readings, cutoff_col="tick_ts", bounds=window_bounds(due)).select(
+        *RUN_KEY, F.col("tick_ts").alias("scored_at"), F.col("computed_score").alias("score")
+    )
+    dated = results.withColumn("start_day", utc_day("start_ts")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    replace_partitions(dated, results_path, ["start_day", "batch_id"])
+
+
+def score_waiting(spark: SparkSession, readings: DataFrame, out_dir: str, now: dt.datetime) -> None:
+    """Score the waiting runs that are due by ``now`` without a new upload.
+
+    To be run while the stream is idle, for instance every hour. The results
+    belong to a batch numbered below all uploads, so the next upload finds
+    these runs scored; running it again for the same ``now`` replaces them.
+    """
+    out, now = out_dir.rstrip("/"), as_utc(now)
+    waiting = _last_waiting(spark, out)
+    if waiting is None:
+        return
+    own_batch = -1 - int(now.timestamp())
+    if store_exists(spark, f"{out}/results"):
+        done = spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/results").where(F.col("batch_id") != own_batch)
+        waiting = waiting.join(done.select(*RUN_KEY), RUN_KEY, "left_anti")
+    _store_results(checkpoint(waiting.where(F.col("tick_ts") <= F.lit(now))), readings, f"{out}/results", own_batch)
 
 
 def score_batch(
@@ -65,7 +100,7 @@ def score_batch(
         .dropDuplicates(RUN_KEY)
         .select(*RUN_KEY, "set_temp", due_tick().alias("tick_ts"))
     )
-    prev = _previous_waiting(spark, waiting_path, batch_id)
+    prev = _last_waiting(spark, out, batch_id)
     candidates = new if prev is None else prev.unionByName(new)
     candidates = candidates.groupBy(*RUN_KEY).agg(F.first("set_temp").alias("set_temp"), F.min("tick_ts").alias("tick_ts"))
     if store_exists(spark, results_path):
@@ -80,15 +115,9 @@ def score_batch(
     candidates = checkpoint(candidates)
 
     due = candidates.where(F.col("tick_ts") <= F.lit(now))
-    results = scored(due, readings, cutoff_col="tick_ts", bounds=window_bounds(due)).select(
-        *RUN_KEY, F.col("tick_ts").alias("scored_at"), F.col("computed_score").alias("score")
-    )
-    replace_partitions(
-        results.withColumn("start_day", utc_day("start_ts")).withColumn("batch_id", F.lit(batch_id).cast("long")),
-        results_path,
-        ["start_day", "batch_id"],
-    )
+    _store_results(due, readings, results_path, batch_id)
     write_batch_output(candidates.where(F.col("tick_ts") > F.lit(now)), waiting_path, batch_id)
+    write_batch_output(spark.createDataFrame([(True,)], "done boolean"), f"{out}/batches", batch_id)
 
 
 def start_incremental_scoring(
@@ -121,14 +150,11 @@ def scoring_state(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = []
     if store_exists(spark, f"{out}/results"):
         parts.append(spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/results").select(*RESULT_COLUMNS))
-    if store_exists(spark, f"{out}/waiting"):
-        w = spark.read.schema(WAITING_SCHEMA).parquet(f"{out}/waiting")
-        last = w.agg(F.max("batch_id")).first()[0]
-        parts.append(
-            w.where(F.col("batch_id") == last).select(
-                *RUN_KEY, F.lit(None).cast("timestamp").alias("scored_at"), F.lit(None).cast("long").alias("score")
-            )
-        )
+    waiting = _last_waiting(spark, out)
+    if waiting is not None:
+        if parts:
+            waiting = waiting.join(parts[0].select(*RUN_KEY), RUN_KEY, "left_anti")
+        parts.append(waiting.select(*RUN_KEY, F.lit(None).cast("timestamp").alias("scored_at"), F.lit(None).cast("long").alias("score")))
     if not parts:
         return spark.createDataFrame([], _KEY_SCHEMA + ", scored_at timestamp, score bigint")
     out_df = parts[0]

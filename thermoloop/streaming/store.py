@@ -11,7 +11,6 @@ restart writes the same rows again.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +25,12 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def partition_filter(columns: list[str], values: list[tuple]) -> F.Column:
-    """A predicate selecting the given partition value tuples (pruned at the scan)."""
-    terms = [reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in zip(columns, vals)]) for vals in values]
-    return reduce(lambda a, b: a | b, terms)
+def complete_stage(spark: SparkSession, stage_path: str) -> str | None:
+    """The finished staged copy of a batch, left by an attempt that may have ended before the store was updated."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{stage_path.rstrip('/')}/attempt-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found[0].getPath().getParent().toString() if found else None
 
 
 def merge_partitions(
@@ -43,21 +44,29 @@ def merge_partitions(
     """Merge ``batch`` (with the partition columns) into the store at ``store_path``.
 
     ``merge`` maps the union of current and new rows to the merged rows and
-    must keep the partition columns. Only the partitions present in the
-    batch are read and rewritten; their list is bounded by the batch's time
-    span, not by the data.
+    must keep the partition columns. Only the partitions present in the batch
+    are read and rewritten: the values of the first column, which depend on
+    the time span only, prune the scan, and a semi join picks the rest.
+
+    ``stage_path`` names the batch. The merged rows are staged there in full
+    before the store changes; when a batch is replayed, a finished stage is
+    applied again, so a crash between removing and moving folders loses
+    nothing.
     """
-    touched = [tuple(r) for r in batch.select(*partition_cols).distinct().collect()]
-    if not touched:
-        return
-    rows = batch
-    if store_exists(spark, store_path):
-        current = spark.read.schema(batch.schema).parquet(store_path).where(partition_filter(partition_cols, touched))
-        rows = current.unionByName(batch)
-    merged = merge(rows)
-    stage = fresh_path(stage_path)
-    write_snapshot(merged, stage)
-    replace_partitions(spark.read.schema(merged.schema).parquet(stage), store_path, partition_cols)
+    stage = complete_stage(spark, stage_path)
+    if stage is None:
+        first = partition_cols[0]
+        values = [r[0] for r in batch.select(first).distinct().collect()]
+        if not values:
+            return
+        rows = batch
+        if store_exists(spark, store_path):
+            touched = batch.select(*partition_cols).distinct()
+            stored = spark.read.schema(batch.schema).parquet(store_path).where(F.col(first).isin(values))
+            rows = stored.join(touched, partition_cols, "left_semi").select(*batch.columns).unionByName(batch)
+        stage = fresh_path(f"{stage_path.rstrip('/')}/attempt")
+        write_snapshot(merge(rows), stage)
+    replace_partitions(spark.read.parquet(stage), store_path, partition_cols)
 
 
 def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:

@@ -53,7 +53,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     counted = materialise(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = materialise(source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "targets")
     shuffled = [F.col("source").asc_nulls_last(), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("size")]
-    queued = running_totals(counted, shuffled, {"through": "size"})
+    queued = running_totals(counted.withColumn("one", F.lit(1)), shuffled, {"through": "size", "row": "one"})
 
     # The total before a source is where its own queue begins.
     sources = running_totals(targets, [F.col("source").asc_nulls_last()], {"until": "source_size"})
@@ -63,12 +63,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     passes = F.sequence(F.lit(0), F.greatest(F.lit(1), F.least(F.lit(max_repeats), F.ceil(F.col("target") / F.col("source_size")))).cast("int") - 1)
     each = queued.withColumn("pass", F.explode(F.coalesce(passes, F.array(F.lit(0)))))
     finish = F.coalesce((F.col("pass") * F.col("source_size") + F.col("through") - F.col("before")) / F.col("target"), F.lit(0.0))
-    each = each.select("doc_id", "size", "source_size", "target", "pass", finish.alias("finish"))
-    served = running_totals(each, [F.col("finish"), F.xxhash64("doc_id", "pass"), F.col("doc_id"), F.col("pass"), F.col("size")], {"served": "size"})
+    each = each.select("row", "doc_id", "size", "source_size", "target", "pass", finish.alias("finish"))
+    served = running_totals(each, [F.col("finish"), F.xxhash64("doc_id", "pass"), F.col("row"), F.col("pass")], {"served": "size"})
     budget = F.broadcast(targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("budget")))
     within = (F.col("served") <= F.col("budget")).cast("int")
-    copies = served.crossJoin(budget).groupBy("doc_id", "size", "source_size", "target").agg(F.sum(within).alias("copies"))
-    return copies.withColumn("taken", F.col("copies") * F.col("size"))
+    copies = served.crossJoin(budget).groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum(within).alias("copies"))
+    return copies.drop("row").withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = 3, seed: int = 7) -> DataFrame:

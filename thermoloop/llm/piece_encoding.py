@@ -240,7 +240,7 @@ def encode_pieces(docs: DataFrame, model_file: str, merged: bool = True) -> Data
     @F.pandas_udf("struct<ids:array<int>,exact:boolean>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}
-        for texts in (batch.iloc[k : k + 500] for batch in batches for k in range(0, len(batch), 500)):
+        for texts in (batch.iloc[k : k + 2500] for batch in batches for k in range(0, len(batch), 2500)):
             ids = table.encode(texts, known)
             exact = [table.decode(x.tolist()) == (t or "") for x, t in zip(ids, texts)]
             yield pd.DataFrame({"ids": ids, "exact": exact})

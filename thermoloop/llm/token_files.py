@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,9 @@ PACKINGS = [(1, 64), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7
 COUNTS = np.array([n for n, _ in PACKINGS])
 BLOCK = 8192  # ids
 SEGMENT = 1 << 21  # ids after which a segment is closed
-KEPT_WORDS = 500_000  # words whose ids a task remembers before it starts anew
+KEPT_WORDS = 500_000  # words whose ids a Python worker remembers before it starts anew
+WORD_START = re.compile(r"(?= \S)")
+WORD_PART = re.compile(r"(?<=[^\W_])(?=[\W_])|(?<=\S\n)(?=\S)")
 
 SEGMENT_COLUMNS = "part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, words binary, offsets array<int>"
 
@@ -89,8 +93,10 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
 class Encoder:
     """Token ids of texts, with the ids of words kept from text to text.
 
-    Byte-level tokenizers split a text before any space that a word follows,
-    whatever stands around it, so words can be encoded alone.
+    Byte-level tokenizers always split a text before a space that a word
+    follows, and words after letters or digits and at the beginning of a line,
+    whatever stands around. So words can be encoded alone, and new ones part by
+    part, since most of them differ from others only in punctuation.
     """
 
     def __init__(self, vocabulary: str):
@@ -100,16 +106,24 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [re.split(r"(?= \S)", t) if t else [] for t in texts]
+        split = [WORD_START.split(t) if t else [] for t in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        for k in range(0, len(new), 20_000):
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(new[k : k + 20_000], add_special_tokens=False)]
-            self.known.update(zip(new[k : k + 20_000], (np.array(x, "<u4").tobytes() for x in ids)))
+        new = {w: WORD_PART.split(w) for w in {w for words in split for w in words if w not in self.known}}
+        parts = list({p for some in new.values() for p in some if p not in self.known})
+        for k in range(0, len(parts), 20_000):
+            found = self.tokenizer.encode_batch_fast(parts[k : k + 20_000], add_special_tokens=False)
+            self.known.update(zip(parts[k : k + 20_000], (array("I", x.ids).tobytes() for x in found)))
+        self.known.update({w: b"".join(map(self.known.__getitem__, some)) for w, some in new.items() if len(some) > 1})
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> Encoder:
+    """The encoder of this Python worker, which keeps the words it has met from task to task."""
+    return Encoder(vocabulary)
+
+
 def segment_row(part: int, segment: int, docs: list[tuple[int, np.ndarray]]) -> dict:
     ids = np.concatenate([x for _, x in docs])
     blocks = [pack(ids[k : k + BLOCK]) for k in range(0, len(ids), BLOCK)]
@@ -126,7 +140,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int)
     """
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, held, size, number, part = Encoder(vocabulary), [], 0, 0, 0
+        encoder, held, size, number, part = encoder_of(vocabulary), [], 0, 0, 0
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else part
             missing = batch["doc_id"].isna().to_numpy()

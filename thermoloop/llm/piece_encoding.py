@@ -22,6 +22,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,7 @@ STRETCH = 4096  # positions whose substrings are looked up at once
 REMEMBERED = 1 << 21  # pairs of pieces
 NEVER = 1 << 40  # a rank below all others
 NOTHING = np.iinfo(np.int32).min  # before the beginning of a word
-KEPT_WORDS = 500_000  # words whose ids a task remembers before it starts anew
+KEPT_WORDS = 500_000  # words whose ids a Python worker remembers before it starts anew
 
 
 def rolling(codes: np.ndarray, base: np.uint64) -> np.ndarray:
@@ -225,6 +227,12 @@ class PieceTable:
         return b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def words_met(model: str) -> dict[str, bytes]:
+    """Ids of the words that this Python worker has met with a model, kept from task to task."""
+    return {}
+
+
 HELD = "\U0010ffff"  # holds the place of SPACE in a text; no piece has this character
 
 
@@ -236,10 +244,11 @@ def encode_pieces(docs: DataFrame, model_file: str, merged: bool = True) -> Data
     ids. Rows and ids may repeat; other columns are ignored.
     """
     table = PieceTable(model_file, merged)
+    model = f"{merged} {sha256(table.hashes.tobytes() + table.score.tobytes()).hexdigest()}"
 
     @F.pandas_udf("struct<ids:array<int>,exact:boolean>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[str, bytes] = {}
+        known = words_met(model)
         for texts in (batch.iloc[k : k + 2500] for batch in batches for k in range(0, len(batch), 2500)):
             ids = table.encode(texts, known)
             exact = [table.decode(x.tolist()) == (t or "") for x, t in zip(ids, texts)]

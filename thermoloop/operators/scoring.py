@@ -31,7 +31,6 @@ single large shuffle on ``(device_id, hour)``:
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,34 +41,37 @@ from thermoloop.schemas import (
     BOILER_ON,
     BOILER_OVERFLOW,
     BOILER_SENSOR,
-    COST_PER_ON_SECOND,
-    COST_PER_PEAK_UNIT,
-    COST_PER_START,
-    MISS_CHARGE_S,
-    OVERFLOW_COST,
     RUN_KEY,
     SET_POINT_SCALE,
     TEMPERATURE_SENSOR,
     WINDOW_S,
+    CostRules,
 )
 
-def window_bounds(runs: DataFrame) -> tuple[int, int] | None:
-    """Smallest start and largest window end (epoch seconds) of a batch of runs.
+COSTS = CostRules()
+
 
-    One tiny aggregate; the result becomes a literal filter that Parquet
-    can push down to skip row groups outside the batch. Epoch seconds keep
-    the bounds exact whatever the driver's local time zone.
+def window_bounds(runs: DataFrame) -> tuple[int, int, list[int]] | None:
+    """Smallest start, largest window end (epoch seconds) and the days since 1970 that a batch of runs touches.
+
+    One tiny aggregate; the result becomes literal filters that Parquet can
+    push down to skip row groups and day folders outside the batch, also the
+    days between one forgotten run and the rest. There are no more days than
+    the calendar has. Epoch seconds keep the bounds exact whatever the
+    driver's local time zone.
     """
-    row = runs.agg(F.min(epoch_s("start_ts")).alias("lo"), F.max(epoch_s("start_ts")).alias("hi")).first()
+    s = epoch_s("start_ts")
+    day = F.explode(F.array(F.floor(s / 86400), F.floor((s + WINDOW_S - 1) / 86400)))
+    row = runs.select(s.alias("s"), day.alias("day")).agg(F.min("s").alias("lo"), F.max("s").alias("hi"), F.collect_set("day").alias("days")).first()
     if row is None or row["lo"] is None:
         return None
-    return int(row["lo"]), int(row["hi"]) + WINDOW_S
+    return int(row["lo"]), int(row["hi"]) + WINDOW_S, sorted(row["days"])
 
 
 def _tagged_readings(readings: DataFrame, bounds) -> DataFrame:
     r = readings.where(F.col("sensor_id").isin(WINDOW_SENSORS))
     if bounds is not None:
-        r = prune_to_range(r, bounds[0], bounds[1])
+        r = prune_to_range(r, *bounds)
     t = epoch_s("ts")
     hb = F.floor(t / F.lit(WINDOW_S))
     last_second = F.col("is_boiler") & (F.pmod(F.col("t"), F.lit(WINDOW_S)) == WINDOW_S - 1)
@@ -96,7 +98,7 @@ def keyed_window_rows(
     runs: DataFrame,
     readings: DataFrame,
     cutoff_col: str | None = None,
-    bounds: tuple[int, int] | None = None,
+    bounds: tuple[int, int, list[int]] | None = None,
 ) -> DataFrame:
     """Keyed window readings of every run, hash-partitioned by (device_id, hour).
 
@@ -127,7 +129,7 @@ def score_terms(
     runs: DataFrame,
     readings: DataFrame,
     cutoff_col: str | None = None,
-    bounds: tuple[int, int] | None = None,
+    bounds: tuple[int, int, list[int]] | None = None,
 ) -> DataFrame:
     """Cost terms of the runs in ``runs`` (distinct by run key, with ``set_temp``) that have readings.
 
@@ -135,8 +137,8 @@ def score_terms(
     first_hit_s / last_hit_s (null without a hit); ``with_terms`` fills in
     runs without readings. With ``cutoff_col``, only landings with
     ``loaded_ts`` at or before that run column count, as if the store were
-    read at that moment. ``bounds`` optionally prunes the reading scan to a
-    time range that must cover every window.
+    read at that moment. ``bounds`` (from ``window_bounds``) optionally prunes
+    the reading scan to the time range and days of the windows.
     """
     group_run = GROUP_RUN
     keyed = keyed_window_rows(runs, readings, cutoff_col, bounds)
@@ -195,43 +197,45 @@ def with_terms(runs: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def time_to_target_col(pick: str = "last") -> F.Column:
+def time_to_target_col(pick: str = "last", costs: CostRules = COSTS) -> F.Column:
     if pick not in ("last", "first"):
         raise ValueError("pick must be 'last' or 'first'")
     hit = F.col("last_hit_s") if pick == "last" else F.col("first_hit_s")
-    return F.coalesce(hit, F.lit(MISS_CHARGE_S).cast("long"))
+    return F.coalesce(hit, F.lit(costs.miss_charge_s).cast("long"))
 
 
-def score_col(target: F.Column) -> F.Column:
+def score_col(target: F.Column, costs: CostRules = COSTS) -> F.Column:
     """The weighted cost from the term columns; null when there is no peak."""
     return F.when(
         F.col("peak").isNotNull(),
-        F.col("starts") * COST_PER_START
-        + F.col("on_time") * COST_PER_ON_SECOND
-        + F.abs(F.col("peak").cast("long") - target) * COST_PER_PEAK_UNIT
-        + F.when(F.col("overflows") > 0, F.lit(OVERFLOW_COST)).otherwise(F.lit(0))
+        F.col("starts") * costs.per_start
+        + F.col("on_time") * costs.per_on_second
+        + F.abs(F.col("peak").cast("long") - target) * costs.per_peak_unit
+        + F.when(F.col("overflows") > 0, F.lit(costs.overflow)).otherwise(F.lit(0))
         + F.col("time_to_target"),
     ).cast("long")
 
 
-def scored(runs: DataFrame, readings: DataFrame, pick: str = "last", cutoff_col: str | None = None, bounds=None) -> DataFrame:
+def scored(
+    runs: DataFrame, readings: DataFrame, pick: str = "last", cutoff_col: str | None = None, bounds=None, costs: CostRules = COSTS
+) -> DataFrame:
     """``runs`` (distinct) with the cost terms, time_to_target and score appended."""
     terms = score_terms(runs, readings, cutoff_col=cutoff_col, bounds=bounds)
     target = F.col("set_temp").cast("long") * SET_POINT_SCALE
     return (
         with_terms(runs, terms)
-        .withColumn("time_to_target", time_to_target_col(pick))
-        .withColumn("computed_score", score_col(target))
+        .withColumn("time_to_target", time_to_target_col(pick, costs))
+        .withColumn("computed_score", score_col(target, costs))
     )
 
 
 SCORE_COLUMNS = RUN_KEY + ["starts", "on_time", "overflows", "peak", "time_to_target", "score"]
 
 
-def run_score(runs: DataFrame, readings: DataFrame, pick: str = "last") -> DataFrame:
-    """Cost of every distinct run with each term as a column (``pick`` chooses the hit)."""
+def run_score(runs: DataFrame, readings: DataFrame, pick: str = "last", costs: CostRules = COSTS) -> DataFrame:
+    """Cost of every distinct run with each term as a column (``pick`` chooses the hit, ``costs`` the weights)."""
     d = distinct_runs(runs).select(*RUN_KEY, "set_temp")
-    return scored(d, readings, pick=pick).select(*SCORE_COLUMNS[:-1], F.col("computed_score").alias("score"))
+    return scored(d, readings, pick=pick, costs=costs).select(*SCORE_COLUMNS[:-1], F.col("computed_score").alias("score"))
 
 
 def _terms(runs: DataFrame, readings: DataFrame, sensor: str) -> DataFrame:
@@ -251,7 +255,7 @@ def boiler_overflow(runs: DataFrame, readings: DataFrame) -> DataFrame:
     return _terms(runs, readings, BOILER_SENSOR).select(
         *RUN_KEY,
         "overflows",
-        F.when(F.col("overflows") > 0, F.lit(OVERFLOW_COST)).otherwise(F.lit(0)).cast("long").alias("overflow_cost"),
+        F.when(F.col("overflows") > 0, F.lit(COSTS.overflow)).otherwise(F.lit(0)).cast("long").alias("overflow_cost"),
     )
 
 

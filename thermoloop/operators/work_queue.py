@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoloop.functions import epoch_s, is_due_status
+from thermoloop.operators.scoring import window_bounds
 from thermoloop.operators.windows import distinct_runs, run_window_join
 from thermoloop.schemas import MIN_AGE_S, RUN_KEY, TEMPERATURE_SENSOR
+from thermoloop.session import checkpoint
+from thermoloop.sources.readings import prune_to_range
 
 QUEUE_COLUMNS = RUN_KEY + ["status", "claimed_ts"]
 RUNNING = "running"
@@ -58,16 +61,16 @@ def dequeue_scored(queue: DataFrame, runs: DataFrame) -> DataFrame:
 def run_lookup(queue: DataFrame, runs: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Set point, conditions and stored score of the due runs that exist in ``runs``."""
     keys = due_runs(queue, as_of).select(*RUN_KEY)
-    return (
-        distinct_runs(runs)
-        .join(keys, RUN_KEY, "left_semi")
-        .select(*RUN_KEY, "set_temp", "out_temp_diff", "temp_diff", "score")
-    )
+    due = distinct_runs(runs.join(keys, RUN_KEY, "left_semi"))
+    return due.select(*RUN_KEY, "set_temp", "out_temp_diff", "temp_diff", "score")
 
 
 def runs_with_temperature(keys: DataFrame, readings: DataFrame) -> DataFrame:
     """The keys whose device has a keyed, non-null temperature reading in the key's hour window."""
-    return run_window_join(keys.select(*RUN_KEY).distinct(), readings, [TEMPERATURE_SENSOR]).select(*RUN_KEY).distinct()
+    keys = checkpoint(keys.select(*RUN_KEY).distinct())
+    bounds = window_bounds(keys)
+    near = prune_to_range(readings, *bounds) if bounds else readings.limit(0)
+    return run_window_join(keys, near, [TEMPERATURE_SENSOR]).select(*RUN_KEY).distinct()
 
 
 def stuck_runs(
@@ -82,7 +85,7 @@ def stuck_runs(
         (F.col("status") == RUNNING)
         & (F.col("claimed_ts").isNull() | (F.col("claimed_ts") < F.lit(as_of - dt.timedelta(seconds=max_claim_s))))
     ).select(*QUEUE_COLUMNS)
-    has_run = runs.select(*RUN_KEY).distinct().withColumn("has_run", F.lit(True))
+    has_run = runs.join(stuck, RUN_KEY, "left_semi").select(*RUN_KEY).distinct().withColumn("has_run", F.lit(True))
     has_temp = runs_with_temperature(stuck, readings).withColumn("has_temperature", F.lit(True))
     return (
         stuck.join(has_run, RUN_KEY, "left")

@@ -1,21 +1,20 @@
 """Retraining jobs and the catalog store they publish into.
 
 The catalog store is a Parquet folder partitioned by the UTC month of
-``version_ts``. Versions are created per device at different times, so
-partitioning by the version time itself would make one folder per device and
-version; a month folder holds about thirty daily retrains of every device.
-Publishing version ``as_of`` rewrites only the folder of its month, with the
-rows of the published devices at ``as_of`` replaced and every other row
-copied unchanged, so a retry replaces exactly that version and every older
-version keeps every value.
+``version_ts`` and, within it, by the publish that wrote the rows. An imported
+catalog has one folder a month, since its versions are created per device at
+different times; each version published at ``as_of`` gets a folder of its own.
+So publishing is an append that leaves every older file as it is, and a retry
+replaces only the folder of that version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermoloop.functions import utc_day
 from thermoloop.operators import catalog as C
@@ -25,43 +24,48 @@ from thermoloop.schemas import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, PLAN_CATA
 from thermoloop.session import checkpoint
 from thermoloop.sources.tables import balanced, fresh_path, replace_partitions, write_snapshot
 
-CATALOG_PARTITION = "version_month"
+CATALOG_PARTITIONS = ["version_month", "published"]
+CATALOG_STORE_SCHEMA = T.StructType(
+    [*PLAN_CATALOG.fields, T.StructField("version_month", T.DateType()), T.StructField("published", T.StringType())]
+)
+IMPORTED = "imported"
 
 
-def _with_day(df: DataFrame) -> DataFrame:
-    return df.select(*C.CATALOG_COLUMNS).withColumn(CATALOG_PARTITION, F.trunc(utc_day("version_ts"), "MM"))
+def _with_partitions(df: DataFrame, published: Column) -> DataFrame:
+    return df.select(*C.CATALOG_COLUMNS, F.trunc(utc_day("version_ts"), "MM").alias("version_month"), published.alias("published"))
 
 
 def create_catalog_store(spark: SparkSession, catalog: DataFrame, store_path: str) -> DataFrame:
     """Write an existing catalog (all versions) into a new store at ``store_path``."""
-    write_snapshot(balanced(_with_day(catalog), [CATALOG_PARTITION]), store_path, [CATALOG_PARTITION])
+    rows = _with_partitions(catalog, F.lit(IMPORTED))
+    write_snapshot(balanced(rows, CATALOG_PARTITIONS), store_path, CATALOG_PARTITIONS)
     return read_catalog_store(spark, store_path)
 
 
 def read_catalog_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*C.CATALOG_COLUMNS)
+    return spark.read.schema(CATALOG_STORE_SCHEMA).parquet(store_path).select(*C.CATALOG_COLUMNS)
 
 
 def publish_version(spark: SparkSession, version_rows: DataFrame, store_path: str, stage_path: str, as_of: dt.datetime) -> DataFrame:
     """Append ``version_rows`` (all with ``version_ts = as_of``) to the store.
 
-    The month folder of ``as_of`` is rebuilt from its current rows, minus the
-    rows of the published devices at ``as_of``, plus the new rows. It is
-    staged first, so the folder being replaced is never read while it is
-    written. Returns the whole catalog afterwards.
+    Only the published devices' rows at ``as_of`` are replaced. A device that
+    has such rows already, from an earlier attempt or an import, keeps them in
+    the folder they are in; all others go to the folder of this version. Just
+    these folders are rebuilt, from a staged copy, so none is read while it
+    is written. Returns the whole catalog afterwards.
     """
     as_of = as_utc(as_of)
-    month = dt.date(as_of.year, as_of.month, 1)
-    current_month = spark.read.parquet(store_path).where(F.col(CATALOG_PARTITION) == F.lit(month)).select(*C.CATALOG_COLUMNS)
-    published = version_rows.select("device_id").distinct().withColumn("_pub", F.lit(True))
-    kept = (
-        current_month.join(published, "device_id", "left")
-        .where(~(F.col("_pub").isNotNull() & (F.col("version_ts") == F.lit(as_of))))
-        .select(*C.CATALOG_COLUMNS)
-    )
+    store = spark.read.schema(CATALOG_STORE_SCHEMA).parquet(store_path).where(F.col("version_month") == F.lit(dt.date(as_of.year, as_of.month, 1)))
+    present = store.where(F.col("version_ts") == F.lit(as_of)).select("device_id", "published").distinct()
+    own_folder = F.coalesce("published", F.lit(f"{as_of:%Y-%m-%dT%H%M%S}"))
+    new = _with_partitions(version_rows.join(present, "device_id", "left"), own_folder)
+    folders = [r["published"] for r in new.select("published").distinct().collect()]  # this version's and perhaps the imported one
+    devices = version_rows.select("device_id", F.lit(as_of).alias("version_ts")).distinct()
+    kept = store.where(F.col("published").isin(folders)).join(devices, ["device_id", "version_ts"], "left_anti")
     stage = fresh_path(stage_path)
-    write_snapshot(_with_day(kept.unionByName(version_rows.select(*C.CATALOG_COLUMNS))), stage)
-    replace_partitions(spark.read.parquet(stage), store_path, [CATALOG_PARTITION])
+    write_snapshot(new.unionByName(kept), stage)
+    replace_partitions(spark.read.schema(CATALOG_STORE_SCHEMA).parquet(stage), store_path, CATALOG_PARTITIONS)
     return read_catalog_store(spark, store_path)
 
 
@@ -127,5 +131,5 @@ def retrain_catalog(
     version_path = fresh_path(f"{stage_path.rstrip('/')}/version")
     write_snapshot(version, version_path)
     version = spark.read.schema(PLAN_CATALOG).parquet(version_path)
-    publish_version(spark, version, store_path, f"{stage_path.rstrip('/')}/month", as_of)
+    publish_version(spark, version, store_path, f"{stage_path.rstrip('/')}/published", as_of)
     return version

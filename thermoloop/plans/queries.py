@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoloop.operators import condition_checks
 from thermoloop.operators import catalog as C
 from thermoloop.operators import clustering as K
+from thermoloop.operators import cost_trials
 from thermoloop.operators import reports as R
 from thermoloop.operators import scoring as S
 from thermoloop.operators import work_queue as Q
@@ -26,7 +27,7 @@ from thermoloop.sources import cells as CE
 from thermoloop.sources import readings as RD
 from thermoloop.sources import weather as W
 from thermoloop.sources.tables import read_table, write_snapshot
-from thermoloop.schemas import BOILER_SENSOR
+from thermoloop.schemas import BOILER_SENSOR, CostRules
 
 # Default analysis time of the reports and jobs.
 AS_OF = dt.datetime(2026, 3, 25, tzinfo=dt.timezone.utc)
@@ -37,6 +38,9 @@ SCAN_SENSOR = BOILER_SENSOR
 SCAN_FROM = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
 SCAN_TO = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
+# Weights on trial: starts cost half as much as now, seconds on twice as much.
+TRIAL_COSTS = CostRules(per_start=300, per_on_second=4)
+
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
@@ -305,7 +309,7 @@ def publish_version(spark: SparkSession, d: str) -> DataFrame:
     version = CJ.new_catalog_version(spark, _runs(spark, d), CJ.read_catalog_store(spark, store), AS_OF)
     stage = new_work_dir(spark, "catalog_stage")
     write_snapshot(version, f"{stage}/version")
-    return CJ.publish_version(spark, spark.read.parquet(f"{stage}/version"), store, f"{stage}/month", AS_OF)
+    return CJ.publish_version(spark, spark.read.parquet(f"{stage}/version"), store, f"{stage}/published", AS_OF)
 
 
 def retrain_catalog(spark: SparkSession, d: str) -> DataFrame:
@@ -462,3 +466,8 @@ def cluster_drift(spark: SparkSession, d: str) -> DataFrame:
 def run_outside_temp(spark: SparkSession, d: str) -> DataFrame:
     """Stored outside temperature at the start of each run, against the run's own condition."""
     return condition_checks.run_outside_temp(_t(spark, d, "heating_runs"), _t(spark, d, "devices"), _t(spark, d, "outdoor_temps"))
+
+
+def trial_cost_weights(spark: SparkSession, d: str) -> DataFrame:
+    """The winning scenario of each device and cluster under the present and the trial cost weights."""
+    return cost_trials.trial_cost_weights(spark, _runs(spark, d), _readings(spark, d), TRIAL_COSTS)

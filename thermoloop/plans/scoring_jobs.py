@@ -18,6 +18,7 @@ from thermoloop.operators.scoring import scored, window_bounds
 from thermoloop.operators.windows import distinct_runs
 from thermoloop.operators.work_queue import QUEUE_COLUMNS, RUNNING, claim_runs, due_runs
 from thermoloop.schemas import HEATING_RUNS, RUN_KEY, SCORE_QUEUE
+from thermoloop.session import checkpoint
 from thermoloop.sources.tables import balanced, fresh_path, replace_partitions, write_snapshot
 
 RUN_COLUMNS = [f.name for f in HEATING_RUNS.fields]
@@ -34,12 +35,12 @@ def score_due_runs(queue: DataFrame, runs: DataFrame, readings: DataFrame, as_of
 
     One row per due queue row: run key, score (null when the run is missing
     or its window has no temperature reading) and ``status_after``. The
-    reading scan is pruned to the time range of the due runs and to landings
-    at or before ``as_of``, both as literal filters.
+    reading scan is pruned to the days of the due runs and to landings at or
+    before ``as_of``, both as literal filters.
     """
     as_of = as_utc(as_of)
     due_keys = due_runs(queue, as_of).select(*RUN_KEY).distinct()
-    due = distinct_runs(runs).join(due_keys, RUN_KEY, "left_semi").select(*RUN_KEY, "set_temp")
+    due = checkpoint(distinct_runs(runs.join(due_keys, RUN_KEY, "left_semi")).select(*RUN_KEY, "set_temp"))
     landed = readings.where(F.col("loaded_ts") <= F.lit(as_of))
     terms = scored(due, landed, bounds=window_bounds(due)).select(*RUN_KEY, "computed_score")
     return due_keys.join(terms, RUN_KEY, "left").select(

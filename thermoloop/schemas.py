@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 # Sensor ids, matched exactly (case and white space matter).
@@ -16,11 +18,18 @@ BOILER_OVERFLOW = 2
 WINDOW_S = 3600  # a run is scored from the hour that starts at start_ts
 MIN_AGE_S = 3600  # a queued run is due once it is strictly older than this
 SET_POINT_SCALE = 10  # target reading = set_temp * 10
-MISS_CHARGE_S = 4200  # time to target charged when the target is never reached
-COST_PER_START = 600
-COST_PER_ON_SECOND = 2
-COST_PER_PEAK_UNIT = 150
-OVERFLOW_COST = 3600
+
+
+@dataclass(frozen=True)
+class CostRules:
+    """What each part of a run costs."""
+
+    per_start: int = 600
+    per_on_second: int = 2
+    per_peak_unit: int = 150  # hundredths of a degree between peak and target
+    overflow: int = 3600  # once, if the boiler ever came out of overflow straight into on
+    miss_charge_s: int = 4200  # time to target if it is never reached
+
 
 # Retraining constants.
 KMEANS_K = 10

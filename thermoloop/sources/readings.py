@@ -141,21 +141,17 @@ def read_store(spark: SparkSession, store_path: str, keep_partitions: bool = Fal
     return store if keep_partitions else store.select(*READING_KEY, "value", "loaded_ts")
 
 
-def prune_to_range(readings: DataFrame, start_s: int, end_s: int) -> DataFrame:
-    """Readings with ``start_s <= epoch(ts) < end_s`` (epoch seconds).
+def prune_to_range(readings: DataFrame, start_s: int, end_s: int, days: list[int]) -> DataFrame:
+    """Readings with ``start_s <= epoch(ts) < end_s`` (epoch seconds) on any of ``days`` (since 1970).
 
     The bounds become timestamp and date literals, so the filter is pushed
     to the Parquet scan; on the keyed store read with its partition columns
     the matching day folders are selected before any file is opened.
     """
     lo, hi = F.timestamp_seconds(F.lit(start_s)), F.timestamp_seconds(F.lit(end_s))
-    r = readings.where((F.col("ts") >= lo) & (F.col("ts") < hi))
-    if "day" in readings.columns:
-        r = r.where(
-            (F.col("day") >= F.date_from_unix_date(F.lit(start_s // 86400)))
-            & (F.col("day") <= F.date_from_unix_date(F.lit(end_s // 86400)))
-        )
-    return r
+    day = F.col("day") if "day" in readings.columns else utc_day("ts")
+    epoch = dt.date(1970, 1, 1)
+    return readings.where((F.col("ts") >= lo) & (F.col("ts") < hi) & day.isin([epoch + dt.timedelta(days=d) for d in days]))
 
 
 def merge_into_store(

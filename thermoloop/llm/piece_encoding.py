@@ -1,7 +1,8 @@
 """Encoding texts as SentencePiece ids, and back, with a Viterbi search over whole batches of words.
 
 No piece has a space after its beginning, so a text can be cut before each run
-of spaces, and each distinct word is searched once. Words of equal length
+of spaces, and also between letters and signs if no piece has both. Each
+distinct word is searched once. Words of equal length
 advance together: hashes of all their substrings are looked up in the sorted
 hashes of the pieces, and for each position the best last piece is stored for
 every word, from which the segmentation is read backwards.
@@ -37,6 +38,8 @@ STRETCH = 4096  # positions whose substrings are looked up at once
 REMEMBERED = 1 << 21  # pairs of pieces
 NEVER = 1 << 40  # a rank below all others
 NOTHING = np.iinfo(np.int32).min  # before the beginning of a word
+WORD = re.compile(" +[^ ]*")
+LETTERS_OR_SIGNS = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[^\w ]|[\d_¹²³])+)| +")
 KEPT_WORDS = 500_000  # words whose ids a Python worker remembers before it starts anew
 
 
@@ -75,6 +78,8 @@ class PieceTable:
             if not special:
                 usable[len(text)].append((text, i, model.get_score(i)))
         self.merged, self.longest, self.by_length = merged, max(usable), {}
+        mixed = any(len(LETTERS_OR_SIGNS.findall(text)) > 1 for found in usable.values() for text, _, _ in found)
+        self.word = WORD if mixed else LETTERS_OR_SIGNS
         self.score = np.full(len(self.raw), -np.inf)
         self.hashes, self.powers = np.zeros((2, len(self.raw)), np.uint64), np.ones((2, len(self.raw)), np.uint64)
         for length, found in usable.items():
@@ -210,14 +215,14 @@ class PieceTable:
 
     def encode(self, texts: Iterator[str | None], known: dict[str, bytes]) -> list[np.ndarray]:
         """Ids of each text; ``known`` keeps the ids of words from call to call."""
-        split = [re.findall(" +[^ ]*", " " + t.replace(SPACE, HELD)) if t else [] for t in texts]
+        split = [self.word.findall(" " + t.replace(SPACE, HELD)) if t else [] for t in texts]
         if len(known) > KEPT_WORDS:
             known.clear()
         fresh = defaultdict(list)
         for word in {w for words in split for w in words if w not in known}:
             fresh[len(word)].append(word)
         for size, words in fresh.items():
-            block = max(1, 200_000 // (min(size, STRETCH) * self.longest))
+            block = max(1, 1_000_000 // (min(size, STRETCH) * self.longest))
             for k in range(0, len(words), block):
                 known.update(zip(words[k : k + block], self.search(words[k : k + block])))
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4") for words in split]

@@ -32,9 +32,12 @@ PACKINGS = [(1, 64), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7
 COUNTS = np.array([n for n, _ in PACKINGS])
 BLOCK = 8192  # ids
 SEGMENT = 1 << 21  # ids after which a segment is closed
-KEPT_WORDS = 500_000  # words whose ids a Python worker remembers before it starts anew
-WORD_START = re.compile(r"(?= \S)")
-WORD_PART = re.compile(r"(?<=[^\W_])(?=[\W_])|(?<=\S\n)(?=\S)")
+KEPT_WORDS = 1_000_000  # words whose ids a Python worker remembers before it starts anew
+#: Letters or digits, then signs with what they touch, then white space, of which the last before a word belongs to it.
+WORD_IN_TEXT = re.compile(r" ?[^\W_]+| ?(?:[^\w\s]|[_\x1c-\x1f])+[^\W_]*|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+#: Byte-level vocabularies spell a visible Latin-1 byte as itself and the others, in order, as characters from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLING = dict(zip((b for b in range(256) if b not in VISIBLE), range(256, 512)))
 
 SEGMENT_COLUMNS = "part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, words binary, offsets array<int>"
 
@@ -93,10 +96,10 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
 class Encoder:
     """Token ids of texts, with the ids of words kept from text to text.
 
-    Byte-level tokenizers always split a text before a space that a word
-    follows, and words after letters or digits and at the beginning of a line,
-    whatever stands around. So words can be encoded alone, and new ones part by
-    part, since most of them differ from others only in punctuation.
+    Byte-level tokenizers always split a text where a ``WORD_IN_TEXT`` ends,
+    whatever stands around, so each word can be encoded alone. They never
+    split letters, so such words go straight to the merges; the tokenizer
+    splits the others further.
     """
 
     def __init__(self, vocabulary: str):
@@ -104,17 +107,21 @@ class Encoder:
 
         self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
         self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
+        self.merges = self.tokenizer.model
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [WORD_START.split(t) if t else [] for t in texts]
+        split = [WORD_IN_TEXT.findall(t) if t else [] for t in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        new = {w: WORD_PART.split(w) for w in {w for words in split for w in words if w not in self.known}}
-        parts = list({p for some in new.values() for p in some if p not in self.known})
-        for k in range(0, len(parts), 20_000):
-            found = self.tokenizer.encode_batch_fast(parts[k : k + 20_000], add_special_tokens=False)
-            self.known.update(zip(parts[k : k + 20_000], (array("I", x.ids).tobytes() for x in found)))
-        self.known.update({w: b"".join(map(self.known.__getitem__, some)) for w, some in new.items() if len(some) > 1})
+        others = []
+        for word in set().union(*split).difference(self.known):
+            if word[word[0] == " " :].isalpha():
+                spelled = word.encode().decode("latin-1").translate(SPELLING)
+                self.known[word] = array("I", [token.id for token in self.merges.tokenize(spelled)]).tobytes()
+            else:
+                others.append(word)
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update(zip(others, (array("I", x.ids).tobytes() for x in found)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
 

@@ -130,6 +130,18 @@ def test_words_of_any_width_unpack():
         assert (token_files.unpack(token_files.pack(ids), 700) == ids).all()
 
 
+def test_words_encoded_alone_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    tokenizer, encoder, pick = Tokenizer.from_str(vocabulary), token_files.Encoder(vocabulary), random.Random(1)
+    tokenizer.encode_special_tokens = True
+    odd = [*"ab'sSt redvm  \n\n\t__-(.,01½²éñ中\x1c\x1f\xa0\u0301\u2003😀", "<|endoftext|>", "'ll", " '"]
+    for text in ("".join(pick.choices(odd, k=pick.randint(0, 30))) for _ in range(5000)):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_hold_every_text_in_order(spark, docs, rows, scratch, monkeypatch):
     from tokenizers import Tokenizer
 

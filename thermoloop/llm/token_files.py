@@ -34,10 +34,11 @@ BLOCK = 8192  # ids
 SEGMENT = 1 << 21  # ids after which a segment is closed
 KEPT_WORDS = 1_000_000  # words whose ids a Python worker remembers before it starts anew
 #: Letters or digits, then signs with what they touch, then white space, of which the last before a word belongs to it.
-WORD_IN_TEXT = re.compile(r" ?[^\W_]+| ?(?:[^\w\s]|[_\x1c-\x1f])+[^\W_]*|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+WORD_IN_TEXT = re.compile(r" ?\w+(?<!_)| ?(?:[^\w\s]|[_\x1c-\x1f])+[^\W_]*|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 #: Byte-level vocabularies spell a visible Latin-1 byte as itself and the others, in order, as characters from 256 on.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 SPELLING = dict(zip((b for b in range(256) if b not in VISIBLE), range(256, 512)))
+SPELLED_SPACE = chr(SPELLING[32])
 
 SEGMENT_COLUMNS = "part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, words binary, offsets array<int>"
 
@@ -46,7 +47,7 @@ def pack(ids: np.ndarray) -> np.ndarray:
     """Simple-8b words of one block of unsigned 64-bit ids."""
     n = len(ids)
     widths = np.zeros(n + 60, np.int8)  # nothing after the end needs any bits
-    widths[:n] = np.ceil(np.log2(ids.astype(np.float64) + 1))
+    widths[:n] = np.frexp(ids.astype(np.float64))[1]
     widths[:n][ids >= 1 << 52] = np.array([int(x).bit_length() for x in ids[ids >= 1 << 52]], np.int8)
     choice, reach, spread = np.zeros(n, np.int8), widths, 1  # reach[i]: the widest of ``spread`` ids from i on
     for selector in range(len(PACKINGS) - 1, 0, -1):
@@ -93,36 +94,36 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return out[:n]
 
 
-class Encoder:
-    """Token ids of texts, with the ids of words kept from text to text.
+class Encoder(dict):
+    """Token ids of texts, with the ids of every word met kept from text to text.
 
     Byte-level tokenizers always split a text where a ``WORD_IN_TEXT`` ends,
     whatever stands around, so each word can be encoded alone. They never
-    split letters, so such words go straight to the merges; the tokenizer
+    split letters or digits, so such words go straight to the merges; the tokenizer
     splits the others further.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
+        self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
         self.merges = self.tokenizer.model
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [WORD_IN_TEXT.findall(t) if t else [] for t in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        others = []
-        for word in set().union(*split).difference(self.known):
-            if word[word[0] == " " :].isalpha():
-                spelled = word.encode().decode("latin-1").translate(SPELLING)
-                self.known[word] = array("I", [token.id for token in self.merges.tokenize(spelled)]).tobytes()
-            else:
-                others.append(word)
-        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self.known.update(zip(others, (array("I", x.ids).tobytes() for x in found)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+    def __missing__(self, word: str) -> bytes:
+        body = word[word[0] == " " :]
+        if body.isalpha() or body.isdecimal():
+            spelled = word.replace(" ", SPELLED_SPACE) if word.isascii() else word.encode().decode("latin-1").translate(SPELLING)
+            ids = [token.id for token in self.merges.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = array("I", ids).tobytes()
+        return self[word]
+
+    def encode(self, text: str | None) -> np.ndarray:
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, WORD_IN_TEXT.findall(text or ""))), "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -151,14 +152,12 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int)
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else part
             missing = batch["doc_id"].isna().to_numpy()
-            for k in range(0, len(batch), 500):
-                some = batch.iloc[k : k + 500]
-                for doc_id, none, ids in zip(some["doc_id"], missing[k : k + 500], encoder.encode(some["text"].tolist())):
-                    held.append((None if none else int(doc_id), np.append(ids, end_id).astype(np.uint64)))
-                    size += len(ids) + 1
-                    if size >= SEGMENT:
-                        yield pd.DataFrame([segment_row(part, number, held)])
-                        held, size, number = [], 0, number + 1
+            for doc_id, none, ids in zip(batch["doc_id"], missing, map(encoder.encode, batch["text"])):
+                held.append((None if none else int(doc_id), np.append(ids, np.uint32(end_id))))
+                size += len(ids) + 1
+                if size >= SEGMENT:
+                    yield pd.DataFrame([segment_row(part, number, held)])
+                    held, size, number = [], 0, number + 1
         if held:
             yield pd.DataFrame([segment_row(part, number, held)])
 

@@ -16,11 +16,14 @@ from thermoloop.operators import condition_checks
 from thermoloop.operators import catalog as C
 from thermoloop.operators import clustering as K
 from thermoloop.operators import cost_trials
+from thermoloop.operators import heating_advice
 from thermoloop.operators import reports as R
 from thermoloop.operators import scoring as S
 from thermoloop.operators import work_queue as Q
 from thermoloop.operators.windows import window_join_output
+from thermoloop.plans import archive_jobs
 from thermoloop.plans import catalog_jobs as CJ
+from thermoloop.plans import legacy_import
 from thermoloop.plans import scoring_jobs as SJ
 from thermoloop.session import checkpoint, new_work_dir
 from thermoloop.sources import cells as CE
@@ -471,3 +474,31 @@ def run_outside_temp(spark: SparkSession, d: str) -> DataFrame:
 def trial_cost_weights(spark: SparkSession, d: str) -> DataFrame:
     """The winning scenario of each device and cluster under the present and the trial cost weights."""
     return cost_trials.trial_cost_weights(spark, _runs(spark, d), _readings(spark, d), TRIAL_COSTS)
+
+
+def next_plans(spark: SparkSession, d: str) -> DataFrame:
+    """The boiler plan each registered device should run at AS_OF."""
+    return heating_advice.next_plans(_t(spark, d, "devices"), _runs(spark, d), _readings(spark, d), _t(spark, d, "outdoor_temps"), _t(spark, d, "plan_catalog"), AS_OF)
+
+
+def heatup_model(spark: SparkSession, d: str) -> DataFrame:
+    """Per device, how the time to reach the set point depends on the conditions."""
+    return heating_advice.heatup_model(_runs(spark, d), _readings(spark, d))
+
+
+def learning_effect(spark: SparkSession, d: str) -> DataFrame:
+    """What each catalog version's runs cost against earlier runs under like conditions."""
+    return heating_advice.learning_effect(spark, _runs(spark, d))
+
+
+def archive_readings(spark: SparkSession, d: str) -> DataFrame:
+    """Hourly summaries of the readings that are over 90 days old at AS_OF and leave the reading store."""
+    store = new_work_dir(spark, "readings_store")
+    RD.load_readings(spark, _readings(spark, d), store)
+    summaries, _ = archive_jobs.archive_readings(spark, store, _t(spark, d, "score_queue"), new_work_dir(spark, "archive"), AS_OF)
+    return spark.read.parquet(summaries)
+
+
+def migrate_legacy_store(spark: SparkSession, d: str) -> DataFrame:
+    """The whole legacy store as typed tables; returns the report on each table."""
+    return legacy_import.migrate_legacy_store(spark, _t(spark, d, "kv_cells"), new_work_dir(spark, "legacy_import"))

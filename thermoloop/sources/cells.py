@@ -7,7 +7,9 @@ first:
 
 * readings:  ``device_sensor_rev_suffix``
 * runs:      ``device_rev(start)_device_rev(version)_slot``
+* queue:     as runs
 * scenarios: ``device_rev(version)_slot``
+* outside temperatures: ``rev``
 
 On import only the latest cell of each (row_key, qualifier) counts (greatest
 ``cell_ts``, ties to the greatest value). Whole numbers parse strictly
@@ -27,12 +29,14 @@ from thermoloop.schemas import RUN_KEY
 RUN_ROW_KEY = r"^[0-9a-f]{8}_[0-9]{10}_[0-9a-f]{8}_[0-9]{10}_[0-9]{7}\z"
 READING_ROW_KEY = r"^[0-9a-f]{8}_[^_]{8}_[0-9]{10}_[0-9]{7}\z"
 SCENARIO_ROW_KEY = r"^[0-9a-f]{8}_[0-9]{10}_[0-9]{7}\z"
+OUTSIDE_TEMP_ROW_KEY = r"^[0-9]{10}\z"
 
 MAX_EPOCH = 253402300799  # the last second of the year 9999
 
 # Qualifiers of the legacy tables, with the typed column each one fills.
 RUN_QUALIFIERS = {"settemp": ("set_temp", "int"), "outtempdif": ("out_temp_diff", "int"), "tempdif": ("temp_diff", "int"), "score": ("score", "long")}
 SCENARIO_QUALIFIERS = {"group": ("group_id", "int"), "score": ("score", "long"), "outtempdif": ("out_temp_diff", "int"), "tempdif": ("temp_diff", "int"), "iepoch": ("created_epoch", "long")}
+EPOCH_QUALIFIERS = ["iepoch", "vepoch"]
 STEP_QUALIFIERS = ["run0", "run1", "run2", "run3", "run4", "run5"]
 
 
@@ -57,9 +61,9 @@ def _pivot(latest: DataFrame, text_qualifiers: list[str]) -> DataFrame:
 
 
 def typed_value(text: str, qualifier: str, type_name: str) -> F.Column:
-    """The whole number in ``text``, null if it is none or, for creation times, no time up to the year 9999."""
+    """The whole number in ``text``, null if it is none or, for times, no time up to the year 9999."""
     number = strict_int(text, type_name)
-    return F.when(number.between(0, MAX_EPOCH), number) if qualifier == "iepoch" else number
+    return F.when(number.between(0, MAX_EPOCH), number) if qualifier in EPOCH_QUALIFIERS else number
 
 
 def _rejects(latest: DataFrame, key_pattern: str, numeric: dict[str, tuple[str, str]]) -> DataFrame:
@@ -121,6 +125,30 @@ def import_catalog_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, _rejects(latest, SCENARIO_ROW_KEY, SCENARIO_QUALIFIERS)
 
 
+def import_queue_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Legacy queue cells to typed queue rows with status and claim time, plus rejects."""
+    latest = latest_cells(cells, "queue")
+    rows = _pivot(latest.where(F.col("row_key").rlike(RUN_ROW_KEY)), ["cd", "vepoch"])
+    parts = F.split("row_key", "_")
+    typed = rows.select(
+        parts[0].alias("device_id"),
+        from_rev(parts[1]).alias("start_ts"),
+        from_rev(parts[3]).alias("version_ts"),
+        parts[4].alias("slot"),
+        F.col("cd").alias("status"),
+        F.timestamp_seconds(typed_value("vepoch", "vepoch", "long")).alias("claimed_ts"),
+    )
+    return typed, _rejects(latest, RUN_ROW_KEY, {"vepoch": ("claimed_ts", "long")})
+
+
+def import_outside_temp_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Legacy outside temperatures (qualifier ``curt``, hundredths of a degree) to typed rows, plus rejects."""
+    latest = latest_cells(cells, "outside_temp")
+    valid = latest.where(F.col("row_key").rlike(OUTSIDE_TEMP_ROW_KEY) & (F.col("qualifier") == "curt"))
+    typed = valid.select(from_rev("row_key").alias("ts"), strict_int("value", "int").alias("temp_centi"))
+    return typed, _rejects(latest, OUTSIDE_TEMP_ROW_KEY, {"curt": ("temp_centi", "int")})
+
+
 def _cells(row_key: F.Column, pairs: list[tuple[str, F.Column]]) -> F.Column:
     return F.explode(
         F.array(*[F.struct(row_key.alias("row_key"), F.lit(q).alias("qualifier"), v.cast("string").alias("value")) for q, v in pairs])

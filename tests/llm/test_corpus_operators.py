@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -89,6 +90,17 @@ def test_surrogates_keep_kind_format_and_coreference(spark, docs, rows, empty):
     assert surrogates.replace_personal_data(empty, "k").count() == 0
 
 
+def test_neighbouring_entities_keep_their_own_ends():
+    # Personal data made up for the test.
+    phone, card, ip, iban = "+1 (826) 555-4081", "4111 1111 1111 1111", "190.137.223.204", "BE68 5390 0754 7034"
+    parts = {phone: "phone", "+1 826 555 4081": "phone", "+49 30 1234 5678": "phone", "551-555-0826": "phone", card: "card", "3782 822463 10005": "card", ip: "ip", iban: "iban", "123-45-6789": "ssn", "7.doe@x.com": "email", "2024-10-01": None, "01/10/2024": None, "12:30": None}
+    for order in itertools.permutations(parts, 3):
+        text = " ".join(order)
+        assert [(text[a:b], kind) for a, b, kind in surrogates.find_entities(text)] == [(p, parts[p]) for p in order if parts[p]], text
+    text = "Ms Anna Kovacs, Anna.Kovacs@firm.com"
+    assert [text[a:b] for a, b, _ in surrogates.find_entities(text)] == ["Anna", "Kovacs", "Anna.Kovacs@firm.com"]
+
+
 def test_colliding_surrogates_try_again(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "surrogate", lambda key, kind, value, attempt: str((int(value) // 4 + 7 * attempt) % 1000))
     named = surrogates.assign(spark.range(0, 40).selectExpr("'ssn' kind", "cast(id as string) value"), b"k").collect()

@@ -34,10 +34,13 @@ LETTERS = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
 NAME = re.compile(rf"(?<!\w)({'|'.join(TITLES)})\.? ({LETTERS})(?: ({LETTERS}))?")
 
 TRIGGER = re.compile(r"[0-9@]")
+#: Dates and times (``moment``) are found too, so that no number takes their digits, but they stay.
 ENTITY = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8})
     |(?P<secret>(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z_-]{20,200}|(?=[A-Fa-f]{0,40}[0-9])[0-9A-Fa-f]{32,128})(?![0-9A-Za-z])
       |(?<=["'])(?=[A-Za-z+/_-]{0,40}[0-9])[0-9A-Za-z+/_-]{24,200}={0,2}(?=["']))
+    |(?P<moment>(?:(?<![\w.:])|(?<=[0-9]T))(?:(?:19|20)[0-9]{2}(?P<by>[./-])[0-9]{1,2}(?P=by)[0-9]{1,2}|[0-9]{1,2}(?P<to>[./-])[0-9]{1,2}(?P=to)(?:19|20)[0-9]{2}
+      |[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}|[0-9]{1,2}(?::[0-9]{2}){1,2}(?:[.,][0-9]{1,9})?)(?![.:/-]?[0-9]))
     |(?P<iban>(?<!\w)[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){3,7}(?:[ ]?[0-9A-Z]{1,3})?(?!\w))
     |(?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9]))
     |(?P<phone>(?<![\w+])(?:\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,5}\)?){2,5}|\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4})(?!\w))
@@ -46,6 +49,8 @@ ENTITY = re.compile(
     re.VERBOSE,
 )
 NUMBERS = {"phone", "card", "ssn"}  # identified by their digits alone
+#: The usual groupings of card numbers.
+CARD = re.compile(r"(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -]?)[0-9]{6}\2[0-9]{5}|[0-9]{13,19})(?![.-]?[0-9])")
 
 #: For each script its letters, and syllables from which names are built: beginnings, middles, endings of male, female and family names.
 SCRIPTS = {
@@ -82,6 +87,11 @@ def luhn_sum(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def iban_rest(value: str) -> int:
+    """1 if the check digits of an account number are right."""
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97
+
+
 def like(text: str, pick: Iterator[int]) -> str:
     """Each digit and letter replaced by another of its kind: hexadecimal stays so, as do case and script."""
     hexadecimal = re.fullmatch(r"[0-9a-fA-F]+", text) is not None
@@ -120,8 +130,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         return new[:-1] + str((int(new[-1]) - luhn_sum(new)) % 10) if luhn_sum(value) == 0 else new
     if kind == "iban":
         body = like(value[4:], pick)
-        number = int("".join(str(int(c, 36)) for c in body + value[:2] + "00"))
-        return f"{value[:2]}{98 - number % 97:02d}{body}"
+        return f"{value[:2]}{98 - iban_rest(value[:2] + '00' + body):02d}{body}"
     if kind == "secret":
         prefix = re.match(r"AKIA|gh[a-z]_|sk-|", value).group()
         return prefix + like(value[len(prefix) :], pick)
@@ -138,13 +147,41 @@ def dress(kind: str, mention: str, new: str) -> str:
     return new[0].upper() + new[1:] if kind.startswith("name") and mention[0].isupper() else new
 
 
+def end_of(m: re.Match) -> int:
+    """Where the entity that ``m`` found ends: before the next one, if its groups of digits ran on into that.
+
+    What looks like a card number after a space may begin with groups of this
+    entity. Of several such places, one with right check digits counts, or else
+    the one that leaves the most usual length of a telephone number.
+    """
+    if m.lastgroup not in ("phone", "card", "iban"):
+        return m.end()
+    places = []
+    for gap in re.finditer(" ", m.group()):
+        end = m.start() + gap.start()
+        own = ENTITY.fullmatch(m.string, m.start(), end)
+        digits = sum(map(str.isdigit, m.group()[: gap.start()]))
+        if not own or own.lastgroup != m.lastgroup or digits < 8:
+            continue
+        other = ENTITY.match(m.string, end + 1)
+        if other and other.lastgroup != "card":
+            places.append((1, 0, end))
+            break
+        card = other and CARD.match(m.string, end + 1)
+        if card and (m.lastgroup != "iban" or iban_rest(own.group().replace(" ", "")) == 1):
+            places.append((2 if luhn_sum(re.sub(r"\D", "", card.group())) == 0 else 0, -abs(digits - 12), end))
+    return max(places)[-1] if places else m.end()
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Where personal data stands in ``text``: start, end and kind, in order and without overlap."""
     found = []
     if TRIGGER.search(text):
-        for m in ENTITY.finditer(text):
-            if m.lastgroup != "ip" or all(int(x) < 256 for x in m.group().split(".")):
-                found.append((m.start(), m.end(), m.lastgroup))
+        end = 0
+        while m := ENTITY.search(text, end):
+            end = end_of(m)
+            if m.lastgroup != "moment" and (m.lastgroup != "ip" or all(int(x) < 256 for x in m.group().split("."))):
+                found.append((m.start(), end, m.lastgroup))
     if any(t in text for t in TITLES):
         words: dict[str, str] = {}
         for m in NAME.finditer(text):
@@ -161,11 +198,13 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
 
 
 def merge(first: list[tuple[int, int, str]], second: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Both lists in order, without what overlaps an earlier span."""
+    """Both lists, each without overlaps, in order; where two spans overlap, the longer one stays."""
     out: list[tuple[int, int, str]] = []
     for span in sorted(first + second):
         if not out or span[0] >= out[-1][1]:
             out.append(span)
+        elif span[1] - span[0] > out[-1][1] - out[-1][0]:
+            out[-1] = span
     return out
 
 

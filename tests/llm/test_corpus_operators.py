@@ -108,6 +108,16 @@ def test_colliding_surrogates_try_again(spark, monkeypatch):
     assert len(set(new)) == 40 and not set(new) & {r["value"] for r in named}
 
 
+def test_surrogates_never_run_out(spark):
+    # Most of all addresses of one shape, and telephone numbers without separators, made up for the test.
+    small = spark.range(0, 6000).selectExpr("'ip' kind", "concat_ws('.', id div 1000, id div 100 % 10, id div 10 % 10, id % 10) value")
+    phones = ["+18265554081", "+1 (826) 555-4081", "+493012345678"]
+    values = [("phone", surrogates.normal("phone", p)) for p in phones[1:]] + [("email", f"{c}@{d}.de") for c in "abcdefghijklmnopqrstuvwxyz" for d in "xyz"]
+    named = surrogates.assign(small.unionByName(spark.createDataFrame(values, "kind string, value string")), b"k").collect()
+    assert len(named) == 6080 == len({r["surrogate"] for r in named}) and not {r["surrogate"] for r in named} & {r["value"] for r in named}
+    assert surrogates.normal("phone", phones[0]) == surrogates.normal("phone", phones[1]) == "+1 8265554081"
+
+
 def test_conversations_come_back_as_they_were(spark):
     # Chat turns made up for the test; some hold control strings.
     turns = [

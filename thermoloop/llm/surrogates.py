@@ -51,6 +51,8 @@ ENTITY = re.compile(
 NUMBERS = {"phone", "card", "ssn"}  # identified by their digits alone
 #: The usual groupings of card numbers.
 CARD = re.compile(r"(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -]?)[0-9]{6}\2[0-9]{5}|[0-9]{13,19})(?![.-]?[0-9])")
+#: Country codes have one, two or three digits, which the first ones tell.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})")
 
 #: For each script its letters, and syllables from which names are built: beginnings, middles, endings of male, female and family names.
 SCRIPTS = {
@@ -76,7 +78,7 @@ def choices(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
 def normal(kind: str, mention: str) -> str:
     """What all spellings of an entity have in common."""
     if kind in NUMBERS:
-        country = re.match(r"\+\d+", mention)
+        country = COUNTRY.match(mention)
         return (country.group() + " " if country else "") + re.sub(r"\D", "", mention[country.end() if country else 0 :])
     if kind == "iban":
         return mention.replace(" ", "")
@@ -109,39 +111,44 @@ def like(text: str, pick: Iterator[int]) -> str:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """The normalised surrogate of a normalised entity; each ``attempt`` gives another."""
+    """The normalised surrogate of a normalised entity; each ``attempt`` gives another.
+
+    Later attempts give longer ones, so that they do not run out where few have the shape of the entity.
+    """
     pick = choices(key, kind, value, attempt)
+    wider = attempt // 2
+    more = "0" * wider
     if kind.startswith("name"):
         _, starts, middles, *endings = SCRIPTS[script_of(value)]
         ends = endings[["name_m", "name_f", "name_family"].index(kind)]
-        inner = "".join(middles[next(pick) % len(middles)] for _ in range(1 + attempt // 2))  # longer names once short ones run out
+        inner = "".join(middles[next(pick) % len(middles)] for _ in range(1 + wider))
         return starts[next(pick) % len(starts)] + inner + ends[next(pick) % len(ends)]
     if kind == "email":
         local, _, domain = value.partition("@")
-        return f"{like(local, pick)}@{like(domain.rpartition('.')[0], pick)}.example"  # a domain that nobody can own
+        return f"{like(local + more, pick)}@{like(domain.rpartition('.')[0], pick)}.example"  # a domain that nobody can own
     if kind == "ip":
-        ranges = [(0 if len(x) == 1 else 10 ** (len(x) - 1), min(255, 10 ** len(x) - 1)) for x in value.split(".")]
-        return ".".join(str(low + next(pick) * 256 % 65521 % (high - low + 1)) for low, high in ranges)
+        ranges = [(0 if len(x) == 1 else 10 ** (len(x) - 1), min(255, 10 ** (len(x) + wider) - 1)) for x in value.split(".")]
+        return ".".join(str(low + (next(pick) * 256 + next(pick)) % (high - low + 1)) for low, high in ranges)
     if kind == "phone" and value.startswith("+"):
         country, _, rest = value.partition(" ")
-        return f"{country} {like(rest, pick)}"
+        return f"{country} {like(rest + more, pick)}"
     if kind == "card":
-        new = value[0] + like(value[1:], pick)
+        new = value[0] + like(value[1:] + more, pick)
         return new[:-1] + str((int(new[-1]) - luhn_sum(new)) % 10) if luhn_sum(value) == 0 else new
     if kind == "iban":
-        body = like(value[4:], pick)
+        body = like(value[4:] + more, pick)
         return f"{value[:2]}{98 - iban_rest(value[:2] + '00' + body):02d}{body}"
     if kind == "secret":
         prefix = re.match(r"AKIA|gh[a-z]_|sk-|", value).group()
-        return prefix + like(value[len(prefix) :], pick)
-    return like(value, pick)
+        return prefix + like(value[len(prefix) :] + more, pick)
+    return like(value + more, pick)
 
 
 def dress(kind: str, mention: str, new: str) -> str:
     """The surrogate ``new`` spelled like ``mention``: with its separators or its case."""
     if kind in NUMBERS or kind == "iban":
         signs = iter(new.replace(" ", "").replace("+", ""))
-        return "".join(next(signs) if c.isalnum() else c for c in mention)
+        return "".join(next(signs) if c.isalnum() else c for c in mention) + "".join(signs)
     if mention.isupper():
         return new.upper()
     return new[0].upper() + new[1:] if kind.startswith("name") and mention[0].isupper() else new

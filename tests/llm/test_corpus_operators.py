@@ -211,6 +211,13 @@ def test_mix_meets_targets_and_repeats_within_bounds(docs, rows, empty):
     assert source_mix.mix_sources(empty).count() == 0 and source_mix.mixed_documents(empty).columns == empty.columns
 
 
+def test_sources_without_words_are_mixed_once(spark):
+    texts = [(1, "one two three", "a"), (2, "four", "b"), (3, None, "c"), (4, "", "c"), (5, " \n", None)]
+    mix = {r["doc_id"]: r for r in source_mix.mix_sources(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()}
+    assert sorted(mix) == [1, 2, 3, 4, 5] and [mix[i]["copies"] for i in (3, 4, 5)] == [1, 1, 1]
+    assert mix[1]["taken"] == 3 and sum(r["taken"] for r in mix.values()) <= 4
+
+
 def test_rules_measure_and_bound_rejections(spark, docs, rows, empty):
     def repeated(w):
         seen, marked = Counter(tuple(w[i : i + 8]) for i in range(len(w) - 7)), set()

@@ -60,9 +60,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     sources = sources.select(F.col("source").alias("_source"), "source_size", "target", (F.col("until") - F.col("source_size")).alias("before"))
     queued = queued.join(sources, F.col("source").eqNullSafe(F.col("_source")))
 
-    passes = F.sequence(F.lit(0), F.greatest(F.lit(1), F.least(F.lit(max_repeats), F.ceil(F.col("target") / F.col("source_size")))).cast("int") - 1)
-    each = queued.withColumn("pass", F.explode(F.coalesce(passes, F.array(F.lit(0)))))
-    finish = F.coalesce((F.col("pass") * F.col("source_size") + F.col("through") - F.col("before")) / F.col("target"), F.lit(0.0))
+    # A source without words has no target and is passed once.
+    needed = F.coalesce(F.ceil(F.try_divide("target", "source_size")), F.lit(1))
+    passes = F.sequence(F.lit(0), F.greatest(F.lit(1), F.least(F.lit(max_repeats), needed)).cast("int") - 1)
+    each = queued.withColumn("pass", F.explode(passes))
+    finish = F.coalesce(F.try_divide(F.col("pass") * F.col("source_size") + F.col("through") - F.col("before"), F.col("target")), F.lit(0.0))
     each = each.select("row", "doc_id", "size", "source_size", "target", "pass", finish.alias("finish"))
     served = running_totals(each, [F.col("finish"), F.xxhash64("doc_id", "pass"), F.col("row"), F.col("pass")], {"served": "size"})
     budget = F.broadcast(targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("budget")))

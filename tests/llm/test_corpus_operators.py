@@ -218,6 +218,15 @@ def test_sources_without_words_are_mixed_once(spark):
     assert mix[1]["taken"] == 3 and sum(r["taken"] for r in mix.values()) <= 4
 
 
+def test_mix_takes_rows_one_by_one_whatever_their_id(spark):
+    rows = [(None if i % 2 else 7, " ".join([f"w{i}"] * (5 + i)), "a" if i < 10 else "b") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = Counter(r["text"] for r in source_mix.mixed_documents(docs).collect())
+    copies = sorted((r["size"], r["copies"]) for r in source_mix.mix_sources(docs).collect())
+    assert copies == [(5 + i, mixed[t]) for i, (_, t, _) in enumerate(rows)]
+    assert sum(mixed[t] * (5 + i) for i, (_, t, _) in enumerate(rows)) <= sum(5 + i for i in range(40)) and len({n for _, n in copies}) > 1
+
+
 def test_rules_measure_and_bound_rejections(spark, docs, rows, empty):
     def repeated(w):
         seen, marked = Counter(tuple(w[i : i + 8]) for i in range(len(w) - 7)), set()

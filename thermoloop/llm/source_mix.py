@@ -40,7 +40,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
     return weighed.crossJoin(F.broadcast(level)).select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = 3, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = 3, seed: int = 7, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
 
     ``size`` counts the words of ``text`` (null: none) and ``taken`` those the
@@ -48,11 +48,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     only on ``seed``, ids and sizes, so reruns agree. A null source is a
     source like any other. Rows that repeat a ``doc_id`` count one by one;
     documents without words are in the mix once for each pass that reaches them.
-    Other columns are ignored; an empty table gives an empty mix.
+    Rows without a ``doc_id`` are shuffled by their text. Columns named in
+    ``keep`` are in the result too, others are ignored; an empty table gives an
+    empty mix.
     """
-    counted = materialise(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+    shuffle = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed))).alias("_shuffle")
+    counted = materialise(docs.select("doc_id", *keep, "source", shuffle, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = materialise(source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "targets")
-    shuffled = [F.col("source").asc_nulls_last(), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("size")]
+    shuffled = [F.col("source").asc_nulls_last(), F.col("_shuffle"), F.col("doc_id"), F.col("size"), *map(F.col, keep)]
     queued = running_totals(counted.withColumn("one", F.lit(1)), shuffled, {"through": "size", "row": "one"})
 
     # The total before a source is where its own queue begins.
@@ -65,20 +68,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     passes = F.sequence(F.lit(0), F.greatest(F.lit(1), F.least(F.lit(max_repeats), needed)).cast("int") - 1)
     each = queued.withColumn("pass", F.explode(passes))
     finish = F.coalesce(F.try_divide(F.col("pass") * F.col("source_size") + F.col("through") - F.col("before"), F.col("target")), F.lit(0.0))
-    each = each.select("row", "doc_id", "size", "source_size", "target", "pass", finish.alias("finish"))
+    each = each.select("row", "doc_id", *keep, "size", "source_size", "target", "pass", finish.alias("finish"))
     served = running_totals(each, [F.col("finish"), F.xxhash64("doc_id", "pass"), F.col("row"), F.col("pass")], {"served": "size"})
     budget = F.broadcast(targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("budget")))
     within = (F.col("served") <= F.col("budget")).cast("int")
-    copies = served.crossJoin(budget).groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum(within).alias("copies"))
+    copies = served.crossJoin(budget).groupBy("row", "doc_id", *keep, "size", "source_size", "target").agg(F.sum(within).alias("copies"))
     return copies.drop("row").withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = 3, seed: int = 7) -> DataFrame:
-    """The mix itself: ``docs`` with all columns, each row as often as the mix takes it.
-
-    Rows without a ``doc_id`` cannot be named by the mix and are left out.
-    """
-    copies = mix_sources(docs, weights, max_repeats, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    whole = docs.select(F.struct("*").alias("_row"), F.col("doc_id"))
-    repeated = whole.join(copies, "doc_id").select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select("_row.*")
+    """The mix itself: ``docs`` with all columns, each row as often as the mix takes it, with or without a ``doc_id``."""
+    keyed = materialise(docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_key")), "keyed")
+    copies = mix_sources(keyed.select("_row.doc_id", "_row.source", "_row.text", "_key"), weights, max_repeats, seed, ("_key",))
+    taken = copies.where("copies > 0").select("_key", F.col("copies").cast("int").alias("_copies"))
+    return keyed.join(taken, "_key").select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")

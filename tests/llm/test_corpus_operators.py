@@ -101,6 +101,19 @@ def test_neighbouring_entities_keep_their_own_ends():
     assert [text[a:b] for a, b, _ in surrogates.find_entities(text)] == ["Anna", "Kovacs", "Anna.Kovacs@firm.com"]
 
 
+def test_names_are_found_by_what_stands_around_them():
+    # Names and addresses made up for the test.
+    texts = [
+        "Dr. Anna Kovacs left", "Herr Prof. Dr. Anna Kovacs kam", "El Sr. Anna Kovacs", "M. Anna Kovacs est là", "Hello, my name is Anna Kovacs.", "Ich heiße Anna Kovacs",
+        "Subject: x\nFrom: Anna Kovacs\n", "Thanks\n\nKind regards,\nAnna Kovacs\n", 'to "Anna Kovacs" <office@firm.com>',
+    ]
+    for text in texts:
+        assert [text[a:b] for a, b, kind in surrogates.find_entities(text) if kind != "email"] == ["Anna", "Kovacs"], text
+    for text in ["my name is unknown", "Size M Screws", "with regards to Paris", "a < b", "Dresden and Professors"]:
+        assert surrogates.find_entities(text) == []
+    assert surrogates.surrogate(b"k", "name_given", "anna", 0) != "anna"
+
+
 def test_colliding_surrogates_try_again(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "surrogate", lambda key, kind, value, attempt: str((int(value) // 4 + 7 * attempt) % 1000))
     named = surrogates.assign(spark.range(0, 40).selectExpr("'ssn' kind", "cast(id as string) value"), b"k").collect()

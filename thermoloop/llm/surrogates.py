@@ -1,7 +1,9 @@
 """Personal data replaced by keyed surrogates of the same type, gender, script and format.
 
 Found are e-mail and IP addresses, telephone, card and account numbers,
-access tokens, and names that follow a title (which gives the gender). A
+access tokens, and names that follow a title (which mostly gives the gender) or
+an introduction, stand in a ``From:`` line or under a letter, or come before an
+e-mail address in angle brackets. A
 surrogate is derived from a secret key and the normalised entity, so every
 mention of an entity, in any document and spelling, gets the same one, and
 the text around it stays as it was.
@@ -25,13 +27,27 @@ from pyspark.sql import functions as F
 
 from thermoloop.llm.common import materialise
 
-#: Titles that come before a name, with the gender they tell.
+#: Titles that come before a name, with the gender they tell, if any.
 TITLES = {
     "Mr": "m", "Herr": "m", "Herrn": "m", "Monsieur": "m", "Señor": "m", "господин": "m", "г-н": "m", "κύριος": "m",
     "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "госпожа": "f", "г-жа": "f", "κυρία": "f",
+    "Sr.": "m", "M.": "m", "Señorita": "f", "Sra": "f", "Srta": "f", "Mlle": "f", "Signor": "m", "Signora": "f",
+    "Dr": "given", "Prof": "given", "Professor": "given", "Mx": "given", "д-р": "given",
 }
 LETTERS = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
-NAME = re.compile(rf"(?<!\w)({'|'.join(TITLES)})\.? ({LETTERS})(?: ({LETTERS}))?")
+NAMES = rf"({LETTERS})(?: ({LETTERS}))?"
+NAME = re.compile(rf"(?<!\w)({'|'.join(map(re.escape, sorted(TITLES, key=len, reverse=True)))})\.? (?:(?:Dr|Prof)\.? )*+{NAMES}")
+TITLE_MARKS = [f"{title}{dot} " for title in TITLES for dot in ("", ".")]
+#: What else comes before a name, in lower case: introductions, the sender of a letter, and its last words.
+INTRODUCTIONS = ["my name is", "mein name ist", "ich heiße", "je m'appelle", "je m’appelle", "mon nom est", "me llamo", "mi nombre es", "mi chiamo", "меня зовут", "με λένε"]
+SENDERS = ["from:", "von:", "от:"]
+CLOSINGS = ["regards", "sincerely", "yours truly", "yours faithfully", "best wishes", "freundlichen grüßen", "viele grüße", "cordialement", "atentamente", "un saludo", "с уважением"]
+NAME_CUES = [
+    (INTRODUCTIONS, re.compile(rf"(?<!\w)(?i:{'|'.join(INTRODUCTIONS)}) {NAMES}")),
+    (SENDERS, re.compile(rf"^(?i:{'|'.join(SENDERS)})[ \t]*[\"']?{NAMES}", re.M)),
+    (CLOSINGS, re.compile(rf"(?i:{'|'.join(CLOSINGS)})[,.!]?[ \t]*\r?\n\s*{NAMES}[ \t]*\r?$", re.M)),
+    (["<"], re.compile(rf"(?<!\w)({LETTERS}) ({LETTERS})[\"']? <(?=[^\s<>@]{{1,64}}@)")),
+]
 
 TRIGGER = re.compile(r"[0-9@]")
 #: Dates and times (``moment``) are found too, so that no number takes their digits, but they stay.
@@ -120,7 +136,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     more = "0" * wider
     if kind.startswith("name"):
         _, starts, middles, *endings = SCRIPTS[script_of(value)]
-        ends = endings[["name_m", "name_f", "name_family"].index(kind)]
+        ends = endings[0] + endings[1] if kind == "name_given" else endings[["name_m", "name_f", "name_family"].index(kind)]
         inner = "".join(middles[next(pick) % len(middles)] for _ in range(1 + wider))
         return starts[next(pick) % len(starts)] + inner + ends[next(pick) % len(ends)]
     if kind == "email":
@@ -189,14 +205,17 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             end = end_of(m)
             if m.lastgroup != "moment" and (m.lastgroup != "ip" or all(int(x) < 256 for x in m.group().split("."))):
                 found.append((m.start(), end, m.lastgroup))
-    if any(t in text for t in TITLES):
+    named = [(TITLES[m[1]], m[2], m[3]) for m in NAME.finditer(text)] if any(mark in text for mark in TITLE_MARKS) else []
+    lower = text.lower()
+    named += [("given", m[1], m[2]) for marks, cue in NAME_CUES if any(mark in lower for mark in marks) for m in cue.finditer(text)]
+    if named:
         words: dict[str, str] = {}
-        for m in NAME.finditer(text):
-            names = [w for w in m.groups()[1:] if w and w[0].isupper()][: 2 if m[2][0].isupper() else 0]
+        for gender, *both in sorted(named, key=lambda name: name[0] == "given"):  # a title that tells the gender counts first
+            names = [w for w in both if w and w[0].isupper()] if both[0][0].isupper() else []
             if names:
                 words.setdefault(names[-1], "name_family")
             if len(names) == 2:
-                words.setdefault(names[0], f"name_{TITLES[m[1]]}")
+                words.setdefault(names[0], f"name_{gender}")
         words |= {w.upper(): kind for w, kind in words.items()}
         if words:  # every mention in the document, with or without its title
             again = re.compile(rf"(?<!\w)(?:{'|'.join(sorted(map(re.escape, words), key=len, reverse=True))})(?!\w)")

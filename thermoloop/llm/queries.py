@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoloop.llm import near_duplicates, piece_encoding, quality_classifier, quality_rules, source_mix, surrogates, text_search, token_files
+from thermoloop.llm import collocations, language_id, near_duplicates, piece_encoding, quality_classifier, quality_rules, source_mix, surrogates, text_search, token_files
 from thermoloop.llm.common import read_corpus
 from thermoloop.session import new_work_dir
 
@@ -65,3 +65,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best documents by BM25 for every hundredth document, which itself is among them."""
     docs = read_corpus(spark, tables_dir, "documents")
     return text_search.search(docs, docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    return language_id.predict_languages(read_corpus(spark, tables_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_corpus(spark, tables_dir, "documents"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +31,19 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_by_worker(name: str, version: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned for this ``version`` of ``name``, kept by a Python worker from task to task.
+
+    Functions reach workers as copies, so a module of this package holds
+    nothing between tasks, and workers may not have the package at all. The
+    interpreter's own ``sys`` is what all tasks of a worker share.
+    """
+    kept = vars(sys).setdefault("thermoloop_kept", {})
+    if kept.get(name, (None,))[0] != version:
+        kept[name] = version, make()
+    return kept[name][1]
+
+
 def running_totals(df: DataFrame, order_by: list[Column], totals: dict[str, str]) -> DataFrame:
     """Add running totals: for each new column of ``totals``, the sum of its source column up to and including this row.
 

@@ -23,7 +23,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -31,6 +30,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoloop.llm.common import kept_by_worker
+
 SPACE = "▁"  # stands for a space in pieces
 UNKNOWN_PENALTY = 10.0  # below the lowest score of any piece
 BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))  # odd multipliers of two rolling hashes
@@ -232,12 +233,6 @@ class PieceTable:
         return b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=1)
-def words_met(model: str) -> dict[str, bytes]:
-    """Ids of the words that this Python worker has met with a model, kept from task to task."""
-    return {}
-
-
 HELD = "\U0010ffff"  # holds the place of SPACE in a text; no piece has this character
 
 
@@ -253,7 +248,7 @@ def encode_pieces(docs: DataFrame, model_file: str, merged: bool = True) -> Data
 
     @F.pandas_udf("struct<ids:array<int>,exact:boolean>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = words_met(model)
+        known = kept_by_worker("words in pieces", model, dict)
         for texts in (batch.iloc[k : k + 2500] for batch in batches for k in range(0, len(batch), 2500)):
             ids = table.encode(texts, known)
             exact = [table.decode(x.tolist()) == (t or "") for x, t in zip(ids, texts)]

@@ -140,5 +140,6 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     which costs less than moving whole texts to join them with their scores.
     """
     chosen = labels.where(training_row()).select("doc_id", "quality")
-    known = docs.select("doc_id", "text").join(chosen, "doc_id").select("quality", statistics("text").alias("x"))
+    measured = docs.where(training_row()).select("doc_id", statistics("text").alias("x"))
+    known = measured.join(chosen, "doc_id").select("quality", "x")
     return docs.where(scorer(fit(known))(statistics("text")) >= 0.5)

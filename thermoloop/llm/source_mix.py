@@ -11,6 +11,7 @@ any stretch of the mix, and the mix ends where its budget is used up.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,8 +78,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = 3, seed: int = 7) -> DataFrame:
-    """The mix itself: ``docs`` with all columns, each row as often as the mix takes it, with or without a ``doc_id``."""
-    keyed = materialise(docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_key")), "keyed")
-    copies = mix_sources(keyed.select("_row.doc_id", "_row.source", "_row.text", "_key"), weights, max_repeats, seed, ("_key",))
-    taken = copies.where("copies > 0").select("_key", F.col("copies").cast("int").alias("_copies"))
-    return keyed.join(taken, "_key").select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")
+    """The mix itself: ``docs`` with all columns, each row as often as the mix takes it, with or without a ``doc_id``.
+
+    Rows read from files are told apart by file and place, which hold on every
+    read; other rows are written first.
+    """
+    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")]
+    try:
+        keyed = docs.select(F.struct("*").alias("_row"), *place)
+    except AnalysisException:  # no files behind these rows
+        keyed = materialise(docs, "unmixed").select(F.struct("*").alias("_row"), *place)
+    copies = mix_sources(keyed.select("_row.doc_id", "_row.source", "_row.text", "_file", "_place"), weights, max_repeats, seed, ("_file", "_place"))
+    taken = copies.where("copies > 0").select("_file", "_place", F.col("copies").cast("int").alias("_copies"))
+    return keyed.join(taken, ["_file", "_place"]).select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")

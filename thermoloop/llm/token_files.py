@@ -20,13 +20,15 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from thermoloop.llm.common import kept_by_worker
+
 #: (ids in a word, bits of each) by selector; selector 0 is the escape for one id in a word of its own.
 PACKINGS = [(1, 64), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
 COUNTS = np.array([n for n, _ in PACKINGS])
@@ -126,12 +128,6 @@ class Encoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, WORD_IN_TEXT.findall(text or ""))), "<u4")
 
 
-@lru_cache(maxsize=1)
-def encoder_of(vocabulary: str) -> Encoder:
-    """The encoder of this Python worker, which keeps the words it has met from task to task."""
-    return Encoder(vocabulary)
-
-
 def segment_row(part: int, segment: int, docs: list[tuple[int, np.ndarray]]) -> dict:
     ids = np.concatenate([x for _, x in docs])
     blocks = [pack(ids[k : k + BLOCK]) for k in range(0, len(ids), BLOCK)]
@@ -144,11 +140,14 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int)
 
     ``vocabulary`` is the content of a byte-level tokenizer file. Null and
     empty texts have just the end id. Rows without ``doc_id`` come first; rows
-    that share one follow each other. Other columns are ignored.
+    that share one follow each other in the order of their texts. Other columns are ignored.
     """
 
+    version = sha256(vocabulary.encode()).hexdigest()
+
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, held, size, number, part = encoder_of(vocabulary), [], 0, 0, 0
+        encoder = kept_by_worker("token encoder", version, lambda: Encoder(vocabulary))
+        held, size, number, part = [], 0, 0, 0
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else part
             missing = batch["doc_id"].isna().to_numpy()
@@ -161,7 +160,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int)
         if held:
             yield pd.DataFrame([segment_row(part, number, held)])
 
-    in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     in_order.withColumn("part", F.spark_partition_id()).mapInPandas(segments, SEGMENT_COLUMNS).write.parquet(path)
 
     spark = docs.sparkSession

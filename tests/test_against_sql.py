@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_query
-from thermoloop.operators import catalog_sql, reports_sql, scoring_sql, work_queue_sql
+from thermoloop.operators import boiler_burns_sql, catalog_sql, reports_sql, scoring_sql, work_queue_sql
 from thermoloop.plans import queries as Q
 from thermoloop.plans import scoring_jobs_sql
 from thermoloop.sources import cells_sql, readings_sql, weather_sql
@@ -64,6 +64,7 @@ CASES = {
     "scenario_usage": (catalog_sql.SCENARIO_USAGE_SQL, SCEN),
     "weather_stream": (weather_sql.WEATHER_LOAD_SQL, ["city_id", "ts"]),
     "readings_stream": (readings_sql.READINGS_LOAD_SQL, READ),
+    "boiler_burns": (boiler_burns_sql.BOILER_BURNS_SQL, ["device_id", "start_ts"]),
     "incremental_scoring": (incremental_scoring_sql.INCREMENTAL_SCORING_SQL, RUN),
 }
 

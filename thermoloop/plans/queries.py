@@ -452,6 +452,13 @@ def readings_stream(spark: SparkSession, d: str) -> DataFrame:
     return run_readings_stream(spark, f"{d.rstrip('/')}/sensor_readings*.parquet", new_work_dir(spark, "readings_stream"))
 
 
+def boiler_burns(spark: SparkSession, d: str) -> DataFrame:
+    """Every burn of every boiler with its start, end and length, from readings that arrive as a stream."""
+    from thermoloop.streaming.burn_stream import run_burn_stream
+
+    return run_burn_stream(spark, f"{d.rstrip('/')}/sensor_readings*.parquet", new_work_dir(spark, "boiler_burns"))
+
+
 def incremental_scoring(spark: SparkSession, d: str) -> DataFrame:
     """Uploaded runs streamed through the hourly scoring clock, stopped at AS_OF."""
     from thermoloop.streaming.incremental_scoring import run_incremental_scoring

@@ -49,11 +49,13 @@ def merge_partitions(
     the time span only, prune the scan, and a semi join picks the rest.
 
     ``stage_path`` names the batch. The merged rows are staged there in full
-    before the store changes; when a batch is replayed, a finished stage is
-    applied again, so a crash between removing and moving folders loses
-    nothing.
+    before the store changes; when a batch is replayed after a crash, a
+    finished stage is applied again, so a crash between removing and moving
+    folders loses nothing. Once the store has changed, a replay can merge
+    again, and the stage is removed.
     """
     stage = complete_stage(spark, stage_path)
+    left_by_a_crash = stage is not None
     if stage is None:
         first = partition_cols[0]
         values = [r[0] for r in batch.select(first).distinct().collect()]
@@ -67,6 +69,14 @@ def merge_partitions(
         stage = fresh_path(f"{stage_path.rstrip('/')}/attempt")
         write_snapshot(merge(rows), stage)
     replace_partitions(spark.read.parquet(stage), store_path, partition_cols)
+    if not left_by_a_crash:
+        remove_folder(spark, stage)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:

@@ -176,8 +176,11 @@ def test_incremental_scoring_survives_restart(spark, scratch):
     staging.mkdir()
     landing.mkdir()
     files = _split_parquet(f"{d}/heating_runs.parquet", staging, 3, "loaded_ts")
-    readings = read_table(spark, d, "sensor_readings")
     out = f"{scratch}/out"
+
+    def readings():
+        return read_table(spark, d, "sensor_readings")
+
     shutil.copy(files[0], landing / files[0].name)
     run_incremental_scoring(spark, str(landing), readings, out, AS_OF, max_files_per_trigger=1)
     for f in files[1:]:
@@ -188,6 +191,32 @@ def test_incremental_scoring_survives_restart(spark, scratch):
     assert_same_rows(final, duck_query(d, incremental_scoring_sql.INCREMENTAL_SCORING_SQL), key)
 
 
+def test_readings_that_land_while_the_scoring_stream_runs_count(spark, scratch):
+    from thermoloop.schemas import HEATING_RUNS, SENSOR_READINGS
+    from thermoloop.streaming.incremental_scoring import run_incremental_scoring
+
+    start, landing = dt.datetime(2025, 12, 1, 10, tzinfo=UTC), f"{scratch}/readings"
+    runs = [(f"0000000{i}", start, start, "0000001", 200, 1, 1, None, start) for i in (1, 2)]
+    for run in runs:
+        spark.createDataFrame([run], HEATING_RUNS).coalesce(1).write.mode("append").parquet(f"{scratch}/runs")
+
+    def land(device, value):
+        row = (device, "ti0A0001", start + dt.timedelta(seconds=60), "0000001", value, start + dt.timedelta(seconds=90))
+        spark.createDataFrame([row], SENSOR_READINGS).write.mode("append").parquet(landing)
+
+    def clock(batch_id):
+        """The first batch is early; before the second one, readings of both runs have landed."""
+        if batch_id == 0:
+            return start
+        land("00000001", 2000)
+        land("00000002", 2000)
+        return start + dt.timedelta(hours=3)
+
+    land("00000009", 1)
+    found = run_incremental_scoring(spark, f"{scratch}/runs", lambda: spark.read.schema(SENSOR_READINGS).parquet(landing), f"{scratch}/out", clock, 1)
+    assert sorted((r["device_id"], r["score"]) for r in found.collect()) == [("00000001", 60), ("00000002", 60)]
+
+
 def test_in_store_scoring_matches_snapshot_job(spark, scratch):
     d = data_dir("odd")
     q, runs, rd = (read_table(spark, d, n) for n in ("score_queue", "heating_runs", "sensor_readings"))

@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 
 from thermoloop.operators import scoring as S
 from thermoloop.operators import windows as W
-from thermoloop.schemas import HEATING_RUNS, SENSOR_READINGS
+from thermoloop.schemas import HEATING_RUNS, SENSOR_READINGS, CostRules
 
 UTC = dt.timezone.utc
 BASE = 1_760_000_400  # an hour boundary (epoch seconds)
 TEMP, BOILER = "ti0A0001", "bs0B0002"
+RULES = [CostRules(), CostRules(window_s=1800), CostRules(window_s=7200, set_point_scale=11, miss_charge_s=9)]
 DEVICES = ["0000000a", "0000000b"]
 
 
@@ -26,14 +27,14 @@ run_st = st.tuples(st.sampled_from(DEVICES), st.integers(-40, 3640), st.sampled_
 reading_st = st.tuples(
     st.sampled_from(DEVICES),
     st.sampled_from([TEMP, BOILER, BOILER]),
-    st.integers(-45, 7300),
+    st.integers(-45, 10900),
     st.sampled_from(["0000001", "0000002"]),
-    st.one_of(st.none(), st.integers(0, 3), st.integers(1940, 2060)),
+    st.one_of(st.none(), st.integers(0, 3), st.integers(1940, 2060), st.integers(2140, 2260)),
     st.sampled_from([0, 60]),
 )
 
 
-def model(runs, readings):
+def model(runs, readings, rules):
     """Literal reading of the cost rules, one run at a time."""
     keyed = {}
     for dev, sensor, t, suffix, value, loaded in readings:
@@ -43,13 +44,13 @@ def model(runs, readings):
             keyed[key] = cand
     out = {}
     for dev, start, set_temp in set(runs):
-        target = set_temp * 10
-        win = [(s, t, suffix, c[3]) for (d, s, t, suffix), c in keyed.items() if d == dev and start <= t < start + 3600 and c[3] is not None]
+        target = set_temp * rules.set_point_scale
+        win = [(s, t, suffix, c[3]) for (d, s, t, suffix), c in keyed.items() if d == dev and start <= t < start + rules.window_s and c[3] is not None]
         temps = [(t, v) for s, t, _, v in win if s == TEMP]
         boiler = [(t, v) for s, t, _, v in win if s == BOILER]
         peak = max((v for _, v in temps), default=None)
         hits = [t - start for t, v in temps if v >= target]
-        ttt = max(hits) if hits else 4200
+        ttt = max(hits) if hits else rules.miss_charge_s
         on_time = sum(1 for _, v in boiler if v == 1)
         pairs = [(a, b) for a in boiler for b in boiler if a[1] == 1 and b[1] != 1 and b[0] == a[0] - 1]
         starts, overflows = len(pairs), sum(1 for _, b in pairs if b[1] == 2)
@@ -61,9 +62,9 @@ def model(runs, readings):
 
 
 @pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(runs=st.lists(run_st, min_size=1, max_size=4), readings=st.lists(reading_st, min_size=0, max_size=60))
-def test_run_score_matches_model(spark, monkeypatch, strategy, runs, readings):
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rules=st.sampled_from(RULES), runs=st.lists(run_st, min_size=1, max_size=4), readings=st.lists(reading_st, min_size=0, max_size=60))
+def test_run_score_matches_model(spark, monkeypatch, strategy, rules, runs, readings):
     monkeypatch.setattr(W, "BROADCAST_RUN_HOURS", W.BROADCAST_RUN_HOURS if strategy == "broadcast" else 0)
     # Keep one set point per run key, as copies of a run are identical.
     runs = list({(d, s): (d, s, t) for d, s, t in runs}.values())
@@ -75,7 +76,7 @@ def test_run_score_matches_model(spark, monkeypatch, strategy, runs, readings):
         (r["device_id"], int(r["start_ts"].replace(tzinfo=UTC).timestamp()) - BASE): (
             r["starts"], r["on_time"], r["overflows"], r["peak"], r["time_to_target"], r["score"]
         )
-        for r in S.run_score(spark.createDataFrame(run_rows, HEATING_RUNS), spark.createDataFrame(reading_rows, SENSOR_READINGS)).collect()
+        for r in S.run_score(spark.createDataFrame(run_rows, HEATING_RUNS), spark.createDataFrame(reading_rows, SENSOR_READINGS), costs=rules).collect()
     }
-    expected = model(runs, readings)
+    expected = model(runs, readings, rules)
     assert got == expected

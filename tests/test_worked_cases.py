@@ -85,6 +85,16 @@ def test_trial_weights_choose_another_scenario(spark, runs):
     assert (same["slot"], same["mean_score"]) == (same["trial_slot"], same["trial_mean_score"])
 
 
+@pytest.mark.parametrize(("window_s", "peak", "last_hit"), [(1800, 2010, 300), (7200, 2100, 5400)])
+def test_a_trial_with_another_window_scores_as_that_window_does(spark, runs, readings, window_s, peak, last_hit):
+    late = spark.createDataFrame([reading(TEMPERATURE_SENSOR, 5400, 2100), reading(TEMPERATURE_SENSOR, 2500, 2050)], SENSOR_READINGS)
+    rules, landed, one = CostRules(window_s=window_s, set_point_scale=9), readings.unionByName(late), runs.where(F.col("slot") == ONE)
+    alone = S.run_score(one, landed, costs=rules).first()
+    trial = cost_trials.trial_cost_weights(spark, one, landed, rules).first()
+    assert (alone["peak"], alone["time_to_target"]) == (peak, last_hit)
+    assert trial["trial_mean_score"] == alone["score"] != trial["mean_score"]
+
+
 def test_hits_and_silence(runs, readings):
     hits = by_slot(S.target_hits(runs, readings), "target", "hit_count", "first_hit_s", "last_hit_s")
     assert hits == {ONE: (2000, 2, 100, 200), THREE: (2000, 2, 100, 200)}

@@ -1,6 +1,7 @@
 """Column expressions shared by the operators: epoch arithmetic, strict parsing and rounding."""
 
 from thermoloop.functions.expressions import (
+    as_utc,
     epoch_s,
     from_epoch_s,
     from_rev,
@@ -14,6 +15,7 @@ from thermoloop.functions.expressions import (
 )
 
 __all__ = [
+    "as_utc",
     "epoch_s",
     "from_epoch_s",
     "from_rev",

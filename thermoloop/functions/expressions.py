@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thermoloop.schemas import REV_BASE, SCORE_TICK_OFFSET_S, WINDOW_S
+from thermoloop.schemas import HOUR_S, REV_BASE, SCORE_TICK_OFFSET_S
 
 # Text that is a whole number: an optional minus sign and ASCII digits only.
 INTEGER_TEXT = r"^-?[0-9]+\z"
@@ -15,6 +17,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def as_utc(t: dt.datetime) -> dt.datetime:
+    """A timezone-aware UTC datetime (naive input is taken as UTC)."""
+    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
+
+
 def epoch_s(ts: Column | str) -> Column:
     """Whole epoch seconds of a timestamp."""
     return F.unix_seconds(_col(ts))
@@ -26,7 +33,7 @@ def from_epoch_s(seconds: Column | str) -> Column:
 
 def hour_bucket(ts: Column | str) -> Column:
     """UTC hour number of a timestamp: floor(epoch / 3600)."""
-    return F.floor(epoch_s(ts) / F.lit(WINDOW_S))
+    return F.floor(epoch_s(ts) / F.lit(HOUR_S))
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -36,8 +43,8 @@ def utc_day(ts: Column | str) -> Column:
 
 def next_score_tick(seconds: Column) -> Column:
     """The first hh:05:00 instant strictly after ``seconds`` (epoch seconds), as epoch seconds."""
-    return F.floor((seconds - F.lit(SCORE_TICK_OFFSET_S)) / F.lit(WINDOW_S)) * WINDOW_S + (
-        SCORE_TICK_OFFSET_S + WINDOW_S
+    return F.floor((seconds - F.lit(SCORE_TICK_OFFSET_S)) / F.lit(HOUR_S)) * HOUR_S + (
+        SCORE_TICK_OFFSET_S + HOUR_S
     )
 
 

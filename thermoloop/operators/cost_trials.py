@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from thermoloop.operators.catalog import best_scenario_per_cluster, scenario_mean_score
 from thermoloop.operators.clustering import X, Y, assign_per_device, lloyd_per_device
-from thermoloop.operators.scoring import COSTS, score_col, scored, time_to_target_col
+from thermoloop.operators.scoring import COSTS, score_col, scored, target_col, time_to_target_col
 from thermoloop.operators.windows import distinct_runs
-from thermoloop.schemas import RUN_KEY, SET_POINT_SCALE, CostRules
+from thermoloop.schemas import RUN_KEY, CostRules
 from thermoloop.session import checkpoint
 
 
@@ -18,12 +18,18 @@ def trial_cost_weights(
 ) -> DataFrame:
     """Per device and condition cluster, the winning scenario under the present and under the trial weights.
 
-    Both scores come from one pass over the readings; stored scores play no
-    part. Each device's runs are clustered once, so only the weights differ.
+    Stored scores play no part. Each device's runs are clustered once, so only
+    the scores differ. Both come from one pass over the readings, unless the
+    trial has another window length or set-point scale. Runs without a
+    temperature reading in either window are left out.
     """
-    terms = scored(distinct_runs(runs).select(*RUN_KEY, "set_temp", X, Y), readings, costs=present)
-    other = terms.withColumn("time_to_target", time_to_target_col(costs=trial))
-    other = other.withColumn("trial", score_col(F.col("set_temp").cast("long") * SET_POINT_SCALE, trial))
+    distinct = distinct_runs(runs).select(*RUN_KEY, "set_temp", X, Y)
+    terms = scored(distinct, readings, costs=present)
+    if (trial.window_s, trial.set_point_scale) == (present.window_s, present.set_point_scale):
+        other = terms.withColumn("time_to_target", time_to_target_col(costs=trial)).withColumn("trial", score_col(target_col(trial), trial))
+    else:
+        tried = scored(distinct, readings, costs=trial).select(*RUN_KEY, F.col("computed_score").alias("trial"))
+        other = terms.join(tried.where(F.col("trial").isNotNull()), RUN_KEY)
     usable = other.where(F.col("computed_score").isNotNull() & F.col(X).isNotNull() & F.col(Y).isNotNull())
     training = checkpoint(usable.select(*RUN_KEY, X, Y, F.col("computed_score").alias("score"), "trial"))
 

@@ -42,6 +42,7 @@ from thermoloop.schemas import (
     BOILER_OVERFLOW,
     BOILER_SENSOR,
     RUN_KEY,
+    HOUR_S,
     SET_POINT_SCALE,
     TEMPERATURE_SENSOR,
     WINDOW_S,
@@ -51,7 +52,7 @@ from thermoloop.schemas import (
 COSTS = CostRules()
 
 
-def window_bounds(runs: DataFrame) -> tuple[int, int, list[int]] | None:
+def window_bounds(runs: DataFrame, window_s: int = WINDOW_S) -> tuple[int, int, list[int]] | None:
     """Smallest start, largest window end (epoch seconds) and the days since 1970 that a batch of runs touches.
 
     One tiny aggregate; the result becomes literal filters that Parquet can
@@ -61,11 +62,11 @@ def window_bounds(runs: DataFrame) -> tuple[int, int, list[int]] | None:
     driver's local time zone.
     """
     s = epoch_s("start_ts")
-    day = F.explode(F.array(F.floor(s / 86400), F.floor((s + WINDOW_S - 1) / 86400)))
+    day = F.explode(F.sequence(F.floor(s / 86400), F.floor((s + window_s - 1) / 86400)))
     row = runs.select(s.alias("s"), day.alias("day")).agg(F.min("s").alias("lo"), F.max("s").alias("hi"), F.collect_set("day").alias("days")).first()
     if row is None or row["lo"] is None:
         return None
-    return int(row["lo"]), int(row["hi"]) + WINDOW_S, sorted(row["days"])
+    return int(row["lo"]), int(row["hi"]) + window_s, sorted(row["days"])
 
 
 def _tagged_readings(readings: DataFrame, bounds) -> DataFrame:
@@ -73,8 +74,8 @@ def _tagged_readings(readings: DataFrame, bounds) -> DataFrame:
     if bounds is not None:
         r = prune_to_range(r, *bounds)
     t = epoch_s("ts")
-    hb = F.floor(t / F.lit(WINDOW_S))
-    last_second = F.col("is_boiler") & (F.pmod(F.col("t"), F.lit(WINDOW_S)) == WINDOW_S - 1)
+    hb = F.floor(t / F.lit(HOUR_S))
+    last_second = F.col("is_boiler") & (F.pmod(F.col("t"), F.lit(HOUR_S)) == HOUR_S - 1)
     return (
         r.select(
             "device_id",
@@ -99,6 +100,7 @@ def keyed_window_rows(
     readings: DataFrame,
     cutoff_col: str | None = None,
     bounds: tuple[int, int, list[int]] | None = None,
+    costs: CostRules = COSTS,
 ) -> DataFrame:
     """Keyed window readings of every run, hash-partitioned by (device_id, hour).
 
@@ -109,7 +111,7 @@ def keyed_window_rows(
     """
     extra = [cutoff_col] if cutoff_col else []
     hours = run_hours(
-        runs.select(*RUN_KEY, (F.col("set_temp").cast("long") * SET_POINT_SCALE).alias("target"), *extra)
+        runs.select(*RUN_KEY, target_col(costs).alias("target"), *extra), costs.window_s
     )
     joined = join_run_hours(
         hours,
@@ -117,6 +119,7 @@ def keyed_window_rows(
         RUN_KEY + ["target"] + extra,
         ["is_boiler", "t", "suffix", "border", "value", "loaded_ts"],
         cutoff_col=cutoff_col,
+        window_s=costs.window_s,
     )
     return (
         latest_landing(joined, GROUP_RUN + ["is_boiler", "t", "suffix", "border"])
@@ -130,6 +133,7 @@ def score_terms(
     readings: DataFrame,
     cutoff_col: str | None = None,
     bounds: tuple[int, int, list[int]] | None = None,
+    costs: CostRules = COSTS,
 ) -> DataFrame:
     """Cost terms of the runs in ``runs`` (distinct by run key, with ``set_temp``) that have readings.
 
@@ -138,10 +142,11 @@ def score_terms(
     runs without readings. With ``cutoff_col``, only landings with
     ``loaded_ts`` at or before that run column count, as if the store were
     read at that moment. ``bounds`` (from ``window_bounds``) optionally prunes
-    the reading scan to the time range and days of the windows.
+    the reading scan to the time range and days of the windows. ``costs`` sets
+    the window length and the scale of the set point.
     """
     group_run = GROUP_RUN
-    keyed = keyed_window_rows(runs, readings, cutoff_col, bounds)
+    keyed = keyed_window_rows(runs, readings, cutoff_col, bounds, costs)
 
     # Each reading speaks for its own second; a boiler reading also tells the
     # next second whether the boiler was off (or overflowing) one second before.
@@ -197,6 +202,11 @@ def with_terms(runs: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def target_col(costs: CostRules = COSTS) -> F.Column:
+    """The temperature reading that meets a run's set point."""
+    return F.col("set_temp").cast("long") * costs.set_point_scale
+
+
 def time_to_target_col(pick: str = "last", costs: CostRules = COSTS) -> F.Column:
     if pick not in ("last", "first"):
         raise ValueError("pick must be 'last' or 'first'")
@@ -220,12 +230,11 @@ def scored(
     runs: DataFrame, readings: DataFrame, pick: str = "last", cutoff_col: str | None = None, bounds=None, costs: CostRules = COSTS
 ) -> DataFrame:
     """``runs`` (distinct) with the cost terms, time_to_target and score appended."""
-    terms = score_terms(runs, readings, cutoff_col=cutoff_col, bounds=bounds)
-    target = F.col("set_temp").cast("long") * SET_POINT_SCALE
+    terms = score_terms(runs, readings, cutoff_col=cutoff_col, bounds=bounds, costs=costs)
     return (
         with_terms(runs, terms)
         .withColumn("time_to_target", time_to_target_col(pick, costs))
-        .withColumn("computed_score", score_col(target, costs))
+        .withColumn("computed_score", score_col(target_col(costs), costs))
     )
 
 

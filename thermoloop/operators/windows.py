@@ -2,8 +2,8 @@
 
 Spark has no range join. Joining on ``device_id`` alone and filtering on
 time would compare every run of a device with all of its readings. Instead
-each reading carries its UTC hour ``hb`` and each run is exploded to the one
-or two hours its window ``[start_ts, start_ts + 3600)`` touches; the join is
+each reading carries its UTC hour ``hb`` and each run is exploded to the hours
+its window touches, one or two for the usual window of an hour; the join is
 an equi-join on ``(device_id, hb)`` followed by the exact range test. A
 reading lies in exactly one hour, so no (run, reading) pair is produced
 twice, and one device-hour holds a bounded number of readings however large
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoloop.functions import epoch_s
-from thermoloop.schemas import BOILER_SENSOR, RUN_KEY, TEMPERATURE_SENSOR, WINDOW_S
+from thermoloop.schemas import BOILER_SENSOR, HOUR_S, RUN_KEY, TEMPERATURE_SENSOR, WINDOW_S
 from thermoloop.sources.readings import latest_landing
 
 WINDOW_SENSORS = [TEMPERATURE_SENSOR, BOILER_SENSOR]
@@ -43,26 +43,31 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
     return runs.dropDuplicates(RUN_KEY)
 
 
-def run_hours(runs: DataFrame) -> DataFrame:
+def run_hours(runs: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """Runs with ``s`` (start epoch seconds) and one row per hour ``hb`` their window touches."""
     s = epoch_s("start_ts")
-    first = F.floor(s / F.lit(WINDOW_S))
-    last = F.floor((s + F.lit(WINDOW_S - 1)) / F.lit(WINDOW_S))
+    first = F.floor(s / F.lit(HOUR_S))
+    last = F.floor((s + F.lit(window_s - 1)) / F.lit(HOUR_S))
     return runs.withColumn("s", s).withColumn("hb", F.explode(F.sequence(first, last)))
 
 
 def tag_hours(readings: DataFrame) -> DataFrame:
     """Readings with ``t`` (epoch seconds) and their UTC hour ``hb``."""
     t = epoch_s("ts")
-    return readings.withColumn("t", t).withColumn("hb", F.floor(t / F.lit(WINDOW_S)))
+    return readings.withColumn("t", t).withColumn("hb", F.floor(t / F.lit(HOUR_S)))
 
 
 def join_run_hours(
-    hours: DataFrame, readings: DataFrame, run_cols: list[str], reading_cols: list[str], cutoff_col: str | None = None
+    hours: DataFrame,
+    readings: DataFrame,
+    run_cols: list[str],
+    reading_cols: list[str],
+    cutoff_col: str | None = None,
+    window_s: int = WINDOW_S,
 ) -> DataFrame:
     """Range-join run hours with hour-tagged readings, output hash-partitioned by (device_id, hb).
 
-    ``hours`` comes from ``run_hours``; ``readings`` from ``tag_hours``.
+    ``hours`` comes from ``run_hours`` with the same ``window_s``; ``readings`` from ``tag_hours``.
     ``run_cols`` and ``reading_cols`` are carried to the output (``device_id``,
     ``hb`` and ``s`` always are). With ``cutoff_col`` (a run column), only
     readings with ``loaded_ts`` at or before it match.
@@ -72,7 +77,7 @@ def join_run_hours(
         (F.col("r.device_id") == F.col("u.device_id"))
         & (F.col("r.hb") == F.col("u.hb"))
         & (F.col("r.t") >= F.col("u.s"))
-        & (F.col("r.t") < F.col("u.s") + F.lit(WINDOW_S))
+        & (F.col("r.t") < F.col("u.s") + F.lit(window_s))
     )
     if cutoff_col:
         cond = cond & (F.col("r.loaded_ts") <= F.col(f"u.{cutoff_col}"))

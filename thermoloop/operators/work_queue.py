@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoloop.functions import epoch_s, is_due_status
+from thermoloop.functions import as_utc, epoch_s, is_due_status
 from thermoloop.operators.scoring import window_bounds
 from thermoloop.operators.windows import distinct_runs, run_window_join
 from thermoloop.schemas import MIN_AGE_S, RUN_KEY, TEMPERATURE_SENSOR
@@ -26,7 +26,7 @@ RUNNING = "running"
 
 def is_due(as_of: dt.datetime, min_age_s: int = MIN_AGE_S) -> F.Column:
     """Due predicate. The age test is a literal bound on start_ts, so it reaches the scan."""
-    return (F.col("start_ts") < F.lit(as_of - dt.timedelta(seconds=min_age_s))) & is_due_status("status")
+    return (F.col("start_ts") < F.lit(as_utc(as_of) - dt.timedelta(seconds=min_age_s))) & is_due_status("status")
 
 
 def due_runs(queue: DataFrame, as_of: dt.datetime, min_age_s: int = MIN_AGE_S) -> DataFrame:
@@ -44,7 +44,7 @@ def claim_runs(queue: DataFrame, as_of: dt.datetime, min_age_s: int = MIN_AGE_S)
     return queue.dropDuplicates(RUN_KEY).select(
         *RUN_KEY,
         F.when(due, F.lit(RUNNING)).otherwise(F.col("status")).alias("status"),
-        F.when(due, F.lit(as_of)).otherwise(F.col("claimed_ts")).alias("claimed_ts"),
+        F.when(due, F.lit(as_utc(as_of))).otherwise(F.col("claimed_ts")).alias("claimed_ts"),
     )
 
 
@@ -83,7 +83,7 @@ def stuck_runs(
     """
     stuck = queue.where(
         (F.col("status") == RUNNING)
-        & (F.col("claimed_ts").isNull() | (F.col("claimed_ts") < F.lit(as_of - dt.timedelta(seconds=max_claim_s))))
+        & (F.col("claimed_ts").isNull() | (F.col("claimed_ts") < F.lit(as_utc(as_of) - dt.timedelta(seconds=max_claim_s))))
     ).select(*QUEUE_COLUMNS)
     has_run = runs.join(stuck, RUN_KEY, "left_semi").select(*RUN_KEY).distinct().withColumn("has_run", F.lit(True))
     has_temp = runs_with_temperature(stuck, readings).withColumn("has_temperature", F.lit(True))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoloop.functions import epoch_s, hour_bucket
+from thermoloop.functions import as_utc, epoch_s, hour_bucket
 from thermoloop.schemas import WINDOW_S
 from thermoloop.sources.readings import STORE_PARTITIONS, read_store, record_shard_count, store_shard_count
 from thermoloop.sources.tables import balanced, fresh_path, write_snapshot
@@ -40,9 +40,9 @@ def archive_readings(spark: SparkSession, store_path: str, queue: DataFrame, out
     summaries are complete before the store is written, and each is written
     once for a cutoff: a repeated job finds the finished ones and keeps them.
     """
-    cutoff = as_of - dt.timedelta(days=keep_days)
+    cutoff = as_utc(as_of) - dt.timedelta(days=keep_days)
     store = read_store(spark, store_path, keep_partitions=True)
-    day = F.lit(cutoff.astimezone(dt.timezone.utc).date())
+    day = F.lit(cutoff.date())
     old = store.where((F.col("day") <= day) & (F.col("ts") < F.lit(cutoff)))
     base = f"{out_dir.rstrip('/')}/{int(cutoff.timestamp())}"
 

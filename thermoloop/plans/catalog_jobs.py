@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoloop.functions import utc_day
+from thermoloop.functions import as_utc, utc_day
 from thermoloop.operators import catalog as C
 from thermoloop.operators import clustering as K
-from thermoloop.plans.scoring_jobs import as_utc
 from thermoloop.schemas import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, PLAN_CATALOG
 from thermoloop.session import checkpoint
 from thermoloop.sources.tables import balanced, fresh_path, replace_partitions, write_snapshot

@@ -464,7 +464,7 @@ def incremental_scoring(spark: SparkSession, d: str) -> DataFrame:
     from thermoloop.streaming.incremental_scoring import run_incremental_scoring
 
     return run_incremental_scoring(
-        spark, f"{d.rstrip('/')}/heating_runs*.parquet", _readings(spark, d), new_work_dir(spark, "incremental_scoring"), AS_OF
+        spark, f"{d.rstrip('/')}/heating_runs*.parquet", lambda: _readings(spark, d), new_work_dir(spark, "incremental_scoring"), AS_OF
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoloop.functions import utc_day
+from thermoloop.functions import as_utc, utc_day
 from thermoloop.operators.scoring import scored, window_bounds
 from thermoloop.operators.windows import distinct_runs
 from thermoloop.operators.work_queue import QUEUE_COLUMNS, RUNNING, claim_runs, due_runs
@@ -25,11 +25,6 @@ RUN_COLUMNS = [f.name for f in HEATING_RUNS.fields]
 SCORED = "scored"
 
 
-def as_utc(t: dt.datetime) -> dt.datetime:
-    """A timezone-aware UTC datetime (naive input is taken as UTC)."""
-    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
-
-
 def score_due_runs(queue: DataFrame, runs: DataFrame, readings: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Score every due queue row from the readings landed by ``as_of``.
 

@@ -14,6 +14,8 @@ BOILER_SENSOR = "bs0B0002"
 BOILER_ON = 1
 BOILER_OVERFLOW = 2
 
+HOUR_S = 3600  # readings and runs meet by the hour, however long a window is
+
 # Scoring constants.
 WINDOW_S = 3600  # a run is scored from the hour that starts at start_ts
 MIN_AGE_S = 3600  # a queued run is due once it is strictly older than this
@@ -22,13 +24,15 @@ SET_POINT_SCALE = 10  # target reading = set_temp * 10
 
 @dataclass(frozen=True)
 class CostRules:
-    """What each part of a run costs."""
+    """From which readings a run is scored, and what each part of it costs."""
 
     per_start: int = 600
     per_on_second: int = 2
     per_peak_unit: int = 150  # hundredths of a degree between peak and target
     overflow: int = 3600  # once, if the boiler ever came out of overflow straight into on
     miss_charge_s: int = 4200  # time to target if it is never reached
+    window_s: int = WINDOW_S
+    set_point_scale: int = SET_POINT_SCALE
 
 
 # Retraining constants.

@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoloop.functions import epoch_s, next_score_tick, utc_day
+from thermoloop.functions import as_utc, epoch_s, next_score_tick, utc_day
 from thermoloop.operators.scoring import scored, window_bounds
-from thermoloop.plans.scoring_jobs import as_utc
 from thermoloop.schemas import HEATING_RUNS, RUN_KEY, WINDOW_S
 from thermoloop.session import checkpoint
 from thermoloop.sources.tables import replace_partitions
@@ -123,13 +122,18 @@ def score_batch(
 def start_incremental_scoring(
     spark: SparkSession,
     runs_source: str,
-    readings: DataFrame,
+    readings: Callable[[], DataFrame],
     out_dir: str,
     clock: dt.datetime | Callable[[int], dt.datetime],
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream. ``clock`` is the scoring time of a batch (fixed, or a function of the batch id)."""
+    """Start the stream. ``clock`` is the scoring time of a batch (fixed, or a function of the batch id).
+
+    ``readings`` opens the landed readings. It is called for every batch, since
+    a DataFrame keeps the list of files that it was made with and would miss
+    readings that land while the stream runs.
+    """
     reader = spark.readStream.schema(HEATING_RUNS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -137,7 +141,7 @@ def start_incremental_scoring(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         now = as_utc(clock(batch_id) if callable(clock) else clock)
-        score_batch(spark, batch, batch_id, readings, out_dir, now)
+        score_batch(spark, batch, batch_id, readings(), out_dir, now)
 
     writer = runs.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
@@ -166,7 +170,7 @@ def scoring_state(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_incremental_scoring(
     spark: SparkSession,
     runs_source: str,
-    readings: DataFrame,
+    readings: Callable[[], DataFrame],
     out_dir: str,
     clock: dt.datetime | Callable[[int], dt.datetime],
     max_files_per_trigger: int | None = None,

@@ -121,6 +121,31 @@ def test_colliding_surrogates_try_again(spark, monkeypatch):
     assert len(set(new)) == 40 and not set(new) & {r["value"] for r in named}
 
 
+def test_people_stay_distinct_whatever_their_title(spark):
+    # Names made up for the test, more than there are short surrogates of a kind.
+    titles, ends = ["Dr", "Mrs", "Mr"], ["ton", "berg", "sen", "ova"]
+    names = [f"{a}{b}{c}" for a in ("Kar", "Lun", "Mer", "Sol", "Tav") for b in ("a", "e", "i", "o", "u", "an", "er", "il") for c in ends]
+    people = [(i, f"{titles[i % 3]} {g} {f} came", titles[i % 3]) for i, (g, f) in enumerate(zip(names, reversed(names)))]
+    out = surrogates.replace_personal_data(spark.createDataFrame(people, "doc_id long, text string, title string"), "k").collect()
+    seen = {}
+    for (_, text, title), row in zip(people, sorted(out, key=lambda r: r["doc_id"])):
+        for part, old, new in zip(("given", "family"), text.split()[1:3], row["text"].split()[1:3]):
+            seen.setdefault(new, set()).add(old)
+            assert new not in names, (part, title)
+    assert len(seen) >= len(names) and all(len(old) == 1 for old in seen.values())
+
+
+def test_other_long_numbers_stay_and_long_secrets_go():
+    # Numbers and secrets made up for the test.
+    for text in ["ISBN 9783161484101", "order 4111111111111112", "commit of 9807915762804490 lines"]:
+        assert surrogates.find_entities(text) == [], text
+    for text in ["card no. 4111111111111112", "4111111111111111"]:
+        assert [kind for *_, kind in surrogates.find_entities(text)] == ["card"], text
+    for secret in ["sk-" + "a1" * 300, "0123456789abcdef" * 20]:
+        assert surrogates.find_entities(f"x {secret} y") == [(2, 2 + len(secret), "secret")]
+    assert surrogates.find_entities(f"key = '{'Ab3/' * 100}'") == [(7, 407, "secret")]
+
+
 def test_surrogates_never_run_out(spark):
     # Most of all addresses of one shape, and telephone numbers without separators, made up for the test.
     small = spark.range(0, 6000).selectExpr("'ip' kind", "concat_ws('.', id div 1000, id div 100 % 10, id div 10 % 10, id % 10) value")

@@ -53,8 +53,8 @@ TRIGGER = re.compile(r"[0-9@]")
 #: Dates and times (``moment``) are found too, so that no number takes their digits, but they stay.
 ENTITY = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8})
-    |(?P<secret>(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z_-]{20,200}|(?=[A-Fa-f]{0,40}[0-9])[0-9A-Fa-f]{32,128})(?![0-9A-Za-z])
-      |(?<=["'])(?=[A-Za-z+/_-]{0,40}[0-9])[0-9A-Za-z+/_-]{24,200}={0,2}(?=["']))
+    |(?P<secret>(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z_-]{20,}|(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,})(?![0-9A-Za-z])
+      |(?<=["'])(?=[A-Za-z+/_-]*[0-9])[0-9A-Za-z+/_-]{24,}={0,2}(?=["']))
     |(?P<moment>(?:(?<![\w.:])|(?<=[0-9]T))(?:(?:19|20)[0-9]{2}(?P<by>[./-])[0-9]{1,2}(?P=by)[0-9]{1,2}|[0-9]{1,2}(?P<to>[./-])[0-9]{1,2}(?P=to)(?:19|20)[0-9]{2}
       |[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}|[0-9]{1,2}(?::[0-9]{2}){1,2}(?:[.,][0-9]{1,9})?)(?![.:/-]?[0-9]))
     |(?P<iban>(?<!\w)[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){3,7}(?:[ ]?[0-9A-Z]{1,3})?(?!\w))
@@ -65,6 +65,8 @@ ENTITY = re.compile(
     re.VERBOSE,
 )
 NUMBERS = {"phone", "card", "ssn"}  # identified by their digits alone
+#: What tells that a number is a card's although its check digit is wrong.
+CARD_CUE = re.compile(r"(?i)(?:card|karte|carte|tarjeta|карт\w*|visa|amex)(?:\W{1,3}(?:no|nr|num\w*))?\W{0,3}$")
 #: The usual groupings of card numbers.
 CARD = re.compile(r"(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -]?)[0-9]{6}\2[0-9]{5}|[0-9]{13,19})(?![.-]?[0-9])")
 #: Country codes have one, two or three digits, which the first ones tell.
@@ -196,6 +198,15 @@ def end_of(m: re.Match) -> int:
     return max(places)[-1] if places else m.end()
 
 
+def is_personal(m: re.Match, end: int) -> bool:
+    """Whether what ``m`` found, up to ``end``, is personal data and not another number of the same shape."""
+    if m.lastgroup == "ip":
+        return all(int(x) < 256 for x in m.group().split("."))
+    if m.lastgroup == "card":
+        return luhn_sum(re.sub(r"\D", "", m.string[m.start() : end])) == 0 or CARD_CUE.search(m.string, max(0, m.start() - 30), m.start()) is not None
+    return m.lastgroup != "moment"
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Where personal data stands in ``text``: start, end and kind, in order and without overlap."""
     found = []
@@ -203,7 +214,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         end = 0
         while m := ENTITY.search(text, end):
             end = end_of(m)
-            if m.lastgroup != "moment" and (m.lastgroup != "ip" or all(int(x) < 256 for x in m.group().split("."))):
+            if is_personal(m, end):
                 found.append((m.start(), end, m.lastgroup))
     named = [(TITLES[m[1]], m[2], m[3]) for m in NAME.finditer(text)] if any(mark in text for mark in TITLE_MARKS) else []
     lower = text.lower()
@@ -239,7 +250,9 @@ def assign(entities: DataFrame, key: bytes) -> DataFrame:
 
     Of entities with the same surrogate, the smallest keeps it. The others,
     and those whose surrogate is itself an entity of the corpus, try again.
+    Given and family names share one space, so no two people get one name.
     """
+    space = F.when(F.col("kind").startswith("name"), "name").otherwise(F.col("kind")).alias("space")
 
     @F.pandas_udf("string")
     def derive(kind: pd.Series, value: pd.Series, attempt: pd.Series) -> pd.Series:
@@ -247,11 +260,11 @@ def assign(entities: DataFrame, key: bytes) -> DataFrame:
 
     named = materialise(entities.withColumn("attempt", F.lit(0)).withColumn("surrogate", derive("kind", "value", "attempt")), "surrogates")
     while True:
-        uses = named.select("kind", F.col("surrogate").alias("name"), F.col("value").alias("owner"))
-        real = named.select("kind", F.col("value").alias("name"), F.lit(None).cast("string").alias("owner"))
-        claims = uses.unionByName(real).groupBy("kind", "name").agg(F.max(F.isnull("owner")).alias("real"), F.min("owner").alias("first"), F.count("owner").alias("owners"))
+        uses = named.select(space, F.col("surrogate").alias("name"), F.col("value").alias("owner"))
+        real = named.select(space, F.col("value").alias("name"), F.lit(None).cast("string").alias("owner"))
+        claims = uses.unionByName(real).groupBy("space", "name").agg(F.max(F.isnull("owner")).alias("real"), F.min("owner").alias("first"), F.count("owner").alias("owners"))
         clashes = claims.where("owners > 1 or (owners = 1 and real)").withColumnRenamed("name", "surrogate")
-        losers = materialise(named.join(clashes, ["kind", "surrogate"]).where("real or value != first").select("kind", "value", "attempt"), "clashes")
+        losers = materialise(named.withColumn("space", space).join(clashes, ["space", "surrogate"]).where("real or value != first").select("kind", "value", "attempt"), "clashes")
         if losers.isEmpty():
             return named
         retried = losers.withColumn("attempt", F.col("attempt") + 1).withColumn("surrogate", derive("kind", "value", "attempt"))

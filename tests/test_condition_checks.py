@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,18 @@ def test_a_merge_may_touch_hundreds_of_folders_and_survives_a_crash(spark, scrat
     assert sorted(map(tuple, read_store(spark, f"{scratch}/store").collect())) == expected
 
 
+def test_store_files_are_sorted_after_a_load_and_a_merge(spark, scratch):
+    device, at = F.hex(F.xxhash64("suffix", "ts")), F.timestamp_seconds(F.lit(1_700_000_000) + F.unix_seconds("ts") % 7)
+    landed = readings(spark, 30, 1).withColumn("device_id", device).withColumn("ts", at).repartition(4)
+    load_readings(spark, landed, f"{scratch}/store", shards=1)
+    for merged in (False, True):
+        if merged:
+            merge_into_store(spark, landed.withColumn("sensor_id", F.lit("bs0B0002")), f"{scratch}/store", f"{scratch}/batch=1")
+        files = [pq.read_table(p, partitioning=None).select(["device_id", "sensor_id"]).to_pylist() for p in Path(f"{scratch}/store").glob("day=*/*/*.parquet")]
+        keys = [[tuple(r.values()) for r in rows] for rows in files]
+        assert sum(map(len, keys)) == (60 if merged else 30) and all(k == sorted(k) for k in keys)
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     try:

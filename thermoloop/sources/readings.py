@@ -31,6 +31,8 @@ ROWS_PER_FOLDER = 20_000_000
 STORE_SHARDS = 4  # for a store created by a stream, whose size is unknown up front
 SHARDS_META = "_shards"
 STORE_PARTITIONS = ["day", "shard"]
+# Inside a folder rows are in this order, so that a scan of one device or sensor reads only the pages that have it.
+STORE_ORDER = ["device_id", "sensor_id", "ts"]
 
 
 def latest_landing(df: DataFrame, key: list[str], value: str = "value", loaded: str = "loaded_ts") -> DataFrame:
@@ -125,7 +127,7 @@ def load_readings(spark: SparkSession, readings: DataFrame, store_path: str, sha
     """
     n = shards or choose_shards(readings)
     keyed = keyed_store_rows(with_store_partitions(readings, n))
-    write_snapshot(keyed, store_path, STORE_PARTITIONS)
+    write_snapshot(keyed.sortWithinPartitions(*STORE_PARTITIONS, *STORE_ORDER), store_path, STORE_PARTITIONS)
     record_shard_count(spark, store_path, n)
     return read_store(spark, store_path)
 
@@ -167,6 +169,6 @@ def merge_into_store(
     recorded = store_shard_count(spark, store_path)
     n = recorded or max(shards, choose_shards(batch))
     rows = with_store_partitions(batch.select(*READING_KEY, "value", "loaded_ts"), n)
-    merge_partitions(spark, rows, store_path, stage_path, STORE_PARTITIONS, keyed_store_rows)
+    merge_partitions(spark, rows, store_path, stage_path, STORE_PARTITIONS, keyed_store_rows, STORE_ORDER)
     if recorded is None:
         record_shard_count(spark, store_path, n)

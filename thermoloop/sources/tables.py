@@ -46,15 +46,18 @@ def balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None) -> None:
     """Replace the partitions present in ``df`` in a partitioned store; other partitions stay.
 
     This is how the library's own stores (catalog, reading store, runs
     store, stream outputs) take an update. ``df`` must be staged
     (materialised) first, never a lazy plan over the partitions it replaces.
+    With ``sort_by``, the rows of each file are in that order, so that a scan
+    of a few values skips most of it.
     """
+    dealt = balanced(df, partition_by)
     (
-        balanced(df, partition_by)
+        (dealt.sortWithinPartitions(*partition_by, *sort_by) if sort_by else dealt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

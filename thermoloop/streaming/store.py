@@ -40,6 +40,7 @@ def merge_partitions(
     stage_path: str,
     partition_cols: list[str],
     merge: Callable[[DataFrame], DataFrame],
+    sort_by: list[str] | None = None,
 ) -> None:
     """Merge ``batch`` (with the partition columns) into the store at ``store_path``.
 
@@ -68,7 +69,7 @@ def merge_partitions(
             rows = stored.join(touched, partition_cols, "left_semi").select(*batch.columns).unionByName(batch)
         stage = fresh_path(f"{stage_path.rstrip('/')}/attempt")
         write_snapshot(merge(rows), stage)
-    replace_partitions(spark.read.parquet(stage), store_path, partition_cols)
+    replace_partitions(spark.read.parquet(stage), store_path, partition_cols, sort_by)
     if not left_by_a_crash:
         remove_folder(spark, stage)
 

@@ -170,16 +170,18 @@ def test_conversations_come_back_as_they_were(spark):
 
 
 def test_search_equals_scoring_every_document(docs, rows, empty, monkeypatch):
-    monkeypatch.setattr(text_search, "SHARD", 10)
+    monkeypatch.setattr(text_search, "SHARD_WORDS", 700)
+    monkeypatch.setattr(text_search, "QUERY_WORDS", 200)
+    monkeypatch.setattr(text_search, "BLOCK", 2)
+    monkeypatch.setattr(text_search, "STEP", 2)
     bags = [Counter(re.findall(r"[^\W_]+", (r[1] or "").lower())) for r in rows]
     df, sizes = Counter(t for b in bags for t in b), [sum(b.values()) for b in bags]
     mean = sum(sizes) / len(rows)
-    found = text_search.search(docs, docs.withColumnRenamed("doc_id", "query_id"), 5).collect()
+    found = text_search.search(docs, docs.withColumnRenamed("doc_id", "query_id"), 5).orderBy("query_id", "rank").collect()
     for query, bag in zip(rows, bags):
         scored = [(-sum(math.log(1 + (len(rows) - df[t] + 0.5) / (df[t] + 0.5)) * b[t] * 2.2 / (b[t] + 1.2 * (0.25 + 0.75 * n / mean)) for t in bag if t in b), r[0]) for r, b, n in zip(rows, bags, sizes)]
-        best = [round(-s, 6) for s, _ in sorted(scored) if s < 0][:5]
-        if query[0] != 3:  # asked twice
-            assert [round(r["score"], 6) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query[0]] == best
+        best = [(doc_id, round(-s, 6)) for s, doc_id in sorted((round(s, 9), doc_id) for s, doc_id in scored) if s < 0][:5]
+        assert [(r["doc_id"], round(r["score"], 6)) for r in found if r["query_id"] == query[0]] == best
     assert text_search.search(empty, docs.withColumnRenamed("doc_id", "query_id")).count() == 0
 
 

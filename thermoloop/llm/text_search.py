@@ -1,20 +1,23 @@
-"""Exact BM25 search for the best documents, with block-max pruning in every shard.
-
-Documents are dealt over shards. A task holds one shard as an inverted index:
-for each term its postings, cut where a block of ``BLOCK`` documents ends, with
-the highest weight in each block. Queries stream past it. The sum of a query's
-highest weights in a block bounds every score there. The most promising blocks
-are scored first, which gives a threshold; of the others only those whose bound
-reaches it are scored at all.
-
-Document frequencies and the mean length are counted over all shards, so scores
-from different shards compare, and the best of all shards are exact. Ties go to
-the smaller ``doc_id``.
+"""Exact BM25 search for the best documents, with block-max WAND pruning in every shard.
+
+Each task turns the documents it reads into inverted indexes, *shards* of
+bounded size, which are stored once. Document frequencies and the mean length
+are summed over all shards, so scores from different shards compare, and the
+best of all shards are exact. Ties go to the smaller ``doc_id``.
+
+Queries are answered in blocks of bounded size, each sent to all workers and
+run past the stored shards. A shard keeps the highest weight of every term in
+each block of ``BLOCK`` neighbouring documents. The sum of these over a query's
+terms bounds all scores of a block. The search starts with the blocks of the
+highest bounds and then moves forward through the shard from pivot to pivot: a
+pivot is the next block whose bound reaches the ``k``-th best score so far. That
+threshold rises with every step and is carried from shard to shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,9 +27,11 @@ from pyspark.sql import functions as F
 from thermoloop.llm.common import materialise
 
 K1, B = 1.2, 0.75
-BLOCK = 64  # documents
-SHARD = 16_000  # documents for which a task holds the index
-FIRST_BLOCKS = 8  # scored to find the first threshold
+BLOCK = 64  # documents that share a bound
+STEP = 16  # blocks scored before the threshold rises
+SHARD_WORDS = 3_000_000  # a shard ends with the document that reaches this
+QUERY_WORDS = 3_000_000  # about so many words of queries are sent to the workers at once
+INDEX = "documents long, words long, ids binary, lengths binary, term array<long>, found_in array<int>, doc binary, times binary"
 
 
 def terms(text: str) -> Column:
@@ -41,52 +46,95 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
 
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Positions at which a row differs from the row before it; the first row does."""
+    differs = reduce(np.logical_or, [c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(np.concatenate([[True], differs])[: len(columns[0])])
+
+
+def invert(ids: list[int], words: list[np.ndarray]) -> tuple:
+    """The row of ``INDEX`` for some documents: for each term the documents it occurs in and how often."""
+    by_id = np.argsort(np.array(ids, np.int64), kind="stable")
+    lengths = np.array([len(words[i]) for i in by_id], np.int32)
+    term = np.concatenate([words[i] for i in by_id])
+    doc = np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
+    order = np.argsort(term, kind="stable")  # documents stay in order within a term
+    term, doc = term[order], doc[order]
+    first = changes(term, doc)
+    times = np.diff(np.append(first, len(term))).astype(np.int32)
+    term, doc = term[first], doc[first]
+    start = changes(term)
+    found_in = np.diff(np.append(start, len(term))).astype(np.int32)
+    return len(ids), int(lengths.sum()), np.array(ids, np.int64)[by_id].tobytes(), lengths.tobytes(), term[start], found_in, doc.tobytes(), times.tobytes()
+
+
 class Shard:
-    """Inverted index of one shard. Weights are those of BM25 without the factor for rare terms."""
-
-    def __init__(self, doc_ids: np.ndarray, words: list[np.ndarray], mean_length: float):
-        order = np.argsort(doc_ids, kind="stable")  # so that ties go to the smaller id
-        self.doc_ids, words = doc_ids[order], [words[i] for i in order]
-        lengths = np.array([len(w) for w in words])
-        term, doc = np.concatenate(words) if len(words) else np.zeros(0, np.int64), np.repeat(np.arange(len(words)), lengths)
-        order = np.argsort(term, kind="stable")  # documents stay in order within a term
-        term, doc = term[order], doc[order]
-        first = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])])[: len(term)])
-        times = np.diff(np.append(first, len(term)))
-        term, self.doc = term[first], doc[first]
-        self.weight = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[self.doc] / max(mean_length, 1e-9)))
+    """A stored index made ready for search. Weights are those of BM25 without the factor for rare terms."""
+
+    def __init__(self, row: tuple, mean_length: float):
+        _, _, ids, lengths, self.terms, found_in, doc, times = row
+        self.ids, self.doc, times = np.frombuffer(ids, np.int64), np.frombuffer(doc, np.int32), np.frombuffer(times, np.int32)
+        slowed = K1 * (1 - B + B * np.frombuffer(lengths, np.int32) / max(mean_length, 1e-9))
+        self.weight = times * (K1 + 1) / (times + slowed[self.doc])
         # One entry for each term and block it occurs in.
-        block = self.doc // BLOCK
-        self.entry = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])])[: len(term)])
-        self.entry_size = np.diff(np.append(self.entry, len(term)))
+        block, number = self.doc // BLOCK, np.repeat(np.arange(len(found_in), dtype=np.int32), found_in)
+        self.entry = changes(number, block)
+        self.entry_size = np.diff(np.append(self.entry, len(self.doc)))
         self.entry_block = block[self.entry]
-        self.entry_highest = np.maximum.reduceat(self.weight, self.entry) if len(term) else self.weight
-        entry_term = term[self.entry]
-        start = np.flatnonzero(np.concatenate([[True], entry_term[1:] != entry_term[:-1]])[: len(entry_term)])
-        self.terms, self.term_entry, self.term_size = entry_term[start], start, np.diff(np.append(start, len(entry_term)))
-        self.blocks = len(words) // BLOCK + 1
-
-    def best(self, query: np.ndarray, rarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents of the shard; fewer if fewer share a term with the query."""
-        at = np.minimum(np.searchsorted(self.terms, query), max(0, len(self.terms) - 1))
-        known = self.terms[at] == query if len(self.terms) else np.zeros(len(query), bool)
+        self.highest = np.maximum.reduceat(self.weight, self.entry) if len(self.doc) else self.weight
+        self.term_entry = np.searchsorted(number[self.entry], np.arange(len(found_in) + 1))
+        self.blocks = len(self.ids) // BLOCK + 1
+
+    def improve(self, best: tuple[np.ndarray, np.ndarray], query: np.ndarray, rarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents among ``best`` and this shard, best first."""
+        at = np.searchsorted(self.terms, query)
+        known = at < len(self.terms)
+        known[known] = self.terms[at[known]] == query[known]
         at, rarity = at[known], rarity[known]
-        entries, factor = expand(self.term_entry[at], self.term_size[at]), np.repeat(rarity, self.term_size[at])
+        sizes = self.term_entry[at + 1] - self.term_entry[at]
+        entries, factor = expand(self.term_entry[at], sizes), np.repeat(rarity, sizes)
+        order = np.argsort(self.entry_block[entries], kind="stable")
+        entries, factor = entries[order], factor[order]
         block = self.entry_block[entries]
-        bounds = np.bincount(block, self.entry_highest[entries] * factor, self.blocks)
-        scores, threshold = np.zeros(self.blocks * BLOCK), 0.0
-        first = np.zeros(self.blocks, bool)
-        first[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
-        for chosen in (lambda: first, lambda: ~first & (bounds * (1 + 1e-9) >= threshold)):
-            use = (chosen() & (bounds > 0))[block]
-            some = entries[use]
-            postings = expand(self.entry[some], self.entry_size[some])
-            scores += np.bincount(self.doc[postings], self.weight[postings] * np.repeat(factor[use], self.entry_size[some]), len(scores))
-            if len(scores) >= k:
-                threshold = np.partition(scores, len(scores) - k)[len(scores) - k]
-        hits = np.flatnonzero((scores >= threshold) & (scores > 0))
-        hits = hits[np.lexsort((hits, -scores[hits]))][:k]
-        return self.doc_ids[hits], scores[hits]
+        start = np.searchsorted(block, np.arange(self.blocks + 1))
+        bounds = np.bincount(block, self.highest[entries] * factor, self.blocks) * (1 + 1e-9)  # sums may round differently
+        ids, scores = best
+        threshold = scores[k - 1] if len(scores) == k else 0.0
+        highest_first = np.argsort(-bounds)[:STEP]
+        pivots = highest_first[(bounds[highest_first] > 0) & (bounds[highest_first] >= threshold)]
+        while len(pivots):
+            bounds[pivots] = 0  # done
+            use = expand(start[pivots], start[pivots + 1] - start[pivots])
+            size = self.entry_size[entries[use]]
+            postings = expand(self.entry[entries[use]], size)
+            score = np.bincount(self.doc[postings], self.weight[postings] * np.repeat(factor[use], size), len(self.ids))
+            hits = np.flatnonzero((score > 0) & (score >= threshold))
+            ids, scores = np.append(ids, self.ids[hits]), np.append(scores, score[hits])
+            top = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[top], scores[top]
+            threshold = scores[k - 1] if len(scores) == k else 0.0
+            pivots = np.flatnonzero((bounds > 0) & (bounds >= threshold))[:STEP]
+        return ids, scores
+
+
+def build_index(docs: DataFrame) -> DataFrame:
+    """Store the inverted index of ``docs`` (``doc_id``, ``text``), one row for each shard; no text is moved."""
+
+    def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, words, held = [], [], 0
+        for batch in batches:
+            for doc_id, term in zip(batch["doc_id"], batch["terms"]):
+                ids.append(doc_id)
+                words.append(np.array(term, np.int64))
+                held += len(term)
+                if held >= SHARD_WORDS:
+                    yield pd.DataFrame([invert(ids, words)], columns=columns)
+                    ids, words, held = [], [], 0
+        if ids:
+            yield pd.DataFrame([invert(ids, words)], columns=columns)
+
+    columns = [c.split()[0] for c in INDEX.split(", ")]
+    return materialise(docs.where("doc_id is not null").select("doc_id", terms("text").alias("terms")).mapInPandas(shards, INDEX), "index")
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -95,40 +143,39 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``queries`` has ``query_id`` and
     ``text``; whole texts are used, and a word that a query repeats counts
     once. Documents without a shared word are no hits, so queries without
-    words, null ones too, have none. Rows without an id are left out; rows that
-    share one are found one by one. Other columns are ignored.
+    words, null ones too, have none. Rows without an id are left out.
+    Documents that share an id are found one by one; queries that share one are
+    asked as one, with the words of all. Other columns are ignored.
     """
-    corpus = materialise(docs.where("doc_id is not null").select("doc_id", terms("text").alias("terms")), "terms")
-    asked = materialise(queries.where("query_id is not null").select("query_id", F.array_distinct(terms("text")).alias("terms")), "queries")
-    total = corpus.agg(F.count("*").alias("n"), F.avg(F.size("terms")).alias("length")).first()
-    n, mean_length, shards = total["n"], total["length"] or 0.0, total["n"] // SHARD + 1
-
-    wanted = asked.select("query_id", F.explode("terms").alias("term"))
-    found = corpus.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
-    rarity = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weighed = wanted.join(found, "term").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", rarity.alias("rarity")))).alias("t"))
-    everywhere = weighed.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("kind"), F.col("query_id").alias("id"), "t.term", "t.rarity")
-
-    def answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, ids, words, index = -1, [], [], None
-        for batch in batches:
-            rows = []
-            for shard, kind, row_id, term, factor in batch.itertuples(index=False):
-                if shard != current:
-                    current, ids, words, index = shard, [], [], None
-                if kind == 0:
-                    ids.append(row_id)
-                    words.append(term)
-                    continue
-                if index is None:
-                    index, words = Shard(np.array(ids, np.int64), words, mean_length), []
-                rows += [(row_id, *hit) for hit in zip(*index.best(term, factor, k))]
-            yield pd.DataFrame(rows, columns=["query_id", "doc_id", "score"])
-
-    # In each partition the documents of a shard come before its queries.
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
-    stored = corpus.select(shard, F.lit(0).alias("kind"), F.col("doc_id").alias("id"), F.col("terms").alias("term"), F.lit(None).cast("array<double>").alias("rarity"))
-    dealt = stored.unionByName(everywhere).repartition(shards, "shard").sortWithinPartitions("shard", "kind")
-    hits = dealt.mapInPandas(answers, "query_id long, doc_id long, score double")
+    spark, index = docs.sparkSession, build_index(docs)
+    total = index.agg(F.coalesce(F.sum("documents"), F.lit(0)).alias("n"), F.sum("words").alias("words")).first()
+    n, mean_length = total["n"], (total["words"] or 0) / max(total["n"], 1)
+
+    wanted = queries.where("query_id is not null").select("query_id", F.explode(F.array_distinct(terms("text"))).alias("term"))
+    found = index.select(F.inline(F.arrays_zip("term", "found_in"))).groupBy("term").agg(F.sum("found_in").alias("df"))
+    rarity = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("rarity")
+    weighed = wanted.join(found, "term").groupBy("query_id").agg(F.sort_array(F.collect_set(F.struct("term", rarity))).alias("t"))
+    asked = materialise(weighed.select("query_id", "t.term", "t.rarity"), "queries")
+    blocks = (asked.agg(F.sum(F.size("term"))).first()[0] or 0) // QUERY_WORDS + 1
+
+    def answered(block: int) -> DataFrame:
+        rows = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
+        sent = spark.sparkContext.broadcast([(i.as_py(), t.values.to_numpy(), r.values.to_numpy()) for i, t, r in zip(*rows.columns)])
+
+        def answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(sent.value)
+            for batch in batches:
+                for row in batch.itertuples(index=False, name=None):
+                    shard = Shard(row, mean_length)
+                    best = [shard.improve(b, term, factor, k) for b, (_, term, factor) in zip(best, sent.value)]
+            for (query_id, _, _), (ids, scores) in zip(sent.value, best):
+                if len(ids):
+                    yield pd.DataFrame({"query_id": query_id, "doc_id": ids, "score": scores})
+
+        hits = materialise(index.mapInPandas(answers, "query_id long, doc_id long, score double"), "hits")
+        sent.destroy()
+        return hits
+
+    hits = reduce(DataFrame.unionByName, [answered(block) for block in range(blocks)])
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return hits.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

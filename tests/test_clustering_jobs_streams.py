@@ -46,7 +46,7 @@ def lloyd_brute_force(points: list[tuple[int, int]], k: int = 10, max_iter: int
     return centers, np.bincount(new, minlength=kd)
 
 
-def test_kmeans_per_device_matches_brute_force(spark):
+def test_kmeans_per_device_matches_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(7)
     rows, per_device = [], {}
     for d in range(4):
@@ -61,7 +61,11 @@ def test_kmeans_per_device_matches_brute_force(spark):
     training = spark.createDataFrame(
         rows, "device_id string, start_ts timestamp, version_ts timestamp, slot string, out_temp_diff int, temp_diff int, score bigint"
     )
+    handled, assign = [], K._assign_per_device
+    monkeypatch.setattr(K, "_assign_per_device", lambda points, centers: handled.append(assign(points, centers).count()) or assign(points, centers))
     got = K.kmeans_per_device(spark, training).collect()
+    steps = handled[:-1]  # the last one assigns all points again
+    assert steps == sorted(steps, reverse=True) and steps[-1] < steps[0] == handled[-1]
     for dev, pts in per_device.items():
         centers, members = lloyd_brute_force(pts)
         mine = sorted((r["cluster_id"], r["out_temp_diff"], r["temp_diff"], r["members"]) for r in got if r["device_id"] == dev)

@@ -12,12 +12,14 @@ Two fits are offered:
 * ``kmeans_per_device`` — Lloyd's algorithm as DataFrame steps, one model
   per device, from a deterministic start, so the result can be checked
   exactly. Each iteration joins the points with their device's centres,
-  takes the nearest, and averages; the state is checkpointed every
-  iteration to cut lineage.
+  takes the nearest, and averages; its tables are written, so that no plan
+  grows with the iterations. Devices that have settled take no further part.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 from thermoloop.functions import round_half_up
 from thermoloop.operators.windows import distinct_runs
 from thermoloop.schemas import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED, RUN_KEY
-from thermoloop.session import checkpoint, checkpoint_root
+from thermoloop.session import checkpoint, written
 
 X, Y = "out_temp_diff", "temp_diff"
 POINTS_PER_PARTITION = 200_000
@@ -165,7 +167,11 @@ def initial_centers(points: DataFrame, k: int = KMEANS_K) -> DataFrame:
 
 
 def _assign_per_device(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """Nearest centre of each weighted point among its device's centres (ties to the lower id)."""
+    """Nearest centre of each weighted point among its device's centres (ties to the lower id).
+
+    Points of devices without centres are left out. ``moved`` tells whether a
+    point that comes with a ``cid`` has another one now; a first one counts too.
+    """
     per_device = centers.groupBy("device_id").agg(F.collect_list(F.struct("cluster_id", "cx", "cy")).alias("cs"))
     x, y = F.col(X).cast("double"), F.col(Y).cast("double")
     best = F.array_min(
@@ -174,18 +180,26 @@ def _assign_per_device(points: DataFrame, centers: DataFrame) -> DataFrame:
             lambda c: F.struct(((x - c["cx"]) * (x - c["cx"]) + (y - c["cy"]) * (y - c["cy"])).alias("d2"), c["cluster_id"].alias("cid")),
         )
     )
-    return points.join(per_device, "device_id", "inner").select("device_id", X, Y, "w", best["cid"].alias("cid"))
+    moved = ~F.col("cid").eqNullSafe(best["cid"])
+    return points.join(per_device, "device_id", "inner").select("device_id", X, Y, "w", best["cid"].alias("cid"), moved.alias("moved"))
 
 
 def _move_centers(assigned: DataFrame, centers: DataFrame) -> DataFrame:
-    """Each centre with points moves to their weighted mean; an empty centre stays."""
+    """Each centre with points moves to their weighted mean; an empty centre stays.
+
+    ``from_x`` and ``from_y`` keep the place that the points were assigned by.
+    A device is ``settled`` once none of its points has moved.
+    """
     means = assigned.groupBy("device_id", F.col("cid").alias("cluster_id")).agg(
         (F.sum(F.col("w") * F.col(X)) / F.sum("w")).alias("nx"),
         (F.sum(F.col("w") * F.col(Y)) / F.sum("w")).alias("ny"),
+        F.bool_or("moved").alias("moved"),
     )
+    settled = ~F.bool_or(F.coalesce("moved", F.lit(False))).over(Window.partitionBy("device_id"))
     return centers.join(means, ["device_id", "cluster_id"], "left").select(
-        "device_id", "cluster_id", F.coalesce("nx", "cx").alias("cx"), F.coalesce("ny", "cy").alias("cy")
-    )
+        "device_id", "cluster_id", F.coalesce("nx", "cx").alias("cx"), F.coalesce("ny", "cy").alias("cy"),
+        F.col("cx").alias("from_x"), F.col("cy").alias("from_y"), settled.alias("settled"),
+    )
 
 
 def lloyd_per_device(
@@ -194,31 +208,25 @@ def lloyd_per_device(
     """Run Lloyd's algorithm for every device at once.
 
     Returns (centres, assignment): centres per (device_id, cluster_id) and
-    the final centre of every weighted point. Devices run in lock step; a
-    device whose assignment stops changing stays at its fixed point, so
-    iterating until no device changes (or ``max_iter``) gives every device
-    its own stopping point.
+    the final centre of every weighted point. A device leaves the iteration
+    with the first step that moves none of its points, so later steps handle
+    only the devices that still change. The assignment is made again at the
+    end, from the centres of each device's last step.
     """
-    checkpoint_root(spark)
-    points = weighted_points(training, ["device_id"]).checkpoint()
-    centers = initial_centers(points, k).checkpoint()
-    assigned = None
+    points = written(weighted_points(training, ["device_id"]), "points")
+    start = initial_centers(points, k).select("*", F.col("cx").alias("from_x"), F.col("cy").alias("from_y"), F.lit(False).alias("settled"))
+    active, centers, finished = points.withColumn("cid", F.lit(None).cast("int")), written(start, "centres"), []
     for _ in range(max_iter):
-        new_assigned = _assign_per_device(points, centers).checkpoint()
-        centers = _move_centers(new_assigned, centers).checkpoint()
-        if assigned is not None:
-            changed = (
-                new_assigned.alias("a")
-                .join(assigned.alias("b"), ["device_id", X, Y])
-                .where(F.col("a.cid") != F.col("b.cid"))
-            )
-            if changed.isEmpty():
-                assigned = new_assigned
-                break
-        assigned = new_assigned
-    if assigned is None:
-        assigned = _assign_per_device(points, centers)
-    return centers, assigned
+        active = written(_assign_per_device(active, centers), "assigned")
+        step = written(_move_centers(active, centers), "centres")
+        finished.append(step.where("settled"))
+        centers = step.where("not settled")
+        if centers.isEmpty():
+            break
+    last = written(reduce(DataFrame.unionByName, finished, centers), "centres")
+    by = last.select("device_id", "cluster_id", F.col("from_x").alias("cx"), F.col("from_y").alias("cy"))
+    assigned = written(_assign_per_device(points.withColumn("cid", F.lit(None).cast("int")), by).drop("moved"), "assigned")
+    return last.select("device_id", "cluster_id", "cx", "cy"), assigned
 
 
 def kmeans_per_device(spark: SparkSession, training: DataFrame, k: int = KMEANS_K, max_iter: int = KMEANS_MAX_ITER) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall time, adaptive execution with skew
 # handling, and no web UI.
@@ -57,3 +57,13 @@ def checkpoint(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new table in the shared work folder and read it back.
+
+    Unlike a checkpoint this computes ``df`` only once and tells the planner its size.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

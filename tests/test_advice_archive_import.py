@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from thermoloop.operators.heating_advice import heatup_model, learning_effect, next_plans
+from thermoloop.operators.heating_advice import heatup_model, inside_status, learning_effect, next_plans
 from thermoloop.plans.archive_jobs import archive_readings
 from thermoloop.plans.legacy_import import migrate_legacy_store
 from thermoloop.schemas import HEATING_RUNS, KV_CELLS, PLAN_CATALOG, SCORE_QUEUE, SENSOR_READINGS
@@ -35,7 +35,7 @@ def test_next_plan_has_the_nearest_conditions_of_the_newest_version(spark):
     # wanted conditions of device a: 2000 - 500 outside, 2000 - 1900 inside
     rows = [("a", old, "1", 0, 1, 150, 10), ("a", new, "2", 0, None, 151, 10), ("a", new, "4", 0, 7, 149, 10), ("a", new, "3", 0, 7, 150, 11), ("a", new, "5", 0, 1, 150, None), ("a", T0 + DAY, "6", 0, 1, 150, 10)]
     catalog = spark.createDataFrame([(*r, ["x", None]) for r in rows], PLAN_CATALOG)
-    got = {r["device_id"]: tuple(r)[1:] for r in next_plans(devices, runs, readings, temps, catalog, T0).withColumn("version_ts", F.unix_seconds("version_ts")).collect()}
+    got = {r["device_id"]: tuple(r)[1:] for r in next_plans(devices, runs, inside_status(readings, T0), temps, catalog, T0).withColumn("version_ts", F.unix_seconds("version_ts")).collect()}
     assert got == {"a": (200, 1900, 500, int(new.timestamp()), "3", ["x", None]), "b": (None,) * 6, "c": (200, None, 500, None, None, None)}
 
 

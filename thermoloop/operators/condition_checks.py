@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoloop.functions import utc_day
 from thermoloop.operators.windows import distinct_runs
 from thermoloop.schemas import RUN_KEY
 
@@ -44,16 +45,22 @@ def run_outside_temp(runs: DataFrame, devices: DataFrame, temps: DataFrame) -> D
     """For each run, its city's last stored outside temperature up to the start, and how far the run's condition is off.
 
     ``deviation_centi`` is in hundredths of a degree and 0 where the stored
-    condition agrees with the weather store. Runs and observations of a city
-    are merged in time order once; runs without a city take no part in that.
+    condition agrees with the weather store. Runs and observations are merged
+    in time order within each city and day, and each day begins with the last
+    observation of the days before, so a large city is spread over many tasks.
+    Runs without a city take no part in that.
     """
     known = distinct_runs(runs).select(*RUN_KEY, "set_temp", "out_temp_diff").join(devices.select("device_id", "city_id"), "device_id", "left")
     run = F.struct(*RUN_KEY, "set_temp", "out_temp_diff").alias("run")
     no_observation = F.lit(None).cast("struct<obs_ts:timestamp,temp_centi:int>").alias("seen")
     asked = known.where("city_id is not null").select("city_id", F.col("start_ts").alias("at"), F.lit(1).alias("later"), run, no_observation)
     observed = temps.where("city_id is not null").select("city_id", F.col("ts").alias("at"), F.lit(0).alias("later"), F.struct(F.col("ts").alias("obs_ts"), "temp_centi").alias("seen"))
-    in_order = Window.partitionBy("city_id").orderBy("at", "later").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last = asked.unionByName(observed, allowMissingColumns=True).withColumn("seen", F.last("seen", ignorenulls=True).over(in_order)).where("later = 1")
+    events = asked.unionByName(observed, allowMissingColumns=True).withColumn("day", utc_day("at"))
+    of_day = events.groupBy("city_id", "day").agg(F.max_by("seen", F.when(F.col("later") == 0, F.col("at"))).alias("seen"))
+    before = F.last("seen", ignorenulls=True).over(Window.partitionBy("city_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    carried = of_day.select("city_id", "day", F.lit(None).cast("timestamp").alias("at"), F.lit(0).alias("later"), before.alias("seen"))
+    in_order = Window.partitionBy("city_id", "day").orderBy(F.asc_nulls_first("at"), "later").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = events.unionByName(carried, allowMissingColumns=True).withColumn("seen", F.last("seen", ignorenulls=True).over(in_order)).where("later = 1")
     homeless = known.where("city_id is null").select("city_id", run, no_observation)
     deviation = (F.col("run.set_temp") * 10 - F.col("seen.temp_centi")) - F.col("run.out_temp_diff") * 10
     return last.select("city_id", "run", "seen").unionByName(homeless).select(

@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 from thermoloop.operators.catalog import catalog_latest
 from thermoloop.operators.clustering import X, Y, assign_per_device, lloyd_per_device, scored_runs
 from thermoloop.operators.scoring import target_hits
+from thermoloop.operators.sensor_status import sensor_status
 from thermoloop.operators.windows import distinct_runs
 from thermoloop.schemas import RUN_KEY, TEMPERATURE_SENSOR
 from thermoloop.session import checkpoint
-from thermoloop.sources.readings import keyed_readings
 
-SENSOR_ERROR = -9999  # sent by a temperature sensor that can't measure
+
+def inside_status(readings: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Each device's inside temperature at ``as_of`` from landed readings, for use without a stream that keeps it."""
+    now = F.lit(as_of)
+    return sensor_status(readings.where((F.col("sensor_id") == TEMPERATURE_SENSOR) & (F.col("ts") <= now) & (F.col("loaded_ts") <= now)))
 
 
-def next_plans(devices: DataFrame, runs: DataFrame, readings: DataFrame, temps: DataFrame, catalog: DataFrame, as_of: dt.datetime) -> DataFrame:
+def next_plans(devices: DataFrame, runs: DataFrame, status: DataFrame, temps: DataFrame, catalog: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The plan each registered device should run at ``as_of``: the nearest conditions in its newest catalog version.
 
+    ``status`` has the present value of every sensor, as the status stream
+    keeps it, so no history of readings is read.
     Set point and inside temperature are the device's latest, the outside
     temperature is that of its city. Among equally near scenarios the lower
     score wins, then the lower slot. A device keeps its row without a plan
@@ -29,9 +35,7 @@ def next_plans(devices: DataFrame, runs: DataFrame, readings: DataFrame, temps:
     now = F.lit(as_of)
     started = runs.where((F.col("start_ts") <= now) & (F.col("version_ts") <= now) & (F.col("loaded_ts") <= now))
     set_point = started.groupBy("device_id").agg(F.max(F.struct("start_ts", "set_temp"))["set_temp"].alias("set_temp"))
-    landed = readings.where((F.col("sensor_id") == TEMPERATURE_SENSOR) & (F.col("ts") <= now) & (F.col("loaded_ts") <= now))
-    measured = keyed_readings(landed).where(F.col("value") != SENSOR_ERROR)
-    inside = measured.groupBy("device_id").agg(F.max(F.struct("ts", "value"))["value"].alias("inside_centi"))
+    inside = status.where(F.col("sensor_id") == TEMPERATURE_SENSOR).select("device_id", F.col("value").alias("inside_centi"))
     outside = temps.where(F.col("ts") <= now).groupBy("city_id").agg(F.max_by("temp_centi", "ts").alias("outside_centi"))
     state = devices.select("device_id", "city_id").join(set_point, "device_id", "left").join(inside, "device_id", "left").join(outside, "city_id", "left")
 

@@ -459,6 +459,13 @@ def boiler_burns(spark: SparkSession, d: str) -> DataFrame:
     return run_burn_stream(spark, f"{d.rstrip('/')}/sensor_readings*.parquet", new_work_dir(spark, "boiler_burns"))
 
 
+def sensor_status_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The present value of every sensor, from readings that arrive as a stream."""
+    from thermoloop.streaming.status_stream import run_status_stream
+
+    return run_status_stream(spark, f"{d.rstrip('/')}/sensor_readings*.parquet", new_work_dir(spark, "sensor_status"))
+
+
 def incremental_scoring(spark: SparkSession, d: str) -> DataFrame:
     """Uploaded runs streamed through the hourly scoring clock, stopped at AS_OF."""
     from thermoloop.streaming.incremental_scoring import run_incremental_scoring
@@ -485,7 +492,8 @@ def trial_cost_weights(spark: SparkSession, d: str) -> DataFrame:
 
 def next_plans(spark: SparkSession, d: str) -> DataFrame:
     """The boiler plan each registered device should run at AS_OF."""
-    return heating_advice.next_plans(_t(spark, d, "devices"), _runs(spark, d), _readings(spark, d), _t(spark, d, "outdoor_temps"), _t(spark, d, "plan_catalog"), AS_OF)
+    status = heating_advice.inside_status(_readings(spark, d), AS_OF)
+    return heating_advice.next_plans(_t(spark, d, "devices"), _runs(spark, d), status, _t(spark, d, "outdoor_temps"), _t(spark, d, "plan_catalog"), AS_OF)
 
 
 def heatup_model(spark: SparkSession, d: str) -> DataFrame:

@@ -232,6 +232,28 @@ def test_audit_names_exactly_the_damaged_records(spark, scratch):
     assert len(read) == 1024 and read[7]["record_id"] == "urn:page:7"
 
 
+def test_audit_locates_lost_inserted_and_moved_records(spark):
+    def replica(names, archive="x"):
+        # Made up: the content tells the record apart, a trailing mark stands for damage.
+        rows = [(archive, i, n.rstrip("!") or None, n.encode() * 3000, 1) for i, n in enumerate(names)]
+        return spark.createDataFrame(rows, "archive string, position long, record_id string, record binary, node int")  # the last clashes with an internal name
+
+    def damage(first, second):
+        return sorted((r["archive"], r["record_id"], r["damage"]) for r in archive_fixity.audit(first, second).collect())
+
+    names = [f"r{i:03}" for i in range(300)]
+    shorter = names[:100] + names[101:]
+    assert damage(replica(names), replica(shorter)) == [("x", "r100", "missing")]
+    assert damage(replica(shorter), replica(names)) == [("x", "r100", "extra")]
+    swapped = [*names[:10], "r011", "r010", *names[12:]]
+    assert damage(replica(names), replica(swapped)) == [("x", r, "moved") for r in ("r010", "r011", "r012")]
+    both = [*names[:5], "r005!", *names[6:200], *names[201:]]
+    found = archive_fixity.audit(replica(names, None), replica(both, None)).orderBy("offset").collect()
+    assert [tuple(r) for r in found] == [(None, 5 * 12000, "r005", "changed"), (None, 200 * 12000, "r200", "missing")]
+    assert damage(replica([], "x"), replica(names[:2])) == [("x", "r000", "extra"), ("x", "r001", "extra")]
+    assert damage(replica([]), replica([])) == []
+
+
 def test_mix_meets_targets_and_repeats_within_bounds(docs, rows, empty):
     mix = source_mix.mix_sources(docs).collect()
     total, by = sum(len(words(r[1])) for r in rows), {}

@@ -4,8 +4,10 @@ Each replica gets a Merkle tree for each archive file. Its leaves are the
 SHA-256 digests of WARC records; a node of the lowest level covers the records
 that begin in one range of bytes, and each node above covers ``FANOUT``
 neighbouring nodes. Only the roots are compared at first. Below roots that
-differ, the audit follows the nodes that differ, level by level, down to the
-damaged records, so an intact archive costs one comparison.
+differ, the audit follows the nodes that differ, level by level, so an intact
+archive costs one comparison. A lost record shifts all that follow it, so below
+the nodes that differ records are matched by what they hold and not by where
+they begin; only what is left without a match, or out of order, is damage.
 """
 
 from __future__ import annotations
@@ -67,8 +69,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def digests(records: DataFrame) -> DataFrame:
-    """``archive``, ``record_id``, ``offset``, ``length`` and ``digest`` of every record; contents are not moved."""
-    hashed = records.select("archive", "position", "record_id", F.octet_length("record").cast("long").alias("length"), F.sha2("record", 256).alias("digest"))
+    """``archive``, ``record_id``, ``offset``, ``length`` and ``digest`` of every record; contents are not moved.
+
+    Names of archives get a leading ``=``, so that the archive without a name is an empty string and joins like any other.
+    """
+    archive, record = F.coalesce(F.concat(F.lit("="), "archive"), F.lit("")).alias("archive"), F.coalesce("record", F.lit(b""))
+    hashed = records.select(archive, "position", "record_id", F.octet_length(record).cast("long").alias("length"), F.sha2(record, 256).alias("digest"))
     before = Window.partitionBy("archive").orderBy("position", "digest").rowsBetween(Window.unboundedPreceding, -1)
     return hashed.select("archive", "record_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "digest")
 
@@ -93,13 +99,22 @@ def differing(first: DataFrame, second: DataFrame, keys: list[str], value: str)
     return a.join(b, keys, "full").where(~F.col("_first").eqNullSafe(F.col("_second")))
 
 
+def numbered(leaves: DataFrame, key: str) -> DataFrame:
+    """Number the records of an archive that share ``key``, in their order."""
+    return leaves.withColumn("nth", F.row_number().over(Window.partitionBy("archive", key).orderBy("offset", "digest")))
+
+
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two replicas, given as ``archive``, ``position``, ``record_id`` and ``record``.
 
-    Returns ``archive``, ``offset``, ``record_id`` and ``damage``: ``changed``,
-    ``missing`` (from the replica) or ``extra``. A record that moved is missing
-    at its old offset and extra at the new one. Repeated records count one by
-    one; other columns are ignored; equal replicas give an empty result.
+    Returns ``archive``, ``offset``, ``record_id`` and ``damage``: ``changed``
+    (the same ``record_id`` with other content), ``missing`` (from the
+    replica), ``extra``, or ``moved`` for an intact record that no longer follows
+    the same intact record. Offsets are those of the original, for extra records
+    those of the replica. Repeated records count one by one. Records without
+    an archive are audited as one archive; a null ``record`` is an empty one,
+    and records without ``record_id`` are compared by their offset. Other columns are
+    ignored; equal replicas give an empty result.
     """
     leaves = [materialise(digests(x), "digests") for x in (original, replica)]
     trees = [tree(x) for x in leaves]
@@ -109,6 +124,17 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         below = [t[level].withColumn("_up", F.floor(F.col("node") / FANOUT)).join(above, ["archive", "_up"], "left_semi").drop("_up") for t in trees]
         found = materialise(differing(*below, ["archive", "node"], "hash").select("archive", "node"), "differing")
     suspects = [x.withColumn("node", F.floor(F.col("offset") / RANGE)).join(found, ["archive", "node"], "left_semi") for x in leaves]
-    state = [x.groupBy("archive", "offset", "length").agg(F.min("record_id").alias(f"id{k}"), F.array_join(F.sort_array(F.collect_list("digest")), "").alias("digest")) for k, x in enumerate(suspects)]
-    damage = F.when(F.isnull("_second"), "missing").when(F.isnull("_first"), "extra").otherwise("changed")
-    return differing(*state, ["archive", "offset", "length"], "digest").select("archive", "offset", F.coalesce("id0", "id1").alias("record_id"), damage.alias("damage"))
+
+    columns = ["record_id", "offset"]
+    sides = [numbered(x, "digest").select("archive", "digest", "nth", F.struct(*columns, "digest").alias(side)) for x, side in zip(suspects, "ab")]
+    matched = materialise(sides[0].join(sides[1], ["archive", "digest", "nth"], "full"), "matched")
+    follows = [F.lag(F.struct("digest", "nth")).over(Window.partitionBy("archive").orderBy(f"{side}.offset", "digest", "nth")) for side in "ab"]
+    intact = matched.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    moved = intact.withColumns({"_a": follows[0], "_b": follows[1]}).where(~F.col("_a").eqNullSafe(F.col("_b"))).select("archive", "a.offset", "a.record_id", F.lit("moved").alias("damage"))
+
+    key = F.coalesce(F.concat(F.lit("="), "record_id"), F.col("offset").cast("string"))
+    lost, new = (numbered(matched.where(F.isnull(other)).select("archive", f"{side}.*").withColumn("key", key), "key").select("archive", "key", "nth", F.struct(*columns).alias(side)) for side, other in ("ab", "ba"))
+    damage = F.when(F.isnull("b"), "missing").when(F.isnull("a"), "extra").otherwise("changed").alias("damage")
+    at = F.coalesce("a", "b")
+    unmatched = lost.join(new, ["archive", "key", "nth"], "full").select("archive", at["offset"].alias("offset"), at["record_id"].alias("record_id"), damage)
+    return unmatched.unionByName(moved).withColumn("archive", F.when(F.col("archive") != "", F.expr("substring(archive, 2)")))

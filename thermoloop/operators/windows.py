@@ -11,7 +11,10 @@ the device is.
 
 The join output is always hash-partitioned by ``(device_id, hb)``, so the
 per-run de-duplication and aggregation that follow need no shuffle of their
-own. Two physical strategies give that layout:
+own. The number of partitions grows with the readings, which bounds the memory
+of a task. The run hours are few beside the readings: each task keeps its own
+in a hash table and lets the readings pass, so that none are sorted. Two
+physical strategies give that layout:
 
 * few runs (an hourly batch): the run hours are counted, and when the count
   is within ``BROADCAST_RUN_HOURS`` they are broadcast; readings are filtered
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from thermoloop.functions import epoch_s
 from thermoloop.schemas import BOILER_SENSOR, HOUR_S, RUN_KEY, TEMPERATURE_SENSOR, WINDOW_S
-from thermoloop.sources.readings import latest_landing
+from thermoloop.sources.readings import READINGS_PER_TASK, latest_landing, spread, tasks_for
 
 WINDOW_SENSORS = [TEMPERATURE_SENSOR, BOILER_SENSOR]
 
@@ -37,6 +40,9 @@ WINDOW_SENSORS = [TEMPERATURE_SENSOR, BOILER_SENSOR]
 # of all runs takes the shuffle join.
 BROADCAST_RUN_HOURS = 200_000
 
+# Readings of one run hour with a boiler that is on all the time.
+READINGS_PER_HOUR = 4_000
+
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
     """One row per run key (copies of a run are identical rows)."""
@@ -84,11 +90,13 @@ def join_run_hours(
     out = [F.col("u.device_id").alias("device_id"), F.col("u.hb").alias("hb"), F.col("u.s").alias("s")]
     out += [F.col(f"u.{c}").alias(c) for c in run_cols if c not in ("device_id", "hb", "s")]
     out += [F.col(f"r.{c}").alias(c) for c in reading_cols if c not in ("device_id", "hb")]
-    small = hours.count() <= BROADCAST_RUN_HOURS
-    if small:
-        return readings.alias("r").join(F.broadcast(u), cond, "inner").select(*out).repartition("device_id", "hb")
-    r = readings.repartition("device_id", "hb").alias("r")
-    return r.join(u, cond, "inner").select(*out)
+    n = hours.count()
+    if n <= BROADCAST_RUN_HOURS:
+        matched = readings.alias("r").join(F.broadcast(u), cond, "inner").select(*out)
+        return spread(matched, n * READINGS_PER_HOUR // READINGS_PER_TASK, "device_id", "hb")
+    tasks = tasks_for(readings)
+    r = spread(readings, tasks, "device_id", "hb").alias("r")
+    return r.join(spread(u, tasks, "device_id", "hb").alias("u").hint("shuffle_hash"), cond, "inner").select(*out)
 
 
 def run_window_join(runs: DataFrame, readings: DataFrame, sensors: list[str] | None = None) -> DataFrame:

@@ -34,6 +34,24 @@ STORE_PARTITIONS = ["day", "shard"]
 # Inside a folder rows are in this order, so that a scan of one device or sensor reads only the pages that have it.
 STORE_ORDER = ["device_id", "sensor_id", "ts"]
 
+# Readings grouped by one task, which takes some hundred bytes for each.
+READINGS_PER_TASK = 500_000
+
+
+def spread(readings: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """``readings`` hash-partitioned by ``keys`` over ``tasks`` tasks, or one for each core if that is more.
+
+    The number is given since readings take only a few bytes each in a shuffle:
+    partitions merged by that size would hold so many that grouping them fills
+    the memory.
+    """
+    return readings.repartition(max(tasks, readings.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def tasks_for(readings: DataFrame) -> int:
+    """The number of tasks for ``spread``, by a count of the readings."""
+    return math.ceil(readings.count() / READINGS_PER_TASK)
+
 
 def latest_landing(df: DataFrame, key: list[str], value: str = "value", loaded: str = "loaded_ts") -> DataFrame:
     """One row per ``key``: the value and time of the latest landing, greatest value on ties.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from thermoloop.operators import scoring, windows
+from thermoloop.operators import boiler_burns, scoring, windows
 from thermoloop.sources import readings as R
 
 START = 1_700_006_400  # on the hour
@@ -50,3 +50,9 @@ def test_scoring_spreads_readings_by_their_number(spark, small_tasks, monkeypatc
     rows = scoring.keyed_window_rows(runs_of(readings), readings)
     assert rows.count() == 60_000
     assert largest_task(rows) < 4_000
+
+
+def test_a_store_is_merged_in_tasks_of_bounded_size(spark, small_tasks):
+    rows = R.keyed_store_rows(R.with_store_partitions(readings_of(spark, 100), 100))
+    assert rows.count() == 60_000
+    assert largest_task(rows) < 6_000

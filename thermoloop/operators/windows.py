@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from thermoloop.functions import epoch_s
 from thermoloop.schemas import BOILER_SENSOR, HOUR_S, RUN_KEY, TEMPERATURE_SENSOR, WINDOW_S
-from thermoloop.sources.readings import READINGS_PER_TASK, latest_landing, spread, tasks_for
+from thermoloop.sources.readings import READINGS_PER_HOUR, READINGS_PER_TASK, latest_landing, spread, tasks_for
 
 WINDOW_SENSORS = [TEMPERATURE_SENSOR, BOILER_SENSOR]
 
@@ -40,9 +40,6 @@ WINDOW_SENSORS = [TEMPERATURE_SENSOR, BOILER_SENSOR]
 # of all runs takes the shuffle join.
 BROADCAST_RUN_HOURS = 200_000
 
-# Readings of one run hour with a boiler that is on all the time.
-READINGS_PER_HOUR = 4_000
-
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
     """One row per run key (copies of a run are identical rows)."""

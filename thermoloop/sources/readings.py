@@ -25,9 +25,9 @@ from thermoloop.sources.tables import write_snapshot
 # (device_id, hour). A merge rewrites only the folders its batch touches, and
 # a device with a large share of the readings still spreads over every
 # shard. The shard count is chosen when the store is created, so that one
-# day/shard folder holds about ROWS_PER_FOLDER readings (a few hundred MB of
-# Parquet), and is recorded in the store for later merges.
-ROWS_PER_FOLDER = 20_000_000
+# day/shard folder holds about ROWS_PER_FOLDER readings, which a single task
+# can merge and sort in memory, and is recorded in the store for later merges.
+ROWS_PER_FOLDER = 1_000_000
 STORE_SHARDS = 4  # for a store created by a stream, whose size is unknown up front
 SHARDS_META = "_shards"
 STORE_PARTITIONS = ["day", "shard"]
@@ -36,6 +36,7 @@ STORE_ORDER = ["device_id", "sensor_id", "ts"]
 
 # Readings grouped by one task, which takes some hundred bytes for each.
 READINGS_PER_TASK = 500_000
+READINGS_PER_HOUR = 4_000  # of a device whose boiler is on all the time
 
 
 def spread(readings: DataFrame, tasks: int, *keys: str) -> DataFrame:
@@ -131,7 +132,7 @@ def keyed_store_rows(rows: DataFrame) -> DataFrame:
     (day, shard, key) is the store's rule; after one shuffle by (day, shard)
     neither aggregate moves data again, and each folder is written by one task.
     """
-    r = rows.select(*STORE_PARTITIONS, *READING_KEY, "value", "loaded_ts").repartition(*STORE_PARTITIONS)
+    r = spread(rows.select(*STORE_PARTITIONS, *READING_KEY, "value", "loaded_ts"), tasks_for(rows), *STORE_PARTITIONS)
     return latest_landing(r, STORE_PARTITIONS + READING_KEY).select(*READING_KEY, "value", "loaded_ts", *STORE_PARTITIONS)
 
 
@@ -180,10 +181,14 @@ def merge_into_store(
     """Merge a batch of landed readings into the store, rewriting only the touched day/shard folders.
 
     An existing store keeps its recorded shard count; a store created by
-    this merge uses ``shards`` and records it.
+    this merge has at least ``shards`` and records the number. It is written
+    at once, as it has no rows that a stage would have to protect.
     """
-    from thermoloop.streaming.store import merge_partitions
+    from thermoloop.streaming.store import merge_partitions, store_exists
 
+    if not store_exists(spark, store_path):
+        load_readings(spark, batch, store_path, max(shards, choose_shards(batch)))
+        return
     recorded = store_shard_count(spark, store_path)
     n = recorded or max(shards, choose_shards(batch))
     rows = with_store_partitions(batch.select(*READING_KEY, "value", "loaded_ts"), n)

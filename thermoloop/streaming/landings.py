@@ -28,8 +28,8 @@ RING = "ring_slot"
 
 def land(batch: DataFrame, path: str, batch_id: int) -> None:
     """Append the rows of one micro-batch."""
-    numbered = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), RING: F.lit(batch_id % SLOTS)})
-    replace_partitions(numbered, f"{path}/slots", [RING])
+    numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    numbered.write.mode("overwrite").parquet(f"{path}/slots/{RING}={batch_id % SLOTS}")
 
 
 def folded_through(spark: SparkSession, path: str) -> int:

@@ -52,6 +52,12 @@ def test_scoring_spreads_readings_by_their_number(spark, small_tasks, monkeypatc
     assert largest_task(rows) < 4_000
 
 
+def test_burns_spread_readings_by_their_number(spark, small_tasks):
+    seconds = boiler_burns.boiler_seconds(readings_of(spark, 100))
+    assert seconds.count() == 60_000
+    assert largest_task(seconds) < 4_000
+
+
 def test_a_store_is_merged_in_tasks_of_bounded_size(spark, small_tasks):
     rows = R.keyed_store_rows(R.with_store_partitions(readings_of(spark, 100), 100))
     assert rows.count() == 60_000

@@ -16,20 +16,21 @@ from pyspark.sql import functions as F
 
 from thermoloop.functions import epoch_s, from_epoch_s, hour_bucket
 from thermoloop.schemas import BOILER_ON, BOILER_SENSOR
-from thermoloop.sources.readings import latest_landing
+from thermoloop.sources.readings import latest_landing, spread, tasks_for
 
 SILENCE_S = 60  # longest time without a reading inside a burn
 BURN_COLUMNS = ["device_id", "start_ts", "end_ts", "on_seconds"]
 
 
-def boiler_seconds(readings: DataFrame) -> DataFrame:
+def boiler_seconds(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """``device_id``, ``hour``, ``t`` (epoch seconds) and ``on`` for each second with a boiler reading.
 
     For each reading the latest landing counts, and nulls don't. The result is
-    partitioned by device and hour.
+    partitioned by device and hour, over ``tasks`` tasks if the readings are not to be counted.
     """
     boiler = readings.where(F.col("sensor_id") == BOILER_SENSOR)
-    hourly = boiler.select("device_id", hour_bucket("ts").alias("hour"), "ts", "suffix", "value", "loaded_ts").repartition("device_id", "hour")
+    hourly = boiler.select("device_id", hour_bucket("ts").alias("hour"), "ts", "suffix", "value", "loaded_ts")
+    hourly = spread(hourly, tasks_for(boiler) if tasks is None else tasks, "device_id", "hour")
     keyed = latest_landing(hourly, ["device_id", "hour", "ts", "suffix"]).where(F.col("value").isNotNull())
     return keyed.groupBy("device_id", "hour", epoch_s("ts").alias("t")).agg(F.bool_or(F.col("value") == BOILER_ON).alias("on"))
 

@@ -24,7 +24,7 @@ from thermoloop.functions import epoch_s, hour_bucket, utc_day
 from thermoloop.operators.boiler_burns import BURN_COLUMNS, SILENCE_S, boiler_seconds, burns_of_seconds
 from thermoloop.schemas import BOILER_SENSOR, SENSOR_READINGS
 from thermoloop.session import checkpoint
-from thermoloop.sources.readings import prune_to_range, read_store
+from thermoloop.sources.readings import READINGS_PER_HOUR, READINGS_PER_TASK, prune_to_range, read_store
 from thermoloop.streaming import landings
 from thermoloop.streaming.readings_stream import fold_readings, land_readings
 from thermoloop.streaming.store import merge_partitions, store_exists
@@ -84,12 +84,14 @@ def rebuilt_burns(spark: SparkSession, changed: DataFrame, out: str, batch_id: i
     stretches = checkpoint(by_hour(touched.select("device_id", "lo", "hi").unionByName(changed)))
     days = [r[0] for r in stretches.select(F.floor(F.col("hour") / 24).cast("int")).distinct().collect()]
     start, end = min(days) * 86400, (max(days) + 1) * 86400
-    seconds = boiler_seconds(near_readings(spark, out, stretches.select("device_id", "hour").distinct(), start, end, days))
+    hours = checkpoint(stretches.select("device_id", "hour").distinct())
+    tasks = hours.count() * READINGS_PER_HOUR // READINGS_PER_TASK
+    seconds = boiler_seconds(near_readings(spark, out, hours, start, end, days), tasks)
     s, r = seconds.alias("s"), stretches.alias("r")
     margin = F.when(F.col("s.on"), 0).otherwise(SILENCE_S)
     inside = (F.col("s.t") >= F.col("r.lo") - margin) & (F.col("s.t") <= F.col("r.hi") + margin)
     same = (F.col("s.device_id") == F.col("r.device_id")) & (F.col("s.hour") == F.col("r.hour"))
-    now = checkpoint(burns_of_seconds(s.join(r, same & inside, "left_semi")))
+    now = checkpoint(burns_of_seconds(s.join(r.hint("shuffle_hash"), same & inside, "left_semi")))
     gone = touched.join(now, ["device_id", "start_ts"], "left_anti").select("device_id", "start_ts", "end_ts", F.lit(None).cast("long").alias("on_seconds"))
     return now.unionByName(gone).withColumn("version", F.lit(batch_id).cast("long"))
 
@@ -100,7 +102,7 @@ def near_readings(spark: SparkSession, out: str, hours: DataFrame, start: int, e
     if store_exists(spark, f"{out}/readings"):
         stored = prune_to_range(read_store(spark, f"{out}/readings", keep_partitions=True), start, end, days)
         recent = recent.unionByName(stored.select(*SENSOR_READINGS.names))
-    return recent.withColumn("hour", hour_bucket("ts")).join(hours, ["device_id", "hour"], "left_semi")
+    return recent.withColumn("hour", hour_bucket("ts")).join(hours.hint("shuffle_hash"), ["device_id", "hour"], "left_semi")
 
 
 def fold_burns(spark: SparkSession, out: str) -> None:

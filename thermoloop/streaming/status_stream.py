@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoloop.functions import utc_day
-from thermoloop.operators.sensor_status import SENSOR, latest, usable_readings
+from thermoloop.operators.sensor_status import SENSOR, latest_usable
 from thermoloop.schemas import SENSOR_READINGS
 from thermoloop.session import written
 from thermoloop.sources.readings import read_store
@@ -60,29 +60,32 @@ def stored_status(spark: SparkSession, out: str, before: int | None = None) -> D
 
 
 def readings_of(spark: SparkSession, out: str, sensors: DataFrame, days: list | None = None) -> DataFrame:
-    """All usable readings of ``sensors``, or those of some days, whose folders alone are read then."""
+    """All readings of ``sensors``, or those of some days, whose folders alone are read then."""
     rows = landings.landed(spark, f"{out}/readings-landings", SENSOR_READINGS).withColumn("day", utc_day("ts")).drop("batch_id")
     if store_exists(spark, f"{out}/readings"):
         rows = rows.unionByName(read_store(spark, f"{out}/readings", keep_partitions=True).drop("shard"))
     if days is not None:
         rows = rows.where(F.col("day").isin(days))
-    return usable_readings(rows.join(sensors, SENSOR, "left_semi"))
+    return rows.join(sensors.select(*SENSOR), SENSOR, "left_semi")
 
 
 def changed_status(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     """Log rows for the sensors whose value changes with a batch that has been landed."""
-    before = stored_status(spark, out, batch_id).select(*SENSOR, F.col("ts").alias("old_ts"), F.col("value").alias("old_value"))
-    news = written(batch.select(*SENSOR, "ts").join(before, SENSOR, "left").where("old_ts is null or ts >= old_ts"), "news")
-    days = [r[0] for r in news.select(utc_day("ts")).distinct().collect()]
-    heard = news.groupBy(*SENSOR, "old_ts", "old_value").agg(F.bool_or(F.col("ts").eqNullSafe(F.col("old_ts"))).alias("replaced"))
-
-    found = readings_of(spark, out, heard, days).groupBy(*SENSOR).agg(latest().alias("found"))
+    # Tables of sensors are written, so that their size is known and they are sent to the readings and not the other way round.
+    before = written(stored_status(spark, out, batch_id).select(*SENSOR, F.col("ts").alias("old_ts"), F.col("value").alias("old_value")), "before")
+    news = batch.select(*SENSOR, "ts").join(before, SENSOR, "left").where("old_ts is null or ts >= old_ts")
+    replaced = F.bool_or(F.col("ts").eqNullSafe(F.col("old_ts"))).alias("replaced")
+    daily = news.groupBy(*SENSOR, "old_ts", "old_value", utc_day("ts").alias("day")).agg(replaced)
+    heard = written(daily.groupBy(*SENSOR, "old_ts", "old_value").agg(F.bool_or("replaced").alias("replaced"), F.collect_set("day").alias("days")), "heard")
+    days = [r[0] for r in heard.select(F.explode("days")).distinct().collect()]
+
+    found = latest_usable(readings_of(spark, out, heard, days)).withColumnRenamed("now", "found")
     old = F.when(~F.col("replaced") & F.col("old_ts").isNotNull(), F.struct(F.col("old_ts").alias("ts"), F.col("old_value").alias("value")))
-    now = written(heard.join(found, SENSOR, "left").withColumn("now", F.greatest(old, "found")), "status")
+    now = written(heard.drop("days").join(found, SENSOR, "left").withColumn("now", F.greatest(old, "found")), "status")
     # What was found on these days is older than the replaced reading: days between may hold a newer one.
     unsure = F.col("replaced") & (F.col("now").isNull() | (F.col("now.ts") < F.col("old_ts")))
-    searched = readings_of(spark, out, now.where(unsure)).groupBy(*SENSOR).agg(latest().alias("now"))
-    gone = now.where(unsure).select(*SENSOR).join(searched, SENSOR, "left")
+    lost = written(now.where(unsure).select(*SENSOR), "lost")
+    gone = lost.join(latest_usable(readings_of(spark, out, lost)), SENSOR, "left")
     sure = now.where(~unsure & F.col("now").isNotNull()).select(*SENSOR, "now")
     return sure.unionByName(gone).select(*SENSOR, "now.ts", "now.value", F.lit(batch_id).cast("long").alias("version"))
 

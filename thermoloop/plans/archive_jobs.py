@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from thermoloop.functions import as_utc, epoch_s, hour_bucket
 from thermoloop.schemas import WINDOW_S
-from thermoloop.sources.readings import STORE_ORDER, STORE_PARTITIONS, read_store, record_shard_count, store_shard_count
-from thermoloop.sources.tables import balanced, fresh_path, write_snapshot
+from thermoloop.sources.readings import STORE_ORDER, STORE_PARTITIONS, read_store, record_shard_count, spread, store_shard_count, tasks_for
+from thermoloop.sources.tables import fresh_path, write_snapshot
 from thermoloop.streaming.store import complete_stage
 
 
@@ -28,7 +28,7 @@ def in_queued_hours(readings: DataFrame, queue: DataFrame) -> DataFrame:
     queued = queue.select(F.col("device_id").alias("run_device"), start.alias("start"), hours).distinct()
     offset = epoch_s("ts") - F.col("start")
     inside = (F.col("device_id") == F.col("run_device")) & (hour_bucket("ts") == F.col("hour")) & (offset >= 0) & (offset < WINDOW_S)
-    return readings.join(queued, inside, "left_semi")
+    return readings.join(queued.hint("shuffle_hash"), inside, "left_semi")
 
 
 def archive_readings(spark: SparkSession, store_path: str, queue: DataFrame, out_dir: str, as_of: dt.datetime, keep_days: int = 90) -> tuple[str, str]:
@@ -50,7 +50,7 @@ def archive_readings(spark: SparkSession, store_path: str, queue: DataFrame, out
         write_snapshot(hourly_summaries(old), fresh_path(f"{base}/summaries/attempt"))
     if complete_stage(spark, f"{base}/store") is None:
         kept = store.where((F.col("day") >= day) & (F.col("ts") >= F.lit(cutoff))).unionByName(in_queued_hours(old, queue))
-        write_snapshot(balanced(kept, STORE_PARTITIONS).sortWithinPartitions(*STORE_PARTITIONS, *STORE_ORDER), fresh_path(f"{base}/store/attempt"), STORE_PARTITIONS)
+        write_snapshot(spread(kept, tasks_for(store), *STORE_PARTITIONS).sortWithinPartitions(*STORE_PARTITIONS, *STORE_ORDER), fresh_path(f"{base}/store/attempt"), STORE_PARTITIONS)
     reduced = complete_stage(spark, f"{base}/store")
     if store_shard_count(spark, reduced) is None:
         record_shard_count(spark, reduced, store_shard_count(spark, store_path))

@@ -185,6 +185,27 @@ def test_search_equals_scoring_every_document(docs, rows, empty, monkeypatch):
     assert text_search.search(empty, docs.withColumnRenamed("doc_id", "query_id")).count() == 0
 
 
+def test_search_scores_few_documents_that_share_common_words(monkeypatch):
+    pick = np.random.default_rng(5)
+    words = [np.minimum(pick.zipf(1.3, 80), 5_000).astype(np.int64) for _ in range(3_000)]
+    words[7] = words[2_900] = words[11]  # copies tie
+    shard = text_search.Shard(text_search.invert(list(range(3_000)), words), 80.0)
+    assert 0 < len(shard.matrix) < len(shard.terms)
+    queries = [(q, np.unique(words[q]), 1 / np.sqrt(1 + np.unique(words[q]))) for q in range(0, 3_000, 100)] + [(11, np.unique(words[11]), np.ones(len(np.unique(words[11]))))]
+    count, scored = [], text_search.Shard.scored
+    monkeypatch.setattr(text_search.Shard, "scored", lambda self, best, docs, k: count.append(len(docs)) or scored(self, best, docs, k))
+    found = shard.improve([(np.zeros(0, np.int64), np.zeros(0))] * len(queries), queries, 5)
+    assert sum(count) < len(queries) * 100
+    assert found[-1][0][:3].tolist() == [7, 11, 2_900]
+    for (_, terms, rarity), (ids, scores) in zip(queries, found):
+        factor = dict(zip(terms.tolist(), rarity))
+        every = []
+        for i, w in enumerate(words):
+            times = Counter(w.tolist())
+            every.append((-round(sum(factor[t] * n * 2.2 / (n + 1.2) for t, n in times.items() if t in factor), 9), i))
+        assert [(-round(s, 9), i) for i, s in zip(ids.tolist(), scores)] == sorted(every)[:5]
+
+
 def test_words_of_any_width_unpack():
     pick = np.random.default_rng(2)
     for top in (1, 3, 12, 17, 40, 60, 64):

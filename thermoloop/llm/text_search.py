@@ -6,12 +6,15 @@ are summed over all shards, so scores from different shards compare, and the
 best of all shards are exact. Ties go to the smaller ``doc_id``.
 
 Queries are answered in blocks of bounded size, each sent to all workers and
-run past the stored shards. A shard keeps the highest weight of every term in
-each block of ``BLOCK`` neighbouring documents. The sum of these over a query's
-terms bounds all scores of a block. The search starts with the blocks of the
-highest bounds and then moves forward through the shard from pivot to pivot: a
-pivot is the next block whose bound reaches the ``k``-th best score so far. That
-threshold rises with every step and is carried from shard to shard.
+run past the stored shards. Every document gets an upper bound of its score.
+What common terms add to it comes from one matrix product for many queries, in
+single precision and rounded up; rare terms are added from their lists. The
+highest bound of ``BLOCK`` neighbouring documents is that of their block. The
+search scores the documents of the ``k`` highest bounds and then moves forward
+through the shard from pivot to pivot: a pivot is the next block whose bound
+reaches the ``k``-th best score so far, and in it only documents that reach it
+themselves are scored. That threshold rises with every step and is carried from
+shard to shard. Scores are summed anew in double precision, so they are exact.
 """
 
 from __future__ import annotations
@@ -29,6 +32,10 @@ from thermoloop.llm.common import materialise
 K1, B = 1.2, 0.75
 BLOCK = 64  # documents that share a bound
 STEP = 16  # blocks scored before the threshold rises
+COMMON = 16  # a term is common in a shard if one of so many documents has it
+MOST_COMMON = 4_096  # terms in the matrix
+SLACK = 1.001  # above the rounding error of a single-precision sum of MOST_COMMON parts
+CELLS = 4_000_000  # bounds held at once
 SHARD_WORDS = 3_000_000  # a shard ends with the document that reaches this
 QUERY_WORDS = 3_000_000  # about so many words of queries are sent to the workers at once
 INDEX = "documents long, words long, ids binary, lengths binary, term array<long>, found_in array<int>, doc binary, times binary"
@@ -73,48 +80,79 @@ class Shard:
 
     def __init__(self, row: tuple, mean_length: float):
         _, _, ids, lengths, self.terms, found_in, doc, times = row
-        self.ids, self.doc, times = np.frombuffer(ids, np.int64), np.frombuffer(doc, np.int32), np.frombuffer(times, np.int32)
+        self.ids, times = np.frombuffer(ids, np.int64), np.frombuffer(times, np.int32)
+        self.doc, self.size = np.frombuffer(doc, np.int32).astype(np.intp), np.asarray(found_in, np.int64)
         slowed = K1 * (1 - B + B * np.frombuffer(lengths, np.int32) / max(mean_length, 1e-9))
         self.weight = times * (K1 + 1) / (times + slowed[self.doc])
-        # One entry for each term and block it occurs in.
-        block, number = self.doc // BLOCK, np.repeat(np.arange(len(found_in), dtype=np.int32), found_in)
-        self.entry = changes(number, block)
-        self.entry_size = np.diff(np.append(self.entry, len(self.doc)))
-        self.entry_block = block[self.entry]
-        self.highest = np.maximum.reduceat(self.weight, self.entry) if len(self.doc) else self.weight
-        self.term_entry = np.searchsorted(number[self.entry], np.arange(len(found_in) + 1))
-        self.blocks = len(self.ids) // BLOCK + 1
-
-    def improve(self, best: tuple[np.ndarray, np.ndarray], query: np.ndarray, rarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents among ``best`` and this shard, best first."""
+        self.start = np.cumsum(self.size) - self.size
+        # The same by document, with its terms in order.
+        by_doc = np.argsort(self.doc, kind="stable")
+        self.doc_size = np.bincount(self.doc, minlength=len(self.ids))
+        self.doc_start = np.cumsum(self.doc_size) - self.doc_size
+        self.doc_term = np.repeat(np.arange(len(self.size), dtype=np.int32), self.size)[by_doc]
+        self.doc_weight = self.weight[by_doc]
+        # Common terms as a matrix, which has at most COMMON cells for each entry of the index.
+        common = np.flatnonzero(self.size * COMMON >= len(self.ids))[:MOST_COMMON]
+        self.row = np.full(len(self.size), -1)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(self.ids)), np.float32)
+        at = expand(self.start[common], self.size[common])
+        self.matrix[np.repeat(np.arange(len(common)), self.size[common]), self.doc[at]] = self.weight[at]
+        self.factor = np.zeros(len(self.size))
+
+    def improve(self, best: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+        """For each query, ids and scores of the ``k`` best documents among its ``best`` and this shard, best first."""
+        improved, together = [], CELLS // len(self.ids) + 1
+        for first in range(0, len(queries), together):
+            known = [self.known(terms, rarity) for _, terms, rarity in queries[first : first + together]]
+            asked = np.zeros((len(known), len(self.matrix)), np.float32)
+            for line, (at, rarity) in zip(asked, known):
+                common = self.row[at] >= 0
+                line[self.row[at[common]]] = rarity[common]
+            for (at, rarity), old, bounds in zip(known, best[first : first + together], asked @ self.matrix):
+                improved.append(self.walk(old, at, rarity, bounds, k))
+        return improved
+
+    def known(self, query: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and rarity of the query's terms that occur in this shard."""
         at = np.searchsorted(self.terms, query)
-        known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == query[known]
-        at, rarity = at[known], rarity[known]
-        sizes = self.term_entry[at + 1] - self.term_entry[at]
-        entries, factor = expand(self.term_entry[at], sizes), np.repeat(rarity, sizes)
-        order = np.argsort(self.entry_block[entries], kind="stable")
-        entries, factor = entries[order], factor[order]
-        block = self.entry_block[entries]
-        start = np.searchsorted(block, np.arange(self.blocks + 1))
-        bounds = np.bincount(block, self.highest[entries] * factor, self.blocks) * (1 + 1e-9)  # sums may round differently
-        ids, scores = best
-        threshold = scores[k - 1] if len(scores) == k else 0.0
-        highest_first = np.argsort(-bounds)[:STEP]
-        pivots = highest_first[(bounds[highest_first] > 0) & (bounds[highest_first] >= threshold)]
-        while len(pivots):
+        found = at < len(self.terms)
+        found[found] = self.terms[at[found]] == query[found]
+        return at[found], rarity[found]
+
+    def walk(self, best: tuple, at: np.ndarray, rarity: np.ndarray, common: np.ndarray, k: int) -> tuple:
+        """The search for one query; ``common`` has what common terms add to each document."""
+        rare = self.row[at] < 0
+        sizes = self.size[at[rare]]
+        postings = expand(self.start[at[rare]], sizes)
+        bounds = np.bincount(self.doc[postings], self.weight[postings] * np.repeat(rarity[rare], sizes), len(self.ids))
+        bounds = (bounds + common) * SLACK
+        self.factor[at] = rarity
+        threshold = best[1][k - 1] if len(best[1]) == k else 0.0
+        pivots = np.argpartition(-bounds, k - 1)[:k] if len(bounds) > k else np.arange(len(bounds))
+        blocks = np.arange(0, len(bounds), BLOCK)
+        while True:
+            pivots = pivots[(bounds[pivots] > 0) & (bounds[pivots] >= threshold)]
+            best = self.scored(best, pivots, k)
+            threshold = best[1][k - 1] if len(best[1]) == k else 0.0
             bounds[pivots] = 0  # done
-            use = expand(start[pivots], start[pivots + 1] - start[pivots])
-            size = self.entry_size[entries[use]]
-            postings = expand(self.entry[entries[use]], size)
-            score = np.bincount(self.doc[postings], self.weight[postings] * np.repeat(factor[use], size), len(self.ids))
-            hits = np.flatnonzero((score > 0) & (score >= threshold))
-            ids, scores = np.append(ids, self.ids[hits]), np.append(scores, score[hits])
-            top = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[top], scores[top]
-            threshold = scores[k - 1] if len(scores) == k else 0.0
-            pivots = np.flatnonzero((bounds > 0) & (bounds >= threshold))[:STEP]
-        return ids, scores
+            highest = np.maximum.reduceat(bounds, blocks)
+            ahead = np.flatnonzero((highest > 0) & (highest >= threshold))[:STEP]
+            if not len(ahead):
+                break
+            pivots = expand(blocks[ahead], np.minimum(BLOCK, len(bounds) - blocks[ahead]))
+        self.factor[at] = 0
+        return best
+
+    def scored(self, best: tuple, docs: np.ndarray, k: int) -> tuple:
+        """The ``k`` best among ``best`` and ``docs``, whose scores are summed in the order of their terms."""
+        sizes = self.doc_size[docs]
+        postings = expand(self.doc_start[docs], sizes)
+        parts = self.doc_weight[postings] * self.factor[self.doc_term[postings]]
+        ids = np.append(best[0], self.ids[docs])
+        scores = np.append(best[1], np.bincount(np.repeat(np.arange(len(docs)), sizes), parts, len(docs)))
+        top = np.lexsort((ids, -scores))[:k]
+        return ids[top], scores[top]
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -167,7 +205,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             for batch in batches:
                 for row in batch.itertuples(index=False, name=None):
                     shard = Shard(row, mean_length)
-                    best = [shard.improve(b, term, factor, k) for b, (_, term, factor) in zip(best, sent.value)]
+                    best = shard.improve(best, sent.value, k)
             for (query_id, _, _), (ids, scores) in zip(sent.value, best):
                 if len(ids):
                     yield pd.DataFrame({"query_id": query_id, "doc_id": ids, "score": scores})

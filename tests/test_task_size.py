@@ -62,3 +62,9 @@ def test_a_store_is_merged_in_tasks_of_bounded_size(spark, small_tasks):
     rows = R.keyed_store_rows(R.with_store_partitions(readings_of(spark, 100), 100))
     assert rows.count() == 60_000
     assert largest_task(rows) < 6_000
+
+
+def test_tasks_read_small_parts_of_files(spark, scratch):
+    readings_of(spark, 100).coalesce(1).write.parquet(scratch + "/readings")
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert spark.read.parquet(scratch + "/readings").count() == 60_000

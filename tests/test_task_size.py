@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoloop.operators import boiler_burns, scoring, windows
 from thermoloop.sources import readings as R
+from thermoloop.sources.tables import read_table
 
 START = 1_700_006_400  # on the hour
 
@@ -68,3 +69,17 @@ def test_tasks_read_small_parts_of_files(spark, scratch):
     readings_of(spark, 100).coalesce(1).write.parquet(scratch + "/readings")
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
     assert spark.read.parquet(scratch + "/readings").count() == 60_000
+
+
+def test_readings_are_read_in_small_parts_in_any_session(spark, scratch):
+    # ids and values made up so that they hardly compress and the file is larger than a part
+    rows = readings_of(spark, 2_500).withColumn("device_id", F.hex(F.xxhash64("ts", "device_id"))).withColumn("value", F.hash("device_id"))
+    rows.coalesce(1).write.option("parquet.block.size", 4 << 20).parquet(scratch + "/sensor_readings.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    readings = read_table(session, scratch, "sensor_readings")
+    assert largest_task(readings) < 1_000_000
+    assert readings.count() == 1_500_000
+    assert readings.sparkSession is session
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "128m"

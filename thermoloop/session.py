@@ -7,15 +7,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Readings take some 5 bytes each in a file but over 100 in the memory of a task
+# that shuffles them, so a task reads no more of a file than this.
+FILE_PART = "16m"
+
 # Settings every job relies on: UTC wall time, adaptive execution with skew
-# handling, and no web UI. Readings take some 5 bytes each in a file but over 100
-# in the memory of a task that shuffles them, so tasks read small parts of files.
+# handling, small parts of files for each task, and no web UI.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": FILE_PART,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from thermoloop.functions import hour_bucket, utc_day
 from thermoloop.schemas import READING_KEY, SENSOR_READINGS
-from thermoloop.sources.tables import write_snapshot
+from thermoloop.sources.tables import read_in_parts, write_snapshot
 
 # Store layout: one folder per UTC day and shard, where the shard hashes
 # (device_id, hour). A merge rewrites only the folders its batch touches, and
@@ -158,7 +158,7 @@ STORE_SCHEMA = T.StructType(
 
 def read_store(spark: SparkSession, store_path: str, keep_partitions: bool = False) -> DataFrame:
     """The keyed reading store; with ``keep_partitions`` the day/shard columns stay for pruning."""
-    store = spark.read.schema(STORE_SCHEMA).parquet(store_path)
+    store = read_in_parts(spark, store_path, STORE_SCHEMA)
     return store if keep_partitions else store.select(*READING_KEY, "value", "loaded_ts")
 
 

@@ -6,8 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermoloop.schemas import TABLES
+from thermoloop.session import FILE_PART
+
+READINGS = "sensor_readings"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -16,12 +20,29 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the project tables from ``base_dir`` with its fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    return read_path(spark, table_path(base_dir, name), name)
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table stored at ``path`` (a file or a folder) with the schema of ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return read_in_parts(spark, path, TABLES[name]) if name == READINGS else spark.read.schema(TABLES[name]).parquet(path)
+
+
+def read_in_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table of readings in parts of ``FILE_PART``, whatever size ``spark`` is set to.
+
+    The size is a setting of the session that opens the files, so a second
+    session with otherwise the same settings opens them and ``spark`` keeps
+    its own for other tables. The union with no rows, which costs nothing,
+    makes the result one of ``spark``.
+    """
+    opener = spark.newSession()
+    known = opener.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if known.get(key) != value and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
+            opener.conf.set(key, value)
+    opener.conf.set("spark.sql.files.maxPartitionBytes", FILE_PART)
+    return spark.createDataFrame([], schema).limit(0).unionByName(opener.read.schema(schema).parquet(path))
 
 
 def fresh_path(base: str) -> str:

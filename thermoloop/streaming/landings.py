@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoloop.sources.tables import replace_partitions
+from thermoloop.sources.tables import read_in_parts, replace_partitions
 from thermoloop.streaming.store import store_exists
 
 SLOTS = 16
@@ -44,7 +44,7 @@ def landed(spark: SparkSession, path: str, schema: T.StructType, before: int | N
     numbered = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     if not store_exists(spark, f"{path}/slots"):
         return spark.createDataFrame([], numbered)
-    rows = spark.read.schema(T.StructType([*numbered.fields, T.StructField(RING, T.IntegerType())])).parquet(f"{path}/slots").drop(RING)
+    rows = read_in_parts(spark, f"{path}/slots", T.StructType([*numbered.fields, T.StructField(RING, T.IntegerType())])).drop(RING)
     rows = rows.where(F.col("batch_id") > folded_through(spark, path))
     return rows if before is None else rows.where(F.col("batch_id") < before)
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoloop.sources.tables import fresh_path, replace_partitions, write_snapshot
+from thermoloop.sources.tables import fresh_path, read_in_parts, replace_partitions, write_snapshot
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
@@ -65,7 +65,7 @@ def merge_partitions(
         rows = batch
         if store_exists(spark, store_path):
             touched = batch.select(*partition_cols).distinct()
-            stored = spark.read.schema(batch.schema).parquet(store_path).where(F.col(first).isin(values))
+            stored = read_in_parts(spark, store_path, batch.schema).where(F.col(first).isin(values))
             rows = stored.join(touched, partition_cols, "left_semi").select(*batch.columns).unionByName(batch)
         stage = fresh_path(f"{stage_path.rstrip('/')}/attempt")
         write_snapshot(merge(rows), stage)

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -349,3 +350,19 @@ def test_classifier_ranks_held_out_documents(spark, empty):
     assert 0 <= found[600]["score"] <= 1 and found[600]["score"] == found[601]["score"]
     unlabelled = quality_classifier.classify(docs, docs.select("doc_id", "quality").limit(0)).first()
     assert unlabelled["score"] == 0.5 and quality_classifier.classify(empty, docs.select("doc_id", "quality")).count() == 0
+
+
+def test_encoding_holds_each_word_once(monkeypatch):
+    monkeypatch.setattr(piece_encoding, "KEPT_WORDS", 3)
+    table = piece_encoding.PieceTable(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    known = {}
+    first = table.encode(["warm water in every room"], known)[0]
+    assert np.array_equal(table.encode(["warm water"], known)[0], first[: len(table.encode(["warm water"], {})[0])])
+    assert set(known) == {" warm", " water"}  # words not met again are forgotten
+    texts = ["warm water " * 1_000] * 200
+    tracemalloc.start()
+    ids = table.encode(texts, known)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [table.decode(x.tolist()) for x in ids] == texts
+    assert peak < 30 * 2_000 * 200  # bytes for each of the words, where a string of its own would take over 50

@@ -41,7 +41,8 @@ NEVER = 1 << 40  # a rank below all others
 NOTHING = np.iinfo(np.int32).min  # before the beginning of a word
 WORD = re.compile(" +[^ ]*")
 LETTERS_OR_SIGNS = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[^\w ]|[\d_¹²³])+)| +")
-KEPT_WORDS = 500_000  # words whose ids a Python worker remembers before it starts anew
+KEPT_WORDS = 150_000  # words whose ids a Python worker remembers before it forgets those not met again
+TEXTS_AT_ONCE = 1000
 
 
 def rolling(codes: np.ndarray, base: np.uint64) -> np.ndarray:
@@ -216,12 +217,18 @@ class PieceTable:
 
     def encode(self, texts: Iterator[str | None], known: dict[str, bytes]) -> list[np.ndarray]:
         """Ids of each text; ``known`` keeps the ids of words from call to call."""
-        split = [self.word.findall(" " + t.replace(SPACE, HELD)) if t else [] for t in texts]
+        met, split = {}, []  # each distinct word is held once, however often the texts have it
+        for text in texts:
+            words = self.word.findall(" " + text.replace(SPACE, HELD)) if text else []
+            split.append(list(map(met.setdefault, words, words)))
         if len(known) > KEPT_WORDS:
+            again = {w: known[w] for w in met if w in known}
             known.clear()
+            known.update(again)
         fresh = defaultdict(list)
-        for word in {w for words in split for w in words if w not in known}:
-            fresh[len(word)].append(word)
+        for word in met:
+            if word not in known:
+                fresh[len(word)].append(word)
         for size, words in fresh.items():
             block = max(1, 1_000_000 // (min(size, STRETCH) * self.longest))
             for k in range(0, len(words), block):
@@ -249,7 +256,7 @@ def encode_pieces(docs: DataFrame, model_file: str, merged: bool = True) -> Data
     @F.pandas_udf("struct<ids:array<int>,exact:boolean>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = kept_by_worker("words in pieces", model, dict)
-        for texts in (batch.iloc[k : k + 2500] for batch in batches for k in range(0, len(batch), 2500)):
+        for texts in (batch.iloc[k : k + TEXTS_AT_ONCE] for batch in batches for k in range(0, len(batch), TEXTS_AT_ONCE)):
             ids = table.encode(texts, known)
             exact = [table.decode(x.tolist()) == (t or "") for x, t in zip(ids, texts)]
             yield pd.DataFrame({"ids": ids, "exact": exact})
